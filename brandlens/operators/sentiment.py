@@ -188,3 +188,24 @@ def sentiment_labels(df: DataFrame, text: str, lexicon: Lexicon, out: str = "sen
     """Add the live classifier's label: the dominant valence share of ``text``."""
     scored = valence_scores(df, text, lexicon)
     return scored.withColumn(out, dominant_label(F.col("neg"), F.col("neu"), F.col("pos"))).drop("neg", "neu", "pos", "compound")
+
+
+def term_frequency(texts: DataFrame, text: str, lexicon: Lexicon, terms: DataFrame) -> DataFrame:
+    """How often each lexicon term occurs: ``term, kind, mentions, occurrences``.
+
+    ``texts`` holds one row per mention.  Matching tokens are counted inside
+    each row (narrow), so only (term, count) pairs are aggregated, with a
+    map-side combine; terms never seen appear with zeros.
+    """
+    lex = lexicon.as_map()
+    matched = F.filter(tokens(F.col(text)), lambda t: F.map_contains_key(lex, t))
+    per_text = texts.select(F.explode(F.array_distinct(matched)).alias("term"), matched.alias("_m")).select(
+        "term", F.size(F.filter("_m", lambda t: t == F.col("term"))).alias("n")
+    )
+    counts = per_text.groupBy("term").agg(F.count(F.lit(1)).alias("mentions"), F.sum("n").alias("occurrences"))
+    return terms.select("term", "kind").join(counts, "term", "left").select(
+        "term",
+        "kind",
+        F.coalesce(F.col("mentions"), F.lit(0)).cast("long").alias("mentions"),
+        F.coalesce(F.col("occurrences"), F.lit(0)).cast("long").alias("occurrences"),
+    )
