@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 # Characters that count as letters or digits: Unicode categories L and N.
 ALNUM = r"\p{L}\p{N}"
 
+# White space below is the Unicode White_Space property ((?U)\s) plus the
+# four information separators U+001C..U+001F, which text splitting also
+# treats as white space.
+
 # One token: a run of non-white-space characters, trimmed so that it starts
-# and ends with a letter or digit.  (?U) makes \S follow Unicode white space.
-TOKEN_PATTERN = r"(?U)[\p{L}\p{N}](?:\S*[\p{L}\p{N}])?"
+# and ends with a letter or digit.
+TOKEN_PATTERN = r"(?U)[\p{L}\p{N}](?:[^\s\x1c-\x1f]*[\p{L}\p{N}])?"
 
-# Leading or trailing Unicode white space.
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+# Leading or trailing white space.
+EDGE_SPACE_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 def decode_utf8(col: Column | str) -> Column:

@@ -104,7 +104,9 @@ def polarity_score(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polar
         prev = F.get(F.col(info), i - 1)
         prev2 = F.get(F.col(info), i - 2)
         p = entry.getField("polarity")
-        intensified = F.greatest(F.least(p * prev.getField("intensity"), F.lit(1.0)), F.lit(-1.0))
+        # An intensifier without an intensity leaves the word unscaled.
+        scaled = p * F.coalesce(prev.getField("intensity"), F.lit(1.0))
+        intensified = F.when(scaled > 1.0, F.lit(1.0)).when(scaled < -1.0, F.lit(-1.0)).otherwise(scaled)
         p1 = F.when(_is_kind(prev, *INTENSIFIER_KINDS), intensified).otherwise(p)
         negated = _is_kind(prev, "negator") | (_is_kind(prev, *INTENSIFIER_KINDS) & _is_kind(prev2, "negator"))
         return F.when(_is_kind(entry, "word"), F.when(negated, p1 * POLARITY_NEGATION).otherwise(p1))
@@ -130,8 +132,8 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     magnitude; a booster (dampener) among the three preceding tokens adds
     (subtracts) its valence in the word's direction, scaled 1, 0.95 or 0.9
     by distance; each negator among them multiplies by -0.74; words before
-    the first contrast word weigh 0.5 and after it 1.5.  Other tokens score
-    0 and count as neutral.  '!' and '?' add emphasis to the larger side.
+    the first contrast word weigh 0.5 and after it 1.5.  Other tokens, and
+    words or boosters without a valence, score 0 and count as neutral.  '!' and '?' add emphasis to the larger side.
     A null text gives null scores.
     """
     raw, info, caps, vals = "_val_raw", "_val_info", "_val_caps", "_val_vals"
@@ -147,7 +149,8 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
         direction = F.when(v < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
         for k, scale in enumerate(BOOSTER_DISTANCE_SCALE, start=1):
             prev = F.get(F.col(info), i - k)
-            v = v + F.when(_is_kind(prev, *INTENSIFIER_KINDS), prev.getField("valence") * direction * scale).otherwise(0.0)
+            boost = F.coalesce(prev.getField("valence"), F.lit(0.0)) * direction * scale
+            v = v + F.when(_is_kind(prev, *INTENSIFIER_KINDS), boost).otherwise(0.0)
         for k in range(1, len(BOOSTER_DISTANCE_SCALE) + 1):
             prev = F.get(F.col(info), i - k)
             v = F.when(_is_kind(prev, "negator"), v * NEGATION_SCALE).otherwise(v)
