@@ -25,6 +25,11 @@ def _parse(text: Column, schema: str) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
+def decode_utf8_value() -> Column:
+    """The record value as text (invalid UTF-8 replaced)."""
+    return decode_utf8("value")
+
+
 def decode_mentions(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode every record into ``tweet`` and ``company``; no record is dropped.
 

@@ -140,6 +140,12 @@ class LivePipeline:
             earlier = stored.where(F.col("event_date").isin(dates) & (F.col(BATCH_COLUMN) < batch_id)).select("partition", "offset")
             rows = rows.join(earlier, ["partition", "offset"], "left_anti")
         write_batch(rows, self.path("store"), tag, partition_by=("event_date",))
+        if before_horizon := self._horizon_before(spark, batch_id):
+            # Mentions older than an already final range are stored but cannot
+            # be placed in a decided alert chain; they are set aside as late.
+            late = records.join(rows.where(F.col("event_time") < F.lit(before_horizon)).select("partition", "offset"), ["partition", "offset"], "left_semi")
+            late = late.select("topic", "partition", "offset", "timestamp", F.lit("late").alias("status"), decode.decode_utf8_value().alias("raw"))
+            write_batch(late, self.path("late"), tag)
 
         latest = rows.agg(F.max("event_time").alias("m")).collect()[0]["m"]
         progress = self._read(spark, "progress")
@@ -158,6 +164,12 @@ class LivePipeline:
         if horizon is not None and (before is None or horizon > before):
             self.finalize(spark, before, horizon, batch_id)
 
+    def _horizon_before(self, spark: SparkSession, batch_id: int):
+        progress = self._read(spark, "progress")
+        if progress is None:
+            return None
+        return progress.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("horizon")).collect()[0][0]
+
     def flush(self, spark: SparkSession) -> None:
         """Decide every stored mention still pending; call only when the input has ended."""
         progress = self._read(spark, "progress")

@@ -150,3 +150,27 @@ def cooldown_alerts(mentions: pd.DataFrame, cooldown_us: int) -> set:
             alerts.add((int(r.partition), int(r.offset)))
             last[r.company] = r.t
     return alerts
+
+
+def tag_counts(docs: list[tuple[int, str | None]], names: list[str | None]) -> dict:
+    """Occurrences of each name key in each document, scanning the text directly."""
+    keys = {n.strip().lower() for n in names if n is not None} - {""}
+    out = {}
+    for doc_id, text in docs:
+        if text is None:
+            continue
+        t = text.lower()
+        for k in keys:
+            i = n = 0
+            while True:
+                j = t.find(k, i)
+                if j < 0:
+                    break
+                if (j == 0 or not t[j - 1].isalnum()) and (j + len(k) >= len(t) or not t[j + len(k)].isalnum()):
+                    n += 1
+                    i = j + len(k)
+                else:
+                    i = j + 1
+            if n:
+                out[(doc_id, k)] = n
+    return out
