@@ -51,10 +51,26 @@ def is_json_text(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text).isNotNull() & closes, F.lit(False))
 
 
+# JSON allows only these four characters as white space between tokens.
+JSON_SPACE = " \t\n\r"
+
+
+def looks_like_object(text: Column) -> Column:
+    """True when ``text``, trimmed of JSON white space, opens with '{' and closes with '}'.
+
+    Together with a successful ``from_json`` this identifies one JSON object:
+    the parser rejects malformed input, and the closing brace rules out
+    trailing content after the object (two objects written back to back are
+    the one case it lets through).  It costs a trim and two character tests
+    instead of a second full parse.
+    """
+    trimmed = F.trim(text, F.lit(JSON_SPACE))
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object."""
-    trimmed = F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
-    return is_json_text(text) & trimmed.startswith("{")
+    return is_json_text(text) & looks_like_object(text)
 
 
 def tokens(text: Column, lower: bool = True) -> Column:

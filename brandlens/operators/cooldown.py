@@ -273,27 +273,25 @@ def _cooldown(mentions: DataFrame, cooldown: str | int, chunk_width: str | int,
         "partition",
         "offset",
     )
-    ordered = prepared.repartition("company", "chunk").sortWithinPartitions(*_MENTION_COLS)
-    summaries = ordered.mapInPandas(_summaries(cd, width), _SUMMARY_SCHEMA)
+    # One shuffle groups each (company, chunk); copies of a record fall in the
+    # same partition, so removing them needs no shuffle of its own.
+    grouped = prepared.repartition("company", "chunk").distinct()
+    summaries = grouped.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_summaries(cd, width), _SUMMARY_SCHEMA)
     entries = (
         summaries.repartition("company")
         .sortWithinPartitions("company", "chunk", F.col("lo").asc_nulls_first())
         .mapInPandas(_entries(cd), _ENTRY_SCHEMA)
     )
-    with_entry = prepared.join(entries, ["company", "chunk"], "left")
-    decided = (
-        with_entry.repartition("company", "chunk")
-        .sortWithinPartitions(*_MENTION_COLS)
-        .mapInPandas(_decisions(cd, width, alerts_only), _DECISION_SCHEMA)
-    )
+    with_entry = grouped.join(entries, ["company", "chunk"], "left")
+    decided = with_entry.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_decisions(cd, width, alerts_only), _DECISION_SCHEMA)
     return decided
 
 
 def throttle_alerts(mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int = DEFAULT_CHUNK) -> DataFrame:
     """Alerts raised by the cooldown: ``partition, offset, company, alert_time``.
 
-    ``mentions`` holds valid mentions, one row per record, with
-    ``partition, offset, company, event_time``.  Of several mentions of a
+    ``mentions`` holds valid mentions with ``partition, offset, company,
+    event_time``; redelivered copies (identical rows) are allowed.  Of several mentions of a
     company at one instant, at most the first by (partition, offset) alerts.
     """
     decided = _cooldown(mentions, cooldown, chunk_width, alerts_only=True)

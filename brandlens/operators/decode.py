@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandlens.functions.text import decode_utf8, is_empty_bytes, is_json_object, is_json_text
+from brandlens.functions.text import decode_utf8, is_empty_bytes, is_json_text, looks_like_object
 
 MENTION_SCHEMA = "tweet STRING, company STRING"
 ALERT_SCHEMA = "company STRING"
@@ -22,7 +22,7 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def _parse(text: Column, schema: str) -> Column:
     """Parse ``text`` once into a struct; null unless it is one JSON object."""
-    return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))
+    return F.when(looks_like_object(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
 def decode_utf8_value() -> Column:
@@ -119,7 +119,7 @@ def parse_alert_records(records: DataFrame) -> DataFrame:
     Shuffles once to drop redelivered copies.
     """
     decoded = decode_alerts(records.select("partition", "offset", "value", "timestamp"))
-    return decoded.where(F.col("company").isNotNull()).dropDuplicates(["partition", "offset"])
+    return decoded.where(F.col("company").isNotNull()).distinct()
 
 
 def alert_dead_letters(records: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ def alert_dead_letters(records: DataFrame) -> DataFrame:
             "topic", "partition", "offset", "timestamp", alert_status().alias("status"), decode_utf8("value").alias("raw")
         )
         .where(F.col("status") != "ok")
-        .dropDuplicates(["topic", "partition", "offset"])
+        .distinct()
     )
 
 
@@ -141,7 +141,7 @@ def parse_mentions(records: DataFrame, topic: str | None = "mentions") -> DataFr
     """
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return decode_mentions(records).dropDuplicates(["partition", "offset"])
+    return decode_mentions(records).distinct()
 
 
 def mention_dead_letters(records: DataFrame) -> DataFrame:
@@ -165,5 +165,5 @@ def dead_letter_summary(mention_records: DataFrame, alert_records: DataFrame, me
     alerts = alert_records.where(F.col("topic") == alert_topic).select(
         "topic", "partition", "offset", "timestamp", alert_status().alias("status")
     )
-    records = mentions.unionByName(alerts).dropDuplicates(["topic", "partition", "offset"])
+    records = mentions.unionByName(alerts).distinct()
     return records.groupBy("topic", F.to_date("timestamp").alias("day"), "status").agg(F.count(F.lit(1)).alias("records"))

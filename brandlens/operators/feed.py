@@ -34,7 +34,7 @@ def resent_message_counts(decoded: DataFrame) -> DataFrame:
     semi-join.
     """
     keyed = decoded.where(F.col("tweet").isNotNull() & F.col("company").isNotNull()).withColumn("_h", F.sha2(F.col("tweet"), 256))
-    once = keyed.select("partition", "offset", "company", "_h", "event_time").dropDuplicates(["partition", "offset"])
+    once = keyed.select("partition", "offset", "company", "_h", "event_time").distinct()
     groups = (
         once.groupBy("company", "_h")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
@@ -57,7 +57,7 @@ def record_lateness_profile(records: DataFrame, block_offsets: int = 100_000) ->
     keyed = records.select("topic", "partition", "offset", "timestamp").withColumn(
         "_block", F.floor(F.col("offset") / F.lit(block_offsets)).cast("long")
     )
-    once = keyed.repartition("topic", "partition", "_block").dropDuplicates(["topic", "partition", "_block", "offset"])
+    once = keyed.repartition("topic", "partition", "_block").distinct()
     block_max = once.groupBy("topic", "partition", "_block").agg(F.max("timestamp").alias("_bmax"))
     before = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prior = block_max.select("topic", "partition", "_block", F.max("_bmax").over(before).alias("_prior"))

@@ -77,8 +77,16 @@ class Lexicon:
 
 
 def _lookup(lexicon: Lexicon, toks: Column) -> Column:
+    """Lexicon entry of every token (null when absent).
+
+    Membership is tested first against a hash set of the terms, so only
+    tokens that are terms pay for the map lookup.
+    """
     lex = lexicon.as_map()
-    return F.transform(toks, lambda t: F.try_element_at(lex, t))
+    terms = [e[0] for e in lexicon.entries]
+    if not terms:
+        return F.transform(toks, lambda t: F.try_element_at(lex, t))
+    return F.transform(toks, lambda t: F.when(t.isin(*terms), F.try_element_at(lex, t)))
 
 
 def _is_kind(entry: Column, *kinds: str) -> Column:
@@ -140,8 +148,13 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     df = df.withColumn(raw, F.filter(tokens(F.col(text), lower=False), lambda t: F.length(t) > 1))
     df = df.withColumn(info, _lookup(lexicon, F.transform(F.col(raw), F.lower)))
     df = df.withColumn(caps, F.transform(F.col(raw), lambda t: (t == F.upper(t)) & (t != F.lower(t))))
-    caps_differ = F.exists(F.col(caps), lambda c: c) & ~F.forall(F.col(caps), lambda c: c)
-    contrast_at = F.array_position(F.transform(F.col(info), lambda e: F.coalesce(e.getField("kind"), F.lit(""))), "contrast")
+    # Whole-text facts are bound to columns once, not re-evaluated per token.
+    capdiff, contrast = "_val_capdiff", "_val_contrast"
+    df = df.withColumn(capdiff, F.exists(F.col(caps), lambda c: c) & ~F.forall(F.col(caps), lambda c: c))
+    df = df.withColumn(
+        contrast, F.array_position(F.transform(F.col(info), lambda e: F.coalesce(e.getField("kind"), F.lit(""))), "contrast")
+    )
+    caps_differ, contrast_at = F.col(capdiff), F.col(contrast)
 
     def valence(entry: Column, i: Column) -> Column:
         v = entry.getField("valence")
@@ -184,7 +197,7 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     compound = F.when(src.isNull(), F.lit(None).cast("double")).otherwise(F.round(ss / F.sqrt(ss * ss + COMPOUND_ALPHA), 4))
     return df.select(
         "*", share(nn).alias("neg"), share(F.col("_z")).alias("neu"), share(pp).alias("pos"), compound.alias("compound")
-    ).drop(raw, info, caps, vals, "_p", "_n", "_z", "_s", "_e")
+    ).drop(raw, info, caps, vals, capdiff, contrast, "_p", "_n", "_z", "_s", "_e")
 
 
 def sentiment_labels(df: DataFrame, text: str, lexicon: Lexicon, out: str = "sentiment") -> DataFrame:
@@ -200,12 +213,20 @@ def term_frequency(texts: DataFrame, text: str, lexicon: Lexicon, terms: DataFra
     each row (narrow), so only (term, count) pairs are aggregated, with a
     map-side combine; terms never seen appear with zeros.
     """
-    lex = lexicon.as_map()
-    matched = F.filter(tokens(F.col(text)), lambda t: F.map_contains_key(lex, t))
-    per_text = texts.select(F.explode(F.array_distinct(matched)).alias("term"), matched.alias("_m")).select(
-        "term", F.size(F.filter("_m", lambda t: t == F.col("term"))).alias("n")
+    names = [e[0] for e in lexicon.entries]
+    matched = F.filter(tokens(F.col(text)), lambda t: t.isin(*names)) if names else F.array().cast("array<string>")
+    # One row per matched token (an occurrence) plus one per distinct term of
+    # the text (a mention), from a single tokenisation.
+    per_text = texts.select(matched.alias("_m"))
+    marks = F.concat(
+        F.transform("_m", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("m"))),
+        F.transform(F.array_distinct("_m"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("m"))),
+    )
+    counts = (
+        per_text.select(F.explode(marks).alias("x"))
+        .groupBy(F.col("x.term").alias("term"))
+        .agg(F.sum("x.m").alias("mentions"), F.sum("x.o").alias("occurrences"))
     )
-    counts = per_text.groupBy("term").agg(F.count(F.lit(1)).alias("mentions"), F.sum("n").alias("occurrences"))
     return terms.select("term", "kind").join(counts, "term", "left").select(
         "term",
         "kind",

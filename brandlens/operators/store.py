@@ -159,7 +159,7 @@ def row_key_collisions(mentions: DataFrame) -> DataFrame:
     without another shuffle.
     """
     keyed = with_row_key(mentions.select("partition", "offset", "event_time", "company")).repartition("row_key")
-    once = keyed.dropDuplicates(["row_key", "partition", "offset"])
+    once = keyed.distinct()
     per_company = once.groupBy("row_key", "company").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(F.struct("event_time", "partition", "offset")).alias("last"),

@@ -97,7 +97,9 @@ def _tag_pass(documents: DataFrame, text: str, patterns: dict) -> DataFrame:
         )
         return body & lead_ok & trail_ok
 
-    idx = F.sequence(F.lit(0), F.size(r) - 1)
+    # Only positions holding a first word (hash-set test) are looked up.
+    anchors = list(patterns)
+    idx = F.filter(F.sequence(F.lit(0), F.size(r) - 1), lambda i: F.get(r, i).isin(*anchors))
     found = F.filter(F.flatten(F.transform(idx, candidates)), matches)
     hits = docs.select("doc_id", F.explode(found).alias("m")).select(
         "doc_id",

@@ -153,7 +153,7 @@ def valence_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stand_in_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mention_records(spark, tables_dir).select("partition", "offset").dropDuplicates(["partition", "offset"])
+    return mention_records(spark, tables_dir).select("partition", "offset").distinct()
 
 
 def dominant_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def _polarity(spark: SparkSession, tables_dir: str, cols: tuple[str, ...]) -> Da
     records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
     decoded = decode.decode_mentions(records).where(decode.is_valid_mention())
     scored = polarity_of(decoded, "tweet", lexicon(spark, tables_dir))
-    return scored.select(*cols).dropDuplicates(["partition", "offset"])
+    return scored.select(*cols).distinct()
 
 
 def polarity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,7 +224,9 @@ def approx_top_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cooldown_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_mentions(spark, tables_dir, ("partition", "offset", "company", "event_time"))
+    """Valid mentions for the cooldown; it removes copies itself, inside its own grouping."""
+    records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
+    return decode.decode_mentions(records).where(decode.is_valid_mention()).select("partition", "offset", "company", "event_time")
 
 
 def throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

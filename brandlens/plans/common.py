@@ -47,4 +47,4 @@ def valid_mentions(spark: SparkSession, tables_dir: str, cols: tuple[str, ...] =
     """Valid mentions of the mention topic, one per record, projected to ``cols`` before copies are removed."""
     records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
     decoded = decode_mentions(records).where(is_valid_mention())
-    return decoded.select(*cols).dropDuplicates(["partition", "offset"])
+    return decoded.select(*cols).distinct()

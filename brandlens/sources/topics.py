@@ -33,13 +33,15 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def once_per_record(records: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Keep one row per record (redelivered copies are identical rows).
+def once_per_record(records: DataFrame) -> DataFrame:
+    """Keep one row per record.
 
-    Call it after projecting to the columns a job needs, so the shuffle that
-    removes copies moves small rows rather than whole message values.
+    A redelivered record is an identical row, so copies are removed with a
+    hash-based ``distinct`` over the columns a job keeps (every column the
+    jobs derive is a function of the record).  Call it after projecting, so
+    the shuffle moves small rows rather than whole message values.
     """
-    return records.dropDuplicates(key or RECORD_KEY)
+    return records.distinct()
 
 
 def replay_topic(records: DataFrame, topic: str | None = MENTION_TOPIC) -> DataFrame:

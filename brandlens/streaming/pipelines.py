@@ -129,7 +129,7 @@ class LivePipeline:
         tag = str(batch_id)
         write_batch(decode.mention_dead_letters(records), self.path("quarantine"), tag)
 
-        decoded = decode.decode_mentions(records).where(decode.is_valid_mention()).dropDuplicates(["partition", "offset"])
+        decoded = decode.decode_mentions(records).where(decode.is_valid_mention()).distinct()
         if self.lexicon is not None:
             decoded = sentiment_labels(decoded, "tweet", self.lexicon)
         labelled = decoded.withColumn("event_date", utc_day(F.col("event_time"))).persist()
@@ -185,7 +185,7 @@ class LivePipeline:
             mentions = mentions.where((F.col("event_date") >= F.to_date(F.lit(lo))) & (F.col("event_time") >= F.lit(lo)))
         if hi is not None:
             mentions = mentions.where((F.col("event_date") <= F.to_date(F.lit(hi))) & (F.col("event_time") < F.lit(hi)))
-        mentions = mentions.select("partition", "offset", "company", "event_time").dropDuplicates(["partition", "offset"])
+        mentions = mentions.select("partition", "offset", "company", "event_time").distinct()
         state = self._read(spark, "state")
         previous = None
         if state is not None:

@@ -63,7 +63,7 @@ def test_hot_company_split_across_chunks(spark):
 def test_decisions_law_and_state(spark, odd):
     m = batch._cooldown_input(spark, odd)
     dec = alert_decisions(m, "9 seconds")
-    assert dec.count() == m.count()
+    assert dec.count() == m.distinct().count()
     late = F.unix_micros("event_time") - F.unix_micros("last_alert_time")
     assert dec.where(~F.col("alerted") & ~(late < 9_000_000)).count() == 0
     state = {r.company: r for r in cooldown_state(dec).collect()}
