@@ -61,10 +61,12 @@ def mention_status(value: str = "value") -> Column:
     text = decode_utf8(value)
     parsed = _parse(text, MENTION_SCHEMA)
     complete = parsed.getField("tweet").isNotNull() & parsed.getField("company").isNotNull()
+    # A complete mention is already one JSON object, so the full JSON-text
+    # check (a second parse) only runs for the records that are not ok.
     return (
         F.when(is_empty_bytes(value), "empty")
-        .when(~is_json_text(text), "malformed")
         .when(F.coalesce(complete, F.lit(False)), "ok")
+        .when(~is_json_text(text), "malformed")
         .otherwise("incomplete")
     )
 
@@ -105,8 +107,8 @@ def alert_status(value: str = "value") -> Column:
     company = _parse(text, ALERT_SCHEMA).getField("company")
     return (
         F.when(is_empty_bytes(value), "empty")
+        .when(F.coalesce(company.isNotNull(), F.lit(False)), "ok")
         .when(~is_json_text(text), "malformed")
-        .when(company.isNotNull(), "ok")
         .otherwise("incomplete")
     )
 

@@ -51,23 +51,23 @@ def use_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when that is unset and
-    the session runs in local mode (a single machine, as in tests) does this
-    create a private temporary folder and record it in the session, so that
-    later calls in the same session share it.
+    It is the cluster's ``spark.checkpoint.dir`` (a static setting), or else
+    the checkpoint folder set on the SparkContext.  Only when neither is set
+    and the session runs in local mode (a single machine, as in tests) does
+    this create a private temporary folder and make it the context's
+    checkpoint folder, so later calls in the same session share it.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-            )
-        path = tempfile.mkdtemp(prefix="brandlens-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="brandlens-"))
+        path = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path.rstrip("/")
 
 

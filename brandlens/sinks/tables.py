@@ -13,10 +13,15 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: tuple[str
     The table is partitioned by ``partition_by`` and then by ``batch_id``;
     only the partitions this batch writes are replaced, so writing the same
     batch again leaves the table unchanged and other batches untouched.
+
+    A rebalance on the partition columns gathers each table partition into
+    few tasks, so every partition gets a few files of the advisory size
+    instead of one small file per task; adaptive execution still splits a
+    partition that is too large for one file.
     """
     from pyspark.sql import functions as F
 
-    out = df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+    out = df.withColumn(BATCH_COLUMN, F.lit(str(batch_id))).hint("rebalance", *partition_by)
     (
         out.write.format(fmt)
         .mode("overwrite")
