@@ -37,14 +37,17 @@ def decode_mentions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     number or boolean becomes its JSON text; a missing field or JSON null is
     null.  Null, empty and malformed values, bare scalars and arrays give
     null for both.  ``event_time`` is the record time.
+
+    The decoded fields come out of a one-row generator: a later filter on
+    them (valid mentions only) then runs on the generated columns instead of
+    being pushed below as a second copy of the JSON parse, so each value is
+    parsed once.
     """
     parsed = _parse(decode_utf8("value"), MENTION_SCHEMA)
-    return records.select(
-        *keep,
-        F.col("timestamp").alias("event_time"),
-        parsed.getField("tweet").alias("tweet"),
-        parsed.getField("company").alias("company"),
+    fields = F.struct(
+        F.col("timestamp").alias("event_time"), parsed.getField("tweet").alias("tweet"), parsed.getField("company").alias("company")
     )
+    return records.select(*keep, F.inline(F.array(fields)))
 
 
 def is_valid_mention() -> Column:
@@ -98,7 +101,8 @@ def json_status(records: DataFrame) -> DataFrame:
 def decode_alerts(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode alert records into ``alert_time`` and ``company`` (null when unusable)."""
     parsed = _parse(decode_utf8("value"), ALERT_SCHEMA)
-    return records.select(*keep, F.col("timestamp").alias("alert_time"), parsed.getField("company").alias("company"))
+    fields = F.struct(F.col("timestamp").alias("alert_time"), parsed.getField("company").alias("company"))
+    return records.select(*keep, F.inline(F.array(fields)))
 
 
 def alert_status(value: str = "value") -> Column:

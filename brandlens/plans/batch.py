@@ -62,7 +62,8 @@ def triage_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A status for every mention record; records other than ok go to the dead-letter table."""
     records = replay_topic(mention_records(spark, tables_dir), MENTION_TOPIC)
     path = output_path(spark, tables_dir, "dead_letters/mentions")
-    triaged = decode.triage_mentions(records)
+    # Persisted so the dead-letter write and the caller share one computation.
+    triaged = decode.triage_mentions(records).persist()
     write_batch(triaged.where(F.col("status") != "ok"), path, "triage")
     return triaged
 
@@ -144,12 +145,14 @@ def encode_mention_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valence_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valence shares and compound score of every valid mention, with its dominant label."""
-    m = valid_mentions(spark, tables_dir, ("partition", "offset", "company", "tweet"))
-    scored = valence_of(m, "tweet", lexicon(spark, tables_dir))
+    records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
+    decoded = decode.decode_mentions(records).where(decode.is_valid_mention())
+    scored = valence_of(decoded, "tweet", lexicon(spark, tables_dir))
+    # Copies are removed after scoring, so the shuffle moves scores, not texts.
     return scored.select(
         "partition", "offset", "company", "neg", "neu", "pos", "compound",
         dominant_label_of(F.col("neg"), F.col("neu"), F.col("pos")).alias("sentiment"),
-    )
+    ).distinct()
 
 
 def _stand_in_records(spark: SparkSession, tables_dir: str) -> DataFrame:

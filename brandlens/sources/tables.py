@@ -6,12 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brandlens.session import use_utc
 
+# Columns that identify a record of each input table.  Spreading a small
+# scan by them also clusters the rows the way copy removal needs.
+RECORD_KEYS = {
+    "mention_records": ("partition", "offset"),
+    "alert_records": ("partition", "offset"),
+    "store_cells": ("row_key",),
+    "documents": ("doc_id",),
+}
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than cores.
+
+    A large input already scans in many splits and is returned unchanged.  A
+    small file (one row group) would run all per-row work in one task, so it
+    is hash-partitioned by its record key; later copy removal and grouping
+    by that key then need no shuffle of their own.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data set folder; filters and column choices push into the scan."""
     use_utc(spark)
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df, RECORD_KEYS.get(name, ()))
