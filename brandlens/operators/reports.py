@@ -110,7 +110,7 @@ def _one_hot() -> list[Column]:
     return [F.when(F.col("sentiment") == label, F.lit(1)).otherwise(F.lit(0)).alias(label) for label in LABELS]
 
 
-def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINUTES) -> DataFrame:
+def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINUTES, block_minutes: int = 5) -> DataFrame:
     """For every alert, the hour-of-day label counts of its company over ``(alert_time - minutes, alert_time]``.
 
     Returns ``partition, offset, report`` where ``report`` is
@@ -121,15 +121,24 @@ def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINU
     reports if joined row by row.  Instead the stored rows are counted once
     per (company, calendar hour, label); each alert takes the hours wholly
     inside its range from those counts, and the two partial hours at its
-    edges from a running count within the hour (an as-of lookup done with a
-    window over that company-hour).  Work grows with rows plus alerts, not
-    with their product.
+    edges from counts of rows at or before a probe time within the hour (an
+    as-of lookup).  That count is the sum of whole blocks of
+    ``block_minutes`` before the probe's block plus a running count inside
+    its block, so no window spans more than one block of one company.  Work
+    grows with rows plus alerts, not with their product.
     """
     minutes = int(minutes)
+    block_micros = int(block_minutes) * 60_000_000
     stored = rows.where(F.col("company").isNotNull() & F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()).select(
         "company", hour_start(F.col("event_time")).alias("h"), F.col("event_time").alias("x"), *_one_hot()
     )
-    hourly = stored.groupBy("company", "h").agg(*[F.sum(label).alias(label) for label in LABELS])
+
+    def block_of(x: Column) -> Column:
+        return F.floor((F.unix_micros(x) - F.unix_micros(hour_start(x))) / F.lit(block_micros)).cast("int")
+
+    stored = stored.withColumn("b", block_of(F.col("x")))
+    blocks = stored.groupBy("company", "h", "b").agg(*[F.sum(label).alias(label) for label in LABELS])
+    hourly = blocks.groupBy("company", "h").agg(*[F.sum(label).alias(label) for label in LABELS])
     windows = alerts.select(
         "partition",
         "offset",
@@ -139,32 +148,51 @@ def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINU
     )
     windows = windows.withColumn("h_first", hour_start(F.col("start"))).withColumn("h_last", hour_start(F.col("end")))
 
-    # Running counts at the two edges: rows of (company, hour) with x <= probe.
+    # Probes: the range start in its hour (rows at or before it are outside)
+    # and the range end in its hour (rows at or before it are inside).
     probes = windows.select(
         "partition", "offset", "company", F.explode(F.array(
-            F.struct(F.lit("first").alias("edge"), F.col("h_first").alias("h"), F.col("start").alias("x")),
-            F.struct(F.lit("last").alias("edge"), F.col("h_last").alias("h"), F.col("end").alias("x")),
+            F.struct(F.lit(-1).alias("sign"), F.col("h_first").alias("h"), F.col("start").alias("x")),
+            F.struct(F.lit(1).alias("sign"), F.col("h_last").alias("h"), F.col("end").alias("x")),
         )).alias("p")
-    ).select("partition", "offset", "company", "p.edge", "p.h", "p.x")
-    events = stored.select(
-        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), "company",
-        F.lit(None).cast("string").alias("edge"), "h", "x", *LABELS, F.lit(0).alias("_probe"),
+    ).select("partition", "offset", "company", "p.sign", "p.h", "p.x")
+    probes = probes.withColumn("b", block_of(F.col("x")))
+
+    def as_of(data: DataFrame, points: DataFrame, keys: list[str], order: str) -> DataFrame:
+        """Running label sums over ``data`` rows read at ``points`` rows.
+
+        Both sides carry ``keys`` and the sort column ``order``; at equal
+        ``order`` data rows come first, so a point sees the rows at its own
+        position.
+        """
+        point_rows = points.select(
+            "partition", "offset", "sign", *keys, order, *[F.lit(0).cast("long").alias(l) for l in LABELS], F.lit(1).alias("_kind")
+        )
+        data_rows = data.select(
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("sign"),
+            *keys, order, *[F.col(l).cast("long").alias(l) for l in LABELS], F.lit(0).alias("_kind"),
+        )
+        w = Window.partitionBy(*keys).orderBy(order, "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        summed = data_rows.unionByName(point_rows).select(
+            "partition", "offset", "sign", *keys, "_kind", *[F.sum(l).over(w).alias(l) for l in LABELS]
+        )
+        return summed.where(F.col("_kind") == 1).drop("_kind")
+
+    # Whole blocks before the probe's block: a probe in block b sorts at 2b,
+    # the totals of block b at 2b + 1.  The window holds at most
+    # 60 / block_minutes block rows per company-hour.
+    before = as_of(
+        blocks.withColumn("_o", F.col("b") * 2 + 1), probes.withColumn("_o", F.col("b") * 2), ["company", "h"], "_o"
     )
-    probe_rows = probes.select("partition", "offset", "company", "edge", "h", "x", *[F.lit(0).alias(label) for label in LABELS], F.lit(1).alias("_probe"))
-    w = Window.partitionBy("company", "h").orderBy("x", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = events.unionByName(probe_rows).select(
-        "partition", "offset", "company", "edge", "h", "_probe", *[F.sum(label).over(w).alias(label) for label in LABELS]
-    ).where(F.col("_probe") == 1).drop("_probe")
+    # Rows of the probe's own block up to and including the probe time.
+    inside = as_of(stored, probes, ["company", "h", "b"], "x")
+
+    def signed(df: DataFrame) -> DataFrame:
+        return df.select("partition", "offset", "h", *[(F.col("sign") * F.col(l)).alias(l) for l in LABELS])
 
     # Signed contributions per hour: + full hours from h_first up to h_last,
     # - rows at or before the range start in h_first, + rows at or before the
     # range end in h_last.  Summed per hour they give exactly the rows inside.
-    edges = running.select(
-        "partition",
-        "offset",
-        "h",
-        *[F.when(F.col("edge") == "first", -F.col(l)).otherwise(F.col(l)).alias(l) for l in LABELS],
-    )
     full = F.when(
         F.col("h_last") > F.col("h_first"),
         F.expr("sequence(h_first, h_last - INTERVAL 1 HOUR, INTERVAL 1 HOUR)"),
@@ -173,7 +201,7 @@ def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINU
     whole = full_hours.join(hourly, ["company", "h"], "inner").select("partition", "offset", "h", *LABELS)
 
     cells = (
-        edges.unionByName(whole)
+        signed(before).unionByName(signed(inside)).unionByName(whole)
         .groupBy("partition", "offset", F.hour("h").alias("hour"))
         .agg(*[F.sum(l).cast("long").alias(l) for l in LABELS])
     )

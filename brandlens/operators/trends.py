@@ -98,3 +98,31 @@ def competitor_comparison(rows: DataFrame, customers: DataFrame) -> DataFrame:
     out = out.withColumn("gap", F.col("net_share") - F.col("peer_net_share"))
     rank_w = Window.partitionBy("week_start").orderBy(F.col("net_share").desc(), "company")
     return out.withColumn("rank", F.rank().over(rank_w))
+
+
+def sentiment_momentum(rows: DataFrame, days: int = 7) -> DataFrame:
+    """Rolling net sentiment per company over the last ``days`` calendar days.
+
+    For every (company, active day): that day's mentions and net sentiment
+    (positives minus negatives), and their sums over the ``days`` days
+    ending that day, with the rolling net share.  A sustained shift shows in
+    the rolling share while single noisy days do not.  The window runs over
+    daily totals, so a company adds at most one row per day of history.
+    """
+    daily = (
+        _complete(rows)
+        .groupBy("company", utc_day(F.col("event_time")).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("mentions"),
+            (F.count(F.when(F.col("sentiment") == "positive", 1)) - F.count(F.when(F.col("sentiment") == "negative", 1))).alias("net"),
+        )
+    )
+    span = Window.partitionBy("company").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "company",
+        "day",
+        F.col("mentions").cast("long").alias("mentions"),
+        F.col("net").cast("long").alias("net"),
+        F.sum("mentions").over(span).cast("long").alias("mentions_window"),
+        F.sum("net").over(span).cast("long").alias("net_window"),
+    ).withColumn("net_share_window", F.col("net_window") / F.col("mentions_window"))

@@ -490,6 +490,11 @@ def sentiment_shift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.sentiment_shift_daily(_store_rows(spark, tables_dir))
 
 
+def sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling net sentiment per company and active day."""
+    return trends.sentiment_momentum(_store_rows(spark, tables_dir), 7)
+
+
 def competitor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.competitor_comparison(_store_rows(spark, tables_dir), _customers(spark, tables_dir))
 

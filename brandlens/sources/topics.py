@@ -103,5 +103,3 @@ def dump_stream_source(tables_dir: str, table: str) -> tuple[str, dict[str, str]
     return tables_dir.rstrip("/") + "/", {"pathGlobFilter": f"{table}.parquet"}
 
 
-def record_time(col: str = "timestamp") -> Column:
-    return F.col(col)

@@ -70,8 +70,9 @@ def test_alert_reports_edges_and_short_ranges(spark):
     )
     alerts = spark.createDataFrame([(0, 1, "x", t), (0, 2, "z", t), (0, 3, "x", dt.datetime(2024, 1, 1, 3, 10))], "partition int, offset long, company string, alert_time timestamp")
     for minutes in (360, 20, 61):
-        got = {(r.partition, r.offset): [tuple(e) for e in r.report] for r in reports.alert_reports(alerts, rows, minutes).collect()}
-        assert got == _brute_reports(alerts.collect(), rows.collect(), minutes), minutes
+        for block in (1, 5, 60):
+            got = {(r.partition, r.offset): [tuple(e) for e in r.report] for r in reports.alert_reports(alerts, rows, minutes, block).collect()}
+            assert got == _brute_reports(alerts.collect(), rows.collect(), minutes), (minutes, block)
 
 
 def test_delivery_has_one_row_per_alert(spark, small):
@@ -85,3 +86,21 @@ def test_latest_alert_reports_pick_latest(spark, small):
     alerts = batch._alerts(spark, small).collect()
     for a in alerts:
         assert latest[a.company] >= (a.alert_time, a.partition, a.offset)
+
+
+def test_sentiment_momentum_matches_python(spark, odd):
+    from tests import reference as ref
+
+    rows = ref.store_rows(odd).dropna(subset=["company", "sentiment", "event_time"])
+    from tests.helpers import norm
+
+    rows["day"] = rows.event_time.map(lambda t: norm(t).date())
+    daily = rows.groupby(["company", "day"]).agg(
+        mentions=("sentiment", "size"), net=("sentiment", lambda s: int((s == "positive").sum() - (s == "negative").sum()))
+    ).reset_index()
+    expected = {}
+    for r in daily.itertuples():
+        recent = daily[(daily.company == r.company) & (daily.day <= r.day) & (daily.day > r.day - dt.timedelta(days=7))]
+        expected[(r.company, r.day)] = (r.mentions, r.net, int(recent.mentions.sum()), int(recent.net.sum()))
+    got = {(r.company, r.day): (r.mentions, r.net, r.mentions_window, r.net_window) for r in batch.sentiment_momentum(spark, odd).collect()}
+    assert got == expected
