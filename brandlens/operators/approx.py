@@ -12,14 +12,23 @@ from pyspark.sql import functions as F
 from brandlens.functions.timefmt import hour_start
 
 
-def approx_distinct_companies_per_hour(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct companies per UTC hour (relative error ``rsd``).
-
-    Copies of a record carry the same company, so no copy removal is needed.
+def approx_distinct_companies_per_hour(mentions: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct companies mentioned per UTC hour.
+
+    By default the count is exact: a first aggregation keeps the distinct
+    (hour, company) pairs, combined map-side, and a second counts them per
+    hour.  The pairs are bounded by hours x companies, however large the
+    feed, so this costs little more than a sketch and has no error; a
+    HyperLogLog sketch misses small counts by one when two companies share a
+    register.  With ``rsd`` a HyperLogLog++ sketch of that relative error is
+    used instead, for hours with very many distinct companies.  Copies of a
+    record carry the same company, so no copy removal is needed.
     """
-    return mentions.groupBy(hour_start(F.col("event_time")).alias("hour_start")).agg(
-        F.approx_count_distinct("company", rsd).cast("double").alias("companies")
-    )
+    hour = hour_start(F.col("event_time")).alias("hour_start")
+    if rsd is not None:
+        return mentions.groupBy(hour).agg(F.approx_count_distinct("company", rsd).cast("double").alias("companies"))
+    pairs = mentions.select(hour, "company").distinct()
+    return pairs.groupBy("hour_start").agg(F.count(F.lit(1)).cast("double").alias("companies"))
 
 
 def top_companies(mentions: DataFrame, k: int = 20) -> DataFrame:

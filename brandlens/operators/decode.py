@@ -161,15 +161,13 @@ def mention_dead_letters(records: DataFrame) -> DataFrame:
 def dead_letter_summary(mention_records: DataFrame, alert_records: DataFrame, mention_topic: str = "mentions", alert_topic: str = "notification") -> DataFrame:
     """Daily record counts per topic and status, to watch feed quality.
 
-    Both dumps are triaged with their own rules; other topics are skipped.
-    Copies are removed before counting, then counts are aggregated with a
-    map-side combine.
+    The records of both dumps are triaged by their topic, mention rules for
+    the mention topic and alert rules for the alert topic; other topics are
+    skipped.  Copies are removed before counting, then counts are aggregated
+    with a map-side combine.
     """
-    mentions = mention_records.where(F.col("topic") == mention_topic).select(
-        "topic", "partition", "offset", "timestamp", mention_status().alias("status")
-    )
-    alerts = alert_records.where(F.col("topic") == alert_topic).select(
-        "topic", "partition", "offset", "timestamp", alert_status().alias("status")
-    )
-    records = mentions.unionByName(alerts).distinct()
-    return records.groupBy("topic", F.to_date("timestamp").alias("day"), "status").agg(F.count(F.lit(1)).alias("records"))
+    cols = ["topic", "partition", "offset", "timestamp", "value"]
+    records = mention_records.select(*cols).unionByName(alert_records.select(*cols)).where(F.col("topic").isin(mention_topic, alert_topic))
+    status = F.when(F.col("topic") == mention_topic, mention_status()).otherwise(alert_status())
+    once = records.select("topic", "partition", "offset", "timestamp", status.alias("status")).distinct()
+    return once.groupBy("topic", F.to_date("timestamp").alias("day"), "status").agg(F.count(F.lit(1)).alias("records"))

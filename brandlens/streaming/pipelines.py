@@ -31,6 +31,7 @@ from brandlens.operators import decode
 from brandlens.operators.sentiment import Lexicon, sentiment_labels
 from brandlens.sinks.tables import BATCH_COLUMN, write_batch
 from brandlens.sinks.topics import publish
+from brandlens.sources.tables import spread
 from brandlens.sources.topics import ALERT_TOPIC
 
 DEFAULT_LATENESS = "4 days"  # three days of lateness plus a day of headroom
@@ -127,6 +128,9 @@ class LivePipeline:
     def process(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         tag = str(batch_id)
+        # A micro-batch from few topic partitions is spread over the cores
+        # before decoding and scoring; the spread also clusters copies.
+        records = spread(records, ("partition", "offset")).persist()
         write_batch(decode.mention_dead_letters(records), self.path("quarantine"), tag)
 
         decoded = decode.decode_mentions(records).where(decode.is_valid_mention()).distinct()
@@ -161,6 +165,7 @@ class LivePipeline:
             horizon = max(horizon, before)
         write_batch(spark.createDataFrame([(seen, horizon)], "max_time timestamp, horizon timestamp"), self.path("progress"), tag)
         labelled.unpersist()
+        records.unpersist()
         if horizon is not None and (before is None or horizon > before):
             self.finalize(spark, before, horizon, batch_id)
 
@@ -252,6 +257,7 @@ class OutboxPipeline:
     def process(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         tag = str(batch_id)
+        records = spread(records, ("partition", "offset"))
         write_batch(decode.alert_dead_letters(records), self.path("dead_letters"), tag)
         alerts = decode.parse_alert_records(records)
         try:
