@@ -36,7 +36,11 @@ def trailing_range(rows: DataFrame, as_of: str | dt.datetime, minutes: int = REP
     """
     end = _as_ts(as_of)
     start = end - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    return rows.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+    in_range = (F.col("event_time") >= start) & (F.col("event_time") < end)
+    if "event_date" in rows.columns:
+        # The same range on the partition column lets a dated table skip partitions.
+        in_range = in_range & (F.col("event_date") >= F.to_date(start)) & (F.col("event_date") <= F.to_date(end))
+    return rows.where(in_range)
 
 
 def _label_counts() -> list[Column]:
@@ -85,12 +89,24 @@ def report_series(report: DataFrame) -> DataFrame:
     return long.withColumn("position", F.row_number().over(w))
 
 
-def mentions_for_alerts(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINUTES) -> DataFrame:
+def _scoped(df: DataFrame, scope: str) -> DataFrame:
+    """With ``scope="all"`` every row shares one company key, so reports pool all companies."""
+    if scope == "company":
+        return df
+    if scope == "all":
+        return df.withColumn("company", F.lit("*"))
+    raise ValueError(f"unknown scope {scope!r}")
+
+
+def mentions_for_alerts(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINUTES, scope: str = "company") -> DataFrame:
     """Pairs (alert, stored row) of one company with ``alert_time - minutes < event_time <= alert_time``.
 
     Planned as an equi-join on (company, time bucket) with the bucket as wide
-    as the range, so each alert meets at most two buckets.
+    as the range, so each alert meets at most two buckets.  ``scope="all"``
+    pairs each alert with the rows of every company instead.
     """
+    if scope not in ("company", "all"):
+        raise ValueError(f"unknown scope {scope!r}")
     width = int(minutes) * 60_000_000
     windows = alerts.select(
         "partition",
@@ -100,9 +116,14 @@ def mentions_for_alerts(alerts: DataFrame, rows: DataFrame, minutes: int = REPOR
         (F.col("alert_time") - F.expr(f"INTERVAL {int(minutes)} MINUTES")).alias("_start"),
     )
     stored = rows.where(F.col("company").isNotNull() & F.col("event_time").isNotNull()).select(
-        "row_key", "company", "event_time", "sentiment"
+        "row_key", F.col("company").alias("_row_company"), "event_time", "sentiment"
     )
-    joined = range_join(windows, stored, ["company"], "_start", "alert_time", "event_time", width, start_inclusive=False, end_inclusive=True)
+    if scope == "company":
+        stored = stored.withColumnRenamed("_row_company", "company")
+        keys = ["company"]
+    else:
+        keys = []
+    joined = range_join(windows, stored, keys, "_start", "alert_time", "event_time", width, start_inclusive=False, end_inclusive=True)
     return joined.select("partition", "offset", "row_key", "company", "alert_time", "event_time", "sentiment")
 
 
@@ -110,7 +131,9 @@ def _one_hot() -> list[Column]:
     return [F.when(F.col("sentiment") == label, F.lit(1)).otherwise(F.lit(0)).alias(label) for label in LABELS]
 
 
-def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINUTES, block_minutes: int = 5) -> DataFrame:
+def alert_reports(
+    alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINUTES, block_minutes: int = 5, scope: str = "company"
+) -> DataFrame:
     """For every alert, the hour-of-day label counts of its company over ``(alert_time - minutes, alert_time]``.
 
     Returns ``partition, offset, report`` where ``report`` is
@@ -126,7 +149,11 @@ def alert_reports(alerts: DataFrame, rows: DataFrame, minutes: int = REPORT_MINU
     ``block_minutes`` before the probe's block plus a running count inside
     its block, so no window spans more than one block of one company.  Work
     grows with rows plus alerts, not with their product.
+
+    ``scope="all"`` counts the rows of every company in each report, as the
+    original notifier does.
     """
+    alerts, rows = _scoped(alerts, scope), _scoped(rows.where(F.col("company").isNotNull()) if scope == "all" else rows, scope)
     minutes = int(minutes)
     block_micros = int(block_minutes) * 60_000_000
     stored = rows.where(F.col("company").isNotNull() & F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()).select(

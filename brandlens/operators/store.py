@@ -64,6 +64,16 @@ def scan_sentiment_store(cells: DataFrame) -> DataFrame:
     return rows_from_cells(newest_cells(cells))
 
 
+def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The last row of each key by ``order`` (the newest version wins), with all columns.
+
+    One aggregation keyed by ``key``; the winning row travels as a struct.
+    """
+    others = [c for c in df.columns if c not in key]
+    newest = F.max_by(F.struct(*others), F.struct(*order))
+    return df.groupBy(*key).agg(newest.alias("_row")).select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+
 def latest_store_versions(cells: DataFrame) -> DataFrame:
     """Newest version of every cell, with the number of distinct versions.
 

@@ -104,3 +104,21 @@ def test_sentiment_momentum_matches_python(spark, odd):
         expected[(r.company, r.day)] = (r.mentions, r.net, int(recent.mentions.sum()), int(recent.net.sum()))
     got = {(r.company, r.day): (r.mentions, r.net, r.mentions_window, r.net_window) for r in batch.sentiment_momentum(spark, odd).collect()}
     assert got == expected
+
+
+def test_all_companies_scope(spark):
+    t = dt.datetime(2024, 1, 1, 6, 30)
+    rows = _rows(spark, [("a", "x", "positive", t), ("b", "y", "negative", t - dt.timedelta(minutes=5)), ("c", None, "neutral", t)])
+    alerts = spark.createDataFrame([(0, 1, "x", t)], "partition int, offset long, company string, alert_time timestamp")
+    pooled = reports.alert_reports(alerts, rows, scope="all").collect()[0].report
+    assert [tuple(e) for e in pooled] == [(6, 1, 0, 1)]
+    pairs = {r.row_key for r in reports.mentions_for_alerts(alerts, rows, scope="all").collect()}
+    assert pairs == {"a", "b"}
+
+
+def test_preview_prints_untruncated(spark, capsys):
+    from brandlens.sinks.console import preview
+
+    long_text = "x" * 60
+    preview(spark.createDataFrame([(long_text,)], "t string"))
+    assert long_text in capsys.readouterr().out

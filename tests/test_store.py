@@ -90,3 +90,9 @@ def test_collisions_match_python(spark, medium):
         expected[key] = (len(g), int(last.partition), int(last.offset), len(g) - 1, g.company.nunique())
     got = {r.row_key: (r.mentions, r.kept_partition, r.kept_offset, r.lost, r.companies) for r in batch.row_key_collisions(spark, medium).collect()}
     assert got == expected
+
+
+def test_latest_per_key_last_write_wins(spark):
+    df = spark.createDataFrame([("k", 1, "old"), ("k", 2, "new"), ("j", 5, "only")], "key string, version int, value string")
+    got = {r.key: (r.version, r.value) for r in store.latest_per_key(df, ["key"], ["version"]).collect()}
+    assert got == {"k": (2, "new"), "j": (5, "only")}
