@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from brandlens.functions.text import name_key
 
-# Boundaries between a letter-or-digit and any other character.
-RUN_SPLIT = r"(?U)(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}])|(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])"
+# Maximal runs of letters-or-digits, and of other characters.
+RUN_PATTERN = r"(?U)[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 _RUN_RE = re.compile(r"[^\W_]+|(?:[\W_])+", re.UNICODE)
 MAX_NAMES_PER_PASS = 20_000
 
@@ -52,61 +52,55 @@ def _name_patterns(keys: list[str]) -> dict[str, list[tuple[str, list[str], str,
     return out
 
 
-def _pattern_map(patterns: dict[str, list[tuple[str, list[str], str, str]]]) -> Column:
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _lookup_sql(patterns: dict[str, list[tuple[str, list[str], str, str]]]) -> str:
+    """SQL map literal: first word -> array of (key, runs, lead, trail)."""
     entries = []
     for word, names in patterns.items():
-        arr = F.array(
-            *[
-                F.struct(
-                    F.lit(key).alias("key"),
-                    F.array(*[F.lit(r) for r in runs]).alias("runs"),
-                    F.lit(lead).alias("lead"),
-                    F.lit(trail).alias("trail"),
-                )
-                for key, runs, lead, trail in names
-            ]
+        structs = ", ".join(
+            f"named_struct('key', {sql_string(key)}, 'runs', array({', '.join(sql_string(r) for r in runs)}), "
+            f"'lead', {sql_string(lead)}, 'trail', {sql_string(trail)})"
+            for key, runs, lead, trail in names
         )
-        entries.extend([F.lit(word), arr])
-    return F.create_map(*entries)
+        entries.append(f"{sql_string(word)}, array({structs})")
+    return f"map({', '.join(entries)})"
 
 
 def _tag_pass(documents: DataFrame, text: str, patterns: dict) -> DataFrame:
-    lookup = _pattern_map(patterns)
-    runs = "_runs"
-    docs = documents.select("doc_id", F.split(F.lower(F.col(text)), RUN_SPLIT).alias(runs))
-    r = F.col(runs)
-
-    def candidates(i: Column) -> Column:
-        names = F.coalesce(F.try_element_at(lookup, F.get(r, i)), F.array().cast(
-            "array<struct<key:string,runs:array<string>,lead:string,trail:string>>"
-        ))
-        return F.transform(names, lambda nm: F.struct(i.alias("i"), nm.alias("nm")))
-
-    def matches(c: Column) -> Column:
-        i, nm = c.getField("i"), c.getField("nm")
-        n = F.size(nm.getField("runs"))
-        body = F.slice(r, i + 1, n) == nm.getField("runs")
-        lead, trail = nm.getField("lead"), nm.getField("trail")
-        before = F.coalesce(F.get(r, i - 1), F.lit(""))
-        after = F.coalesce(F.get(r, i + n), F.lit(""))
-        lead_ok = (lead == "") | (
-            before.endswith(lead) & ((F.length(before) > F.length(lead)) | (i - 1 == 0))
-        )
-        trail_ok = (trail == "") | (
-            after.startswith(trail) & ((F.length(after) > F.length(trail)) | (i + n == F.size(r) - 1))
-        )
-        return body & lead_ok & trail_ok
+    """Occurrences of the given names in each document, as (doc_id, name_key, start, stop).
 
-    # Only positions holding a first word (hash-set test) are looked up.
-    anchors = list(patterns)
-    idx = F.filter(F.sequence(F.lit(0), F.size(r) - 1), lambda i: F.get(r, i).isin(*anchors))
-    found = F.filter(F.flatten(F.transform(idx, candidates)), matches)
-    hits = docs.select("doc_id", F.explode(found).alias("m")).select(
+    The lookup and the matching are one SQL expression built as text and
+    parsed once, so the plan holds a single map constant however many names
+    there are.  Positions are first filtered by a hash-set test on the
+    first words; only those are looked up and compared.
+    """
+    docs = documents.select("doc_id", F.regexp_extract_all(F.lower(F.col(text)), F.lit(RUN_PATTERN), 0).alias("_runs"))
+    anchors = ", ".join(sql_string(w) for w in patterns)
+    after = "coalesce(get(_runs, c.i + size(c.nm.runs)), '')"
+    before = "coalesce(get(_runs, c.i - 1), '')"
+    matches = f"""
+        slice(_runs, c.i + 1, size(c.nm.runs)) = c.nm.runs
+        AND (c.nm.lead = '' OR (endswith({before}, c.nm.lead)
+             AND (length({before}) > length(c.nm.lead) OR c.i - 1 = 0)))
+        AND (c.nm.trail = '' OR (startswith({after}, c.nm.trail)
+             AND (length({after}) > length(c.nm.trail) OR c.i + size(c.nm.runs) = size(_runs) - 1)))
+    """
+    found = f"""
+        filter(
+          flatten(transform(
+            filter(IF(size(_runs) > 0, sequence(0, size(_runs) - 1), array()), i -> get(_runs, i) IN ({anchors})),
+            i -> transform(try_element_at({_lookup_sql(patterns)}, get(_runs, i)), nm -> named_struct('i', i, 'nm', nm)))),
+          c -> {matches})
+    """
+    hits = docs.select("doc_id", F.explode(F.expr(found)).alias("m")).select(
         "doc_id",
         F.col("m.nm.key").alias("name_key"),
         F.col("m.i").alias("start"),
         (F.col("m.i") + F.size("m.nm.runs")).alias("stop"),
-        F.length(F.col("m.nm.lead")).alias("lead_len"),
     )
     return hits
 

@@ -12,8 +12,9 @@ DOCS = [
     (5, None),
     (6, "@home! is @home!, not x@home!"),
     (7, "the 3m company and 3m, not 3mx; e-mail: ops@acme corp"),
+    (8, "we like O'Brien & Sons, and back\\slash ltd too"),
 ]
-NAMES = [(1, " Acme Corp"), (2, "acme corp"), (3, "aa aa"), (4, "Héllo Wörld Ltd"), (5, ""), (6, None), (7, "@home!"), (8, "3M")]
+NAMES = [(1, " Acme Corp"), (2, "acme corp"), (3, "aa aa"), (4, "Héllo Wörld Ltd"), (5, ""), (6, None), (7, "@home!"), (8, "3M"), (9, "O'Brien & Sons"), (10, "Back\\Slash Ltd")]
 
 
 def test_word_boundaries_and_counts(spark):
@@ -22,6 +23,7 @@ def test_word_boundaries_and_counts(spark):
     got = {(r.doc_id, r.name_key): r.occurrences for r in tag_company_mentions(docs, names).collect()}
     assert got == ref.tag_counts(DOCS, [n for _, n in NAMES])
     assert got[(1, "acme corp")] == 2 and got[(3, "aa aa")] == 2 and got[(6, "@home!")] == 2
+    assert got[(8, "o'brien & sons")] == 1 and got[(8, "back\\slash ltd")] == 1
 
 
 def test_name_slices_give_same_result(spark):
