@@ -58,35 +58,41 @@ class Lexicon:
             raise ValueError(f"lexicon has more than {max_terms} terms; split it or raise max_terms")
         return cls(tuple((r.term.lower(), r.kind, r.valence, r.polarity, r.intensity) for r in rows if r.term))
 
-    def as_map(self) -> Column:
-        pairs = chain.from_iterable(
-            (
-                F.lit(term),
-                F.struct(
-                    F.lit(kind).alias("kind"),
-                    F.lit(valence).cast("double").alias("valence"),
-                    F.lit(polarity).cast("double").alias("polarity"),
-                    F.lit(intensity).cast("double").alias("intensity"),
-                ),
-            )
+    def _sql_number(self, v) -> str:
+        return "CAST(NULL AS DOUBLE)" if v is None else f"{float(v)!r}D"
+
+    def map_sql(self) -> str:
+        """SQL map literal ``term -> struct(kind, valence, polarity, intensity)``."""
+        if not self.entries:
+            return "map_from_arrays(array(), array())"
+        entries = ", ".join(
+            f"{_sql_string(term)}, named_struct('kind', {_sql_string(kind)}, 'valence', {self._sql_number(valence)}, "
+            f"'polarity', {self._sql_number(polarity)}, 'intensity', {self._sql_number(intensity)})"
             for term, kind, valence, polarity, intensity in self.entries
         )
-        if not self.entries:
-            return F.create_map().cast("map<string,struct<kind:string,valence:double,polarity:double,intensity:double>>")
-        return F.create_map(*pairs)
+        return f"map({entries})"
+
+    def terms_sql(self) -> str:
+        return ", ".join(_sql_string(e[0]) for e in self.entries)
+
+    def as_map(self) -> Column:
+        return F.expr(self.map_sql())
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _lookup(lexicon: Lexicon, toks: Column) -> Column:
-    """Lexicon entry of every token (null when absent).
+def _lookup(lexicon: Lexicon, toks: str) -> Column:
+    """Lexicon entry of every token in array column ``toks`` (null when absent).
 
     Membership is tested first against a hash set of the terms, so only
-    tokens that are terms pay for the map lookup.
+    tokens that are terms pay for the map lookup.  The whole lookup is one
+    SQL expression, parsed once.
     """
-    lex = lexicon.as_map()
-    terms = [e[0] for e in lexicon.entries]
-    if not terms:
-        return F.transform(toks, lambda t: F.try_element_at(lex, t))
-    return F.transform(toks, lambda t: F.when(t.isin(*terms), F.try_element_at(lex, t)))
+    if not lexicon.entries:
+        return F.transform(F.col(toks), lambda t: F.lit(None).cast("struct<kind:string,valence:double,polarity:double,intensity:double>"))
+    return F.expr(f"transform(`{toks}`, t -> IF(t IN ({lexicon.terms_sql()}), try_element_at({lexicon.map_sql()}, t), NULL))")
 
 
 def _is_kind(entry: Column, *kinds: str) -> Column:
@@ -106,7 +112,8 @@ def polarity_score(df: DataFrame, text: str, lexicon: Lexicon, out: str = "polar
     0; a null text gives null.
     """
     info = "_pol_info"
-    df = df.withColumn(info, _lookup(lexicon, tokens(F.col(text))))
+    df = df.withColumn("_pol_toks", tokens(F.col(text)))
+    df = df.withColumn(info, _lookup(lexicon, "_pol_toks")).drop("_pol_toks")
 
     def contribution(entry: Column, i: Column) -> Column:
         prev = F.get(F.col(info), i - 1)
@@ -146,7 +153,8 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     """
     raw, info, caps, vals = "_val_raw", "_val_info", "_val_caps", "_val_vals"
     df = df.withColumn(raw, F.filter(tokens(F.col(text), lower=False), lambda t: F.length(t) > 1))
-    df = df.withColumn(info, _lookup(lexicon, F.transform(F.col(raw), F.lower)))
+    df = df.withColumn("_val_lower", F.transform(F.col(raw), F.lower))
+    df = df.withColumn(info, _lookup(lexicon, "_val_lower")).drop("_val_lower")
     df = df.withColumn(caps, F.transform(F.col(raw), lambda t: (t == F.upper(t)) & (t != F.lower(t))))
     # Whole-text facts are bound to columns once, not re-evaluated per token.
     capdiff, contrast = "_val_capdiff", "_val_contrast"
@@ -213,11 +221,13 @@ def term_frequency(texts: DataFrame, text: str, lexicon: Lexicon, terms: DataFra
     each row (narrow), so only (term, count) pairs are aggregated, with a
     map-side combine; terms never seen appear with zeros.
     """
-    names = [e[0] for e in lexicon.entries]
-    matched = F.filter(tokens(F.col(text)), lambda t: t.isin(*names)) if names else F.array().cast("array<string>")
+    per_text = texts.select(tokens(F.col(text)).alias("_toks"))
+    if lexicon.entries:
+        per_text = per_text.select(F.expr(f"filter(_toks, t -> t IN ({lexicon.terms_sql()}))").alias("_m"))
+    else:
+        per_text = per_text.select(F.array().cast("array<string>").alias("_m"))
     # One row per matched token (an occurrence) plus one per distinct term of
     # the text (a mention), from a single tokenisation.
-    per_text = texts.select(matched.alias("_m"))
     marks = F.concat(
         F.transform("_m", lambda t: F.struct(t.alias("term"), F.lit(1).alias("o"), F.lit(0).alias("m"))),
         F.transform(F.array_distinct("_m"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("o"), F.lit(1).alias("m"))),
