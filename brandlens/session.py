@@ -58,7 +58,13 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint folder, so later calls in the same session share it.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) must name the folder.
+        if not path:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        return path.rstrip("/")
     if not path:
         path = sc.getCheckpointDir()
     if not path:

@@ -28,9 +28,12 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     is hash-partitioned by its record key; later copy removal and grouping
     by that key then need no shuffle of their own.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) scan as planned
+    if splits >= cores:
         return df
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
