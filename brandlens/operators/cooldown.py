@@ -10,8 +10,11 @@ function, and no lag/lead or session window expresses it.
 Splitting a hot company
 -----------------------
 One company may carry a large share of all rows, so the work is not grouped
-by company.  Each company's timeline is cut into chunks of ``chunk_width``
-(one hour by default) and the recurrence is solved in three passes:
+by company.  Each company's timeline is cut into chunks of ``chunk_width``.
+By default the width is chosen per company from its mention count and time
+span, for about ``rows_per_chunk`` mentions per chunk (between one second
+and one day), so a busy company is spread over many tasks and a quiet one
+costs one group.  The recurrence is solved in three passes:
 
 1. *Chunk summaries* (parallel over chunks).  Inside a chunk the alerts
    follow from a single input, the entry threshold ``E`` = last alert before
@@ -19,8 +22,9 @@ by company.  Each company's timeline is cut into chunks of ``chunk_width``
    chunk's first cooldown as the chunk's first alert; for each such start the
    pass records where its chain of alerts ends (pointer doubling in numpy).
 2. *Entry thresholds* (sequential per company, over summaries only).  Walking
-   the chunks in time order resolves each chunk's true entry.  This pass
-   reads one row per candidate start, not the mentions.
+   the chunks in time order resolves each chunk's true entry, one binary
+   search per chunk.  This pass reads one row per candidate start, not the
+   mentions.
 3. *Alerts* (parallel over chunks).  Each chunk recomputes its chain from its
    true entry, and emits decisions for its mentions.
 
@@ -39,7 +43,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_COOLDOWN = "9 seconds"
-DEFAULT_CHUNK = "1 hour"
+DEFAULT_ROWS_PER_CHUNK = 200_000
+MIN_CHUNK, MAX_CHUNK = "1 second", "1 day"
 
 _UNITS = {
     "microsecond": 1,
@@ -60,7 +65,7 @@ def interval_micros(text: str | int) -> int:
     return int(float(amount) * _UNITS[unit])
 
 
-_MENTION_COLS = ["company", "chunk", "t", "partition", "offset"]
+_MENTION_COLS = ["company", "chunk", "t", "partition", "offset"]  # sort order inside a partition
 _SUMMARY_SCHEMA = "company string, chunk long, lo long, end_t long"
 _ENTRY_SCHEMA = "company string, chunk long, prev_alert long"
 _DECISION_SCHEMA = "company string, t long, partition int, offset long, alerted boolean, last_alert long"
@@ -90,7 +95,7 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
 class _Frame:
     """Sorted mentions of whole (company, chunk) groups, as numpy arrays."""
 
-    def __init__(self, pdf: pd.DataFrame, cooldown: int, width: int):
+    def __init__(self, pdf: pd.DataFrame, cooldown: int):
         self.pdf = pdf
         self.t = pdf["t"].to_numpy(dtype=np.int64)
         company = pdf["company"].to_numpy(dtype=object)
@@ -107,9 +112,10 @@ class _Frame:
         self.instant_of_row = np.cumsum(new_instant) - 1
         it = self.t[self.instant_rows]
         ig = self.group[self.instant_rows]
-        self.chunk_start = chunk[self.group_first] * width
+        self.width = pdf["width"].to_numpy(dtype=np.int64)[self.group_first]
+        self.chunk_start = chunk[self.group_first] * self.width
         # Keys that increase across groups and keep in-group time differences.
-        span = width + cooldown + 1
+        span = int(self.width.max()) + cooldown + 1
         rel = it - self.chunk_start[ig]
         self.key = ig * span + rel
         self.span = span
@@ -146,10 +152,10 @@ class _Frame:
             f = g
 
 
-def _summaries(cooldown: int, width: int):
+def _summaries(cooldown: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _groups(batches, ["company", "chunk"]):
-            fr = _Frame(pdf, cooldown, width)
+            fr = _Frame(pdf, cooldown)
             ends = fr.chain_ends()
             # Candidate starts: instants within the first cooldown of the
             # chunk, plus the first instant after it (or "none").
@@ -184,36 +190,36 @@ def _summaries(cooldown: int, width: int):
 
 
 def _entries(cooldown: int):
-    """Walk each company's chunk summaries in order to find the true entry of every chunk."""
+    """Walk each company's chunk summaries in order to find the true entry of every chunk.
+
+    The loop runs once per chunk; inside a chunk the summary row in force is
+    found with a binary search over its candidate starts.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        company_cur, chunk_cur = None, None
-        last = chosen_end = entry = None
-        out_company, out_chunk, out_prev = [], [], []
-        for pdf in batches:
+        company_cur, last = None, None
+        for pdf in _groups(batches, ["company", "chunk"]):
             companies = pdf["company"].to_numpy(dtype=object)
             chunks = pdf["chunk"].to_numpy(dtype=np.int64)
             los = pdf["lo"].to_numpy(dtype="float64", na_value=np.nan)
             ends = pdf["end_t"].to_numpy(dtype="float64", na_value=np.nan)
-            for i in range(len(pdf)):
-                comp, ch = companies[i], chunks[i]
-                if comp != company_cur or ch != chunk_cur:
-                    # Close the previous chunk: its chosen start decides the new last alert.
-                    if comp != company_cur:
-                        company_cur, last = comp, None
-                    else:
-                        last = chosen_end
-                    chunk_cur = ch
-                    chosen_end = last
-                    entry = None if last is None else last + cooldown
-                    out_company.append(comp)
-                    out_chunk.append(int(ch))
-                    out_prev.append(last)
-                # Rows of a chunk come in increasing ``lo``; the row in force
-                # for this entry is the last one whose lo lies below it.
-                if np.isnan(los[i]) or (entry is not None and int(los[i]) < entry):
-                    chosen_end = last if np.isnan(ends[i]) else int(ends[i])
-        if out_company:
+            n = len(pdf)
+            new = np.ones(n, dtype=bool)
+            new[1:] = (companies[1:] != companies[:-1]) | (chunks[1:] != chunks[:-1])
+            firsts = np.flatnonzero(new)
+            stops = np.append(firsts[1:], n)
+            out_company, out_chunk, out_prev = [], [], []
+            for a, b in zip(firsts.tolist(), stops.tolist()):
+                if companies[a] != company_cur:
+                    company_cur, last = companies[a], None
+                out_company.append(companies[a])
+                out_chunk.append(int(chunks[a]))
+                out_prev.append(last)
+                # Row a is the chunk's own first mention (no lower bound); the
+                # others follow in increasing lower bound of the entry.
+                chosen = a if last is None else a + int(np.searchsorted(los[a + 1 : b], last + cooldown, side="left"))
+                if not np.isnan(ends[chosen]):
+                    last = int(ends[chosen])
             yield pd.DataFrame(
                 {"company": out_company, "chunk": np.array(out_chunk, dtype=np.int64), "prev_alert": pd.array(out_prev, dtype="Int64")}
             )
@@ -221,15 +227,15 @@ def _entries(cooldown: int):
     return run
 
 
-def _decisions(cooldown: int, width: int, alerts_only: bool):
+def _decisions(cooldown: int, alerts_only: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _groups(batches, ["company", "chunk"]):
-            fr = _Frame(pdf, cooldown, width)
+            fr = _Frame(pdf, cooldown)
             prev = pdf["prev_alert"].to_numpy(dtype="float64", na_value=np.nan)[fr.group_first]
             has_prev = ~np.isnan(prev)
             prev_i = np.where(has_prev, prev, 0).astype(np.int64)
             entry_rel = np.where(has_prev, prev_i + cooldown - fr.chunk_start, 0)
-            entry_rel = np.clip(entry_rel, 0, width + cooldown)
+            entry_rel = np.clip(entry_rel, 0, fr.width + cooldown)
             ngroups = len(fr.group_first)
             starts = np.searchsorted(fr.key, np.arange(ngroups) * fr.span + entry_rel, side="left")
             starts = np.minimum(np.maximum(starts, fr.g_lo), fr.g_hi)
@@ -261,51 +267,72 @@ def _decisions(cooldown: int, width: int, alerts_only: bool):
     return run
 
 
-def _cooldown(mentions: DataFrame, cooldown: str | int, chunk_width: str | int, alerts_only: bool) -> DataFrame:
-    cd = interval_micros(cooldown)
-    width = interval_micros(chunk_width)
-    if cd <= 0 or width <= 0:
-        raise ValueError("cooldown and chunk width must be positive")
-    prepared = mentions.select(
-        "company",
-        F.floor(F.unix_micros("event_time") / F.lit(width)).cast("long").alias("chunk"),
-        F.unix_micros("event_time").alias("t"),
-        "partition",
-        "offset",
+def _chunk_widths(prepared: DataFrame, rows_per_chunk: int, min_width: int, max_width: int) -> DataFrame:
+    """Chunk width per company: its time span spread over about ``rows_per_chunk`` mentions per chunk.
+
+    One aggregation per company with a map-side combine.  A busy company gets
+    narrow chunks (more tasks), a quiet one wide chunks (fewer groups).
+    """
+    stats = prepared.groupBy("company").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("t").alias("_lo"), F.max("t").alias("_hi")
     )
+    spread = (F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_chunk) / F.col("_n")
+    width = F.greatest(F.lit(min_width), F.least(F.lit(max_width), spread.cast("long")))
+    return stats.select("company", width.cast("long").alias("width"))
+
+
+def _cooldown(
+    mentions: DataFrame, cooldown: str | int, chunk_width: str | int | None, alerts_only: bool, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
+    cd = interval_micros(cooldown)
+    if cd <= 0:
+        raise ValueError("cooldown must be positive")
+    prepared = mentions.select("company", F.unix_micros("event_time").alias("t"), "partition", "offset")
+    if chunk_width is None:
+        widths = _chunk_widths(prepared, rows_per_chunk, interval_micros(MIN_CHUNK), interval_micros(MAX_CHUNK))
+        prepared = prepared.join(widths, "company")
+    else:
+        width = interval_micros(chunk_width)
+        if width <= 0:
+            raise ValueError("chunk width must be positive")
+        prepared = prepared.withColumn("width", F.lit(width).cast("long"))
+    prepared = prepared.withColumn("chunk", F.floor(F.col("t") / F.col("width")).cast("long"))
     # One shuffle groups each (company, chunk); copies of a record fall in the
     # same partition, so removing them needs no shuffle of its own.
     grouped = prepared.repartition("company", "chunk").distinct()
-    summaries = grouped.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_summaries(cd, width), _SUMMARY_SCHEMA)
+    summaries = grouped.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_summaries(cd), _SUMMARY_SCHEMA)
     entries = (
         summaries.repartition("company")
         .sortWithinPartitions("company", "chunk", F.col("lo").asc_nulls_first())
         .mapInPandas(_entries(cd), _ENTRY_SCHEMA)
     )
     with_entry = grouped.join(entries, ["company", "chunk"], "left")
-    decided = with_entry.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_decisions(cd, width, alerts_only), _DECISION_SCHEMA)
-    return decided
+    return with_entry.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_decisions(cd, alerts_only), _DECISION_SCHEMA)
 
 
-def throttle_alerts(mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int = DEFAULT_CHUNK) -> DataFrame:
+def throttle_alerts(
+    mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int | None = None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
     """Alerts raised by the cooldown: ``partition, offset, company, alert_time``.
 
     ``mentions`` holds valid mentions with ``partition, offset, company,
     event_time``; redelivered copies (identical rows) are allowed.  Of several mentions of a
     company at one instant, at most the first by (partition, offset) alerts.
     """
-    decided = _cooldown(mentions, cooldown, chunk_width, alerts_only=True)
+    decided = _cooldown(mentions, cooldown, chunk_width, True, rows_per_chunk)
     return decided.select("partition", "offset", "company", F.timestamp_micros("t").alias("alert_time"))
 
 
-def alert_decisions(mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int = DEFAULT_CHUNK) -> DataFrame:
+def alert_decisions(
+    mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int | None = None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+) -> DataFrame:
     """The cooldown decision for every mention.
 
     ``alerted`` tells whether it raised an alert; ``last_alert_time`` is its
     own time when it did, else the time of the company's latest alert at or
     before it, whose cooldown suppressed it.
     """
-    decided = _cooldown(mentions, cooldown, chunk_width, alerts_only=False)
+    decided = _cooldown(mentions, cooldown, chunk_width, False, rows_per_chunk)
     return decided.select(
         "partition",
         "offset",

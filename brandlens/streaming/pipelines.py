@@ -107,7 +107,7 @@ class LivePipeline:
     lexicon: Lexicon | None = None
     cooldown: str = cooldown_ops.DEFAULT_COOLDOWN
     lateness: str = DEFAULT_LATENESS
-    chunk_width: str = cooldown_ops.DEFAULT_CHUNK
+    chunk_width: str | None = None
     topic_format: str = "parquet"
     topic_target: str | None = None
 

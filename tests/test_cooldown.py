@@ -34,7 +34,7 @@ def test_companies_are_independent_and_one_instant_alerts_once(spark):
     assert got == {(0, 1), (0, 2), (0, 3)}
 
 
-@pytest.mark.parametrize("cooldown,width", [("9 seconds", "1 hour"), ("9 seconds", "4 seconds"), ("1 hour", "10 minutes"), ("2 minutes", "1 day")])
+@pytest.mark.parametrize("cooldown,width", [("9 seconds", None), ("9 seconds", "4 seconds"), ("1 hour", "10 minutes"), ("2 minutes", "1 day"), ("1 hour", None)])
 def test_matches_sequential_scan(spark, medium, cooldown, width):
     from brandlens.operators.cooldown import interval_micros
 
@@ -58,11 +58,14 @@ def test_hot_company_split_across_chunks(spark):
     for width in ("30 seconds", "7 seconds", "1 hour"):
         got = {(r.partition, r.offset) for r in throttle_alerts(m, "9 seconds", width).collect()}
         assert got == expected, width
+    for rows in (7, 100, 200_000):
+        got = {(r.partition, r.offset) for r in throttle_alerts(m, "9 seconds", rows_per_chunk=rows).collect()}
+        assert got == expected, rows
 
 
 def test_decisions_law_and_state(spark, odd):
     m = batch._cooldown_input(spark, odd)
-    dec = alert_decisions(m, "9 seconds")
+    dec = alert_decisions(m, "9 seconds", rows_per_chunk=20)
     assert dec.count() == m.distinct().count()
     late = F.unix_micros("event_time") - F.unix_micros("last_alert_time")
     assert dec.where(~F.col("alerted") & ~(late < 9_000_000)).count() == 0
