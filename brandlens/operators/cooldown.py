@@ -281,14 +281,34 @@ def _chunk_widths(prepared: DataFrame, rows_per_chunk: int, min_width: int, max_
     return stats.select("company", width.cast("long").alias("width"))
 
 
+def estimate_chunk_widths(sample: DataFrame, fraction: float, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per-company chunk widths from a ``fraction`` sample of the mentions.
+
+    Sample the raw records before decoding them, so estimating the widths
+    costs a small share of a full pass.  Companies missing from the sample
+    are small and take the widest chunk.
+    """
+    prepared = sample.select("company", F.unix_micros("event_time").alias("t"))
+    return _chunk_widths(prepared, max(1, int(rows_per_chunk * fraction)), interval_micros(MIN_CHUNK), interval_micros(MAX_CHUNK))
+
+
 def _cooldown(
-    mentions: DataFrame, cooldown: str | int, chunk_width: str | int | None, alerts_only: bool, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+    mentions: DataFrame,
+    cooldown: str | int,
+    chunk_width: str | int | None,
+    alerts_only: bool,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     cd = interval_micros(cooldown)
     if cd <= 0:
         raise ValueError("cooldown must be positive")
     prepared = mentions.select("company", F.unix_micros("event_time").alias("t"), "partition", "offset")
-    if chunk_width is None:
+    if chunk_width is None and widths is not None:
+        prepared = prepared.join(widths, "company", "left").withColumn(
+            "width", F.coalesce(F.col("width"), F.lit(interval_micros(MAX_CHUNK)).cast("long"))
+        )
+    elif chunk_width is None:
         widths = _chunk_widths(prepared, rows_per_chunk, interval_micros(MIN_CHUNK), interval_micros(MAX_CHUNK))
         prepared = prepared.join(widths, "company")
     else:
@@ -311,20 +331,30 @@ def _cooldown(
 
 
 def throttle_alerts(
-    mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int | None = None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+    mentions: DataFrame,
+    cooldown: str | int = DEFAULT_COOLDOWN,
+    chunk_width: str | int | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     """Alerts raised by the cooldown: ``partition, offset, company, alert_time``.
 
     ``mentions`` holds valid mentions with ``partition, offset, company,
-    event_time``; redelivered copies (identical rows) are allowed.  Of several mentions of a
+    event_time``; redelivered copies (identical rows) are allowed.  Chunk
+    widths are fixed by ``chunk_width``, taken from ``widths`` (see
+    ``estimate_chunk_widths``), or else counted from ``mentions``.  Of several mentions of a
     company at one instant, at most the first by (partition, offset) alerts.
     """
-    decided = _cooldown(mentions, cooldown, chunk_width, True, rows_per_chunk)
+    decided = _cooldown(mentions, cooldown, chunk_width, True, rows_per_chunk, widths)
     return decided.select("partition", "offset", "company", F.timestamp_micros("t").alias("alert_time"))
 
 
 def alert_decisions(
-    mentions: DataFrame, cooldown: str | int = DEFAULT_COOLDOWN, chunk_width: str | int | None = None, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
+    mentions: DataFrame,
+    cooldown: str | int = DEFAULT_COOLDOWN,
+    chunk_width: str | int | None = None,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     """The cooldown decision for every mention.
 
@@ -332,7 +362,7 @@ def alert_decisions(
     own time when it did, else the time of the company's latest alert at or
     before it, whose cooldown suppressed it.
     """
-    decided = _cooldown(mentions, cooldown, chunk_width, False, rows_per_chunk)
+    decided = _cooldown(mentions, cooldown, chunk_width, False, rows_per_chunk, widths)
     return decided.select(
         "partition",
         "offset",

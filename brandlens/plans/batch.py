@@ -232,21 +232,31 @@ def _cooldown_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_mentions(records).where(decode.is_valid_mention()).select("partition", "offset", "company", "event_time")
 
 
+WIDTH_SAMPLE = 0.01  # share of raw records used to size cooldown chunks
+
+
+def _cooldown_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk widths per company from a fixed-seed sample of the raw records, decoded after sampling."""
+    records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC).sample(WIDTH_SAMPLE, seed=17)
+    sampled = decode.decode_mentions(records).where(decode.is_valid_mention())
+    return cooldown.estimate_chunk_widths(sampled, WIDTH_SAMPLE)
+
+
 def throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cooldown.throttle_alerts(_cooldown_input(spark, tables_dir), COOLDOWN)
+    return cooldown.throttle_alerts(_cooldown_input(spark, tables_dir), COOLDOWN, widths=_cooldown_widths(spark, tables_dir))
 
 
 def alert_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cooldown.alert_decisions(_cooldown_input(spark, tables_dir), COOLDOWN)
+    return cooldown.alert_decisions(_cooldown_input(spark, tables_dir), COOLDOWN, widths=_cooldown_widths(spark, tables_dir))
 
 
 def cooldown_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cooldown.cooldown_state(cooldown.alert_decisions(_cooldown_input(spark, tables_dir), COOLDOWN))
+    return cooldown.cooldown_state(alert_decisions(spark, tables_dir))
 
 
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cooldown alerts as JSON ``{company}`` messages, published to the alert topic."""
-    alerts = cooldown.throttle_alerts(_cooldown_input(spark, tables_dir), COOLDOWN)
+    alerts = throttle_alerts(spark, tables_dir)
     path = run_dir(spark, "publish_alerts")
     alerts.withColumn("message", json_message("company")).write.parquet(f"{path}/alerts")
     written = spark.read.parquet(f"{path}/alerts")
