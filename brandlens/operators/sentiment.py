@@ -43,6 +43,9 @@ MAX_LEXICON_TERMS = 200_000
 
 INTENSIFIER_KINDS = ("booster", "dampener")
 
+# Kind codes of tokens inside the valence scorer.
+WORD, INTENSIFIER, NEGATOR, CONTRAST = 1, 2, 3, 4
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -152,38 +155,49 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     A null text gives null scores.
     """
     raw, info, caps, vals = "_val_raw", "_val_info", "_val_caps", "_val_vals"
+    kinds, values = "_val_kinds", "_val_values"
     df = df.withColumn(raw, F.filter(tokens(F.col(text), lower=False), lambda t: F.length(t) > 1))
     df = df.withColumn("_val_lower", F.transform(F.col(raw), F.lower))
     df = df.withColumn(info, _lookup(lexicon, "_val_lower")).drop("_val_lower")
-    df = df.withColumn(caps, F.transform(F.col(raw), lambda t: (t == F.upper(t)) & (t != F.lower(t))))
+    # Per-token kind codes and values as plain arrays, so the scoring lambda
+    # compares integers instead of probing structs.
+    code = {"word": WORD, "booster": INTENSIFIER, "dampener": INTENSIFIER, "negator": NEGATOR, "contrast": CONTRAST}
+    # A word without a valence scores like any other token.
+    whens = " ".join(f"WHEN '{k}' THEN {c}" for k, c in code.items())
+    kind_of = F.expr(f"transform(_val_info, e -> CASE WHEN e.kind = 'word' AND e.valence IS NULL THEN 0 ELSE CASE e.kind {whens} ELSE 0 END END)")
+    df = df.select(
+        "*",
+        kind_of.alias(kinds),
+        F.transform(F.col(info), lambda e: F.coalesce(e.getField("valence"), F.lit(0.0))).alias(values),
+        F.transform(F.col(raw), lambda t: (t == F.upper(t)) & (t != F.lower(t))).alias(caps),
+    ).drop(info, raw)
     # Whole-text facts are bound to columns once, not re-evaluated per token.
     capdiff, contrast = "_val_capdiff", "_val_contrast"
-    df = df.withColumn(capdiff, F.exists(F.col(caps), lambda c: c) & ~F.forall(F.col(caps), lambda c: c))
-    df = df.withColumn(
-        contrast, F.array_position(F.transform(F.col(info), lambda e: F.coalesce(e.getField("kind"), F.lit(""))), "contrast")
+    df = df.select(
+        "*",
+        (F.exists(F.col(caps), lambda c: c) & ~F.forall(F.col(caps), lambda c: c)).alias(capdiff),
+        F.array_position(F.col(kinds), CONTRAST).alias(contrast),
     )
     caps_differ, contrast_at = F.col(capdiff), F.col(contrast)
 
-    def valence(entry: Column, i: Column) -> Column:
-        v = entry.getField("valence")
+    def valence(kind: Column, i: Column) -> Column:
+        v = F.get(F.col(values), i)
         v = F.when(F.get(F.col(caps), i) & caps_differ, v + F.signum(v) * CAPS_BOOST).otherwise(v)
         direction = F.when(v < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
         for k, scale in enumerate(BOOSTER_DISTANCE_SCALE, start=1):
-            prev = F.get(F.col(info), i - k)
-            boost = F.coalesce(prev.getField("valence"), F.lit(0.0)) * direction * scale
-            v = v + F.when(_is_kind(prev, *INTENSIFIER_KINDS), boost).otherwise(0.0)
+            boost = F.get(F.col(values), i - k) * direction * scale
+            v = v + F.when(F.get(F.col(kinds), i - k) == INTENSIFIER, boost).otherwise(0.0)
         for k in range(1, len(BOOSTER_DISTANCE_SCALE) + 1):
-            prev = F.get(F.col(info), i - k)
-            v = F.when(_is_kind(prev, "negator"), v * NEGATION_SCALE).otherwise(v)
+            v = F.when(F.get(F.col(kinds), i - k) == NEGATOR, v * NEGATION_SCALE).otherwise(v)
         position = i + 1
         v = (
             F.when((contrast_at > 0) & (position < contrast_at), v * BEFORE_CONTRAST)
             .when((contrast_at > 0) & (position > contrast_at), v * AFTER_CONTRAST)
             .otherwise(v)
         )
-        return F.when(_is_kind(entry, "word") & v.isNotNull(), v).otherwise(F.lit(0.0))
+        return F.when(kind == WORD, v).otherwise(F.lit(0.0))
 
-    df = df.withColumn(vals, F.transform(F.col(info), valence))
+    df = df.withColumn(vals, F.transform(F.col(kinds), valence))
     src = F.col(text)
     exclaim = F.least(_count_char(src, "!"), F.lit(EXCLAIM_MAX)) * EXCLAIM_STEP
     questions = _count_char(src, "?")
@@ -205,7 +219,7 @@ def valence_scores(df: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
     compound = F.when(src.isNull(), F.lit(None).cast("double")).otherwise(F.round(ss / F.sqrt(ss * ss + COMPOUND_ALPHA), 4))
     return df.select(
         "*", share(nn).alias("neg"), share(F.col("_z")).alias("neu"), share(pp).alias("pos"), compound.alias("compound")
-    ).drop(raw, info, caps, vals, capdiff, contrast, "_p", "_n", "_z", "_s", "_e")
+    ).drop(kinds, values, caps, vals, capdiff, contrast, "_p", "_n", "_z", "_s", "_e")
 
 
 def sentiment_labels(df: DataFrame, text: str, lexicon: Lexicon, out: str = "sentiment") -> DataFrame:
