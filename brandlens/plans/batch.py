@@ -26,6 +26,7 @@ from brandlens.plans.common import (
     valid_mentions,
 )
 from brandlens.session import run_dir
+from brandlens.sinks.registry import append_registry
 from brandlens.sinks.tables import read_batches, write_batch
 from brandlens.sinks.topics import publish
 from brandlens.sources.registry import read_customers
@@ -321,7 +322,7 @@ def customer_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_batch(rejected, output_path(spark, tables_dir, "dead_letters/signups"), batch)
     appended = customers.register_customers(registry, signups).where(F.col("is_new"))
     target = output_path(spark, tables_dir, "registry_appends")
-    write_batch(appended, target, batch)
+    append_registry(appended, target, batch)
     new_rows = read_batches(spark, target, keep_batch=True).where(F.col("batch_id") == batch).drop("batch_id")
     return registry.select("id", "name", "mobile", "email", F.lit(False).alias("is_new")).unionByName(
         new_rows.select("id", "name", "mobile", "email", "is_new")
