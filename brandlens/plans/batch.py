@@ -427,6 +427,20 @@ def write_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 
+def history_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly label counts per company over the six hours before ``AS_OF``, from the sentiment history.
+
+    The history is the date-partitioned table the live labelling writes; the
+    range test carries a matching ``event_date`` test, so the scan reads only
+    the partitions of the dates in range.
+    """
+    write_sentiment_store(spark, tables_dir)
+    history = read_batches(spark, output_path(spark, tables_dir, "sentiment_history"), keep_batch=True).where(
+        F.col("batch_id") == "history"
+    )
+    return reports.hourly_report(reports.trailing_range(history, AS_OF, REPORT_MINUTES))
+
+
 def _report_rows(spark: SparkSession, tables_dir: str, minutes: int = REPORT_MINUTES) -> DataFrame:
     return reports.trailing_range(_store_rows(spark, tables_dir), AS_OF, minutes)
 

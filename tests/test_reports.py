@@ -122,3 +122,23 @@ def test_preview_prints_untruncated(spark, capsys):
     long_text = "x" * 60
     preview(spark.createDataFrame([(long_text,)], "t string"))
     assert long_text in capsys.readouterr().out
+
+
+def test_history_report_prunes_dates_and_matches_labels(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "sf0.1")
+    report = batch.history_hourly_report(spark, tables)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "event_date" in partition_filters
+    history = batch.write_sentiment_store(spark, tables)
+    rows = reports.trailing_range(history, "2026-02-16 03:00:00", 360)
+    expected = sorted(tuple(r) for r in reports.hourly_report(rows).collect())
+    assert sorted(tuple(r) for r in report.collect()) == expected
+
+
+def test_history_write_is_idempotent(spark, small):
+    first = sorted(tuple(r) for r in batch.write_sentiment_store(spark, small).collect())
+    second = sorted(tuple(r) for r in batch.write_sentiment_store(spark, small).collect())
+    assert first == second and len(first) == len({(r[1], r[2]) for r in first})
