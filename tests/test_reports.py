@@ -132,10 +132,11 @@ def test_history_report_prunes_dates_and_matches_labels(spark, data_root):
     plan = report._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "event_date" in partition_filters
+    got = sorted(tuple(r) for r in report.collect())
     history = batch.write_sentiment_store(spark, tables)
     rows = reports.trailing_range(history, "2026-02-16 03:00:00", 360)
     expected = sorted(tuple(r) for r in reports.hourly_report(rows).collect())
-    assert sorted(tuple(r) for r in report.collect()) == expected
+    assert got == expected and got
 
 
 def test_history_write_is_idempotent(spark, small):
