@@ -42,4 +42,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data set folder; filters and column choices push into the scan."""
     use_utc(spark)
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df, RECORD_KEYS.get(name, ()))
+    # Only the tables with heavy per-row work (decoding, scoring, cell
+    # rebuilding) are worth spreading; small dimensions are read as they are.
+    return spread(df, RECORD_KEYS[name]) if name in RECORD_KEYS else df
