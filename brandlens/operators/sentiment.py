@@ -18,7 +18,6 @@ checked before it is collected.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
