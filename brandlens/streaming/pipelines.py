@@ -115,7 +115,13 @@ class LivePipeline:
         return f"{self.root.rstrip('/')}/{name}"
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return _start(records, checkpoint, available_now, foreach_batch=self.process)
+        """Run the pipeline on a stream of raw records.
+
+        Redelivered copies are dropped upstream by Spark's watermarked
+        deduplication, whose state is bounded by the allowed lateness, so a
+        micro-batch never re-reads the store to find records stored earlier.
+        """
+        return _start(once_per_record(records, self.lateness), checkpoint, available_now, foreach_batch=self.process)
 
     # -- one micro-batch -----------------------------------------------------
 
@@ -138,11 +144,6 @@ class LivePipeline:
             decoded = sentiment_labels(decoded, "tweet", self.lexicon)
         labelled = decoded.withColumn("event_date", utc_day(F.col("event_time"))).persist()
         rows = labelled
-        stored = self._read(spark, "store")
-        if stored is not None:
-            dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
-            earlier = stored.where(F.col("event_date").isin(dates) & (F.col(BATCH_COLUMN) < batch_id)).select("partition", "offset")
-            rows = rows.join(earlier, ["partition", "offset"], "left_anti")
         write_batch(rows, self.path("store"), tag, partition_by=("event_date",))
         if before_horizon := self._horizon_before(spark, batch_id):
             # Mentions older than an already final range are stored but cannot
