@@ -115,13 +115,8 @@ class LivePipeline:
         return f"{self.root.rstrip('/')}/{name}"
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        """Run the pipeline on a stream of raw records.
-
-        Redelivered copies are dropped upstream by Spark's watermarked
-        deduplication, whose state is bounded by the allowed lateness, so a
-        micro-batch never re-reads the store to find records stored earlier.
-        """
-        return _start(once_per_record(records, self.lateness), checkpoint, available_now, foreach_batch=self.process)
+        """Run the pipeline on a stream of raw records."""
+        return _start(records, checkpoint, available_now, foreach_batch=self.process)
 
     # -- one micro-batch -----------------------------------------------------
 
@@ -144,6 +139,9 @@ class LivePipeline:
             decoded = sentiment_labels(decoded, "tweet", self.lexicon)
         labelled = decoded.withColumn("event_date", utc_day(F.col("event_time"))).persist()
         rows = labelled
+        stored = self._read(spark, "store")
+        if stored is not None:
+            rows = rows.join(self._stored_earlier(stored, labelled, batch_id), ["partition", "offset"], "left_anti")
         write_batch(rows, self.path("store"), tag, partition_by=("event_date",))
         if before_horizon := self._horizon_before(spark, batch_id):
             # Mentions older than an already final range are stored but cannot
@@ -170,6 +168,25 @@ class LivePipeline:
         if horizon is not None and (before is None or horizon > before):
             self.finalize(spark, before, horizon, batch_id)
 
+    @staticmethod
+    def _stored_earlier(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keys of this batch's records that an earlier batch already stored.
+
+        A redelivered record repeats its (topic partition, offset), so only
+        store rows of the batch's dates and, per topic partition, of the
+        offset range the batch covers can match.  Both tests push into the
+        Parquet scan: the dates prune partitions and the offset ranges skip
+        row groups by their statistics, so the read follows the batch size,
+        not the size of the history.
+        """
+        dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
+        ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+        in_ranges = F.lit(False)
+        for r in ranges:
+            in_ranges = in_ranges | ((F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi))
+        earlier = stored.where(F.col("event_date").isin(dates) & (F.col(BATCH_COLUMN) < batch_id) & in_ranges)
+        return earlier.select("partition", "offset")
+
     def _horizon_before(self, spark: SparkSession, batch_id: int):
         progress = self._read(spark, "progress")
         if progress is None:
