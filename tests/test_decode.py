@@ -73,3 +73,14 @@ def test_dead_letter_summary_counts_every_record_once(spark, odd):
 
 def test_unwrap_keeps_every_row(spark, odd):
     assert batch.unwrap_records(spark, odd).count() == len(ref.read(odd, "mention_records"))
+
+
+def test_unwrap_decodes_like_python(spark, odd):
+    from collections import Counter
+
+    from tests.helpers import norm
+
+    records = ref.read(odd, "mention_records")
+    expected = Counter((ref.decode(v), norm(t)) for v, t in zip(records.value, records.timestamp))
+    got = Counter((r.value, norm(r.timestamp)) for r in batch.unwrap_records(spark, odd).collect())
+    assert got == expected
