@@ -25,11 +25,6 @@ def _parse(text: Column, schema: str) -> Column:
     return F.when(looks_like_object(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
-def decode_utf8_value() -> Column:
-    """The record value as text (invalid UTF-8 replaced)."""
-    return decode_utf8("value")
-
-
 def decode_mentions(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode every record into ``tweet`` and ``company``; no record is dropped.
 
@@ -150,6 +145,25 @@ def parse_mentions(records: DataFrame, topic: str | None = "mentions") -> DataFr
     return decode_mentions(records).distinct()
 
 
+def triage_decoded(records: DataFrame) -> DataFrame:
+    """Decode every mention record once and give it its triage status and text.
+
+    Columns: ``topic, partition, offset, event_time, tweet, company, status,
+    raw``.  The JSON is parsed once per record; the JSON-text check behind
+    'malformed' (a second parse) runs only for records that are not valid
+    mentions.  Useful where both the valid mentions and the dead letters of
+    the same records are needed, as in a persisted micro-batch.
+    """
+    decoded = decode_mentions(records, keep=("topic", "partition", "offset", "value"))
+    valid = F.col("tweet").isNotNull() & F.col("company").isNotNull()
+    text = decode_utf8("value")
+    status = F.when(is_empty_bytes("value"), "empty").when(valid, "ok").when(~is_json_text(text), "malformed").otherwise("incomplete")
+    return decoded.select(
+        "topic", "partition", "offset", "event_time", "tweet", "company", status.alias("status"),
+        F.when(~is_empty_bytes("value"), text).alias("raw"),
+    )
+
+
 def mention_dead_letters(records: DataFrame) -> DataFrame:
     """Mention records that are not valid mentions, with their triage status."""
     return (

@@ -131,10 +131,14 @@ class LivePipeline:
         tag = str(batch_id)
         # A micro-batch from few topic partitions is spread over the cores
         # before decoding and scoring; the spread also clusters copies.
-        records = spread(records, ("partition", "offset")).persist()
-        write_batch(decode.mention_dead_letters(records), self.path("quarantine"), tag)
-
-        decoded = decode.decode_mentions(records).where(decode.is_valid_mention()).distinct()
+        # One JSON parse per record feeds both the quarantine and the store.
+        triaged = decode.triage_decoded(spread(records, ("partition", "offset"))).persist()
+        quarantine = triaged.where(F.col("status") != "ok").select(
+            "topic", "partition", "offset", F.col("event_time").alias("timestamp"), "status", "raw"
+        )
+        write_batch(quarantine, self.path("quarantine"), tag)
+
+        decoded = triaged.where(F.col("status") == "ok").select("partition", "offset", "event_time", "tweet", "company").distinct()
         if self.lexicon is not None:
             decoded = sentiment_labels(decoded, "tweet", self.lexicon)
         labelled = decoded.withColumn("event_date", utc_day(F.col("event_time"))).persist()
@@ -146,8 +150,8 @@ class LivePipeline:
         if before_horizon := self._horizon_before(spark, batch_id):
             # Mentions older than an already final range are stored but cannot
             # be placed in a decided alert chain; they are set aside as late.
-            late = records.join(rows.where(F.col("event_time") < F.lit(before_horizon)).select("partition", "offset"), ["partition", "offset"], "left_semi")
-            late = late.select("topic", "partition", "offset", "timestamp", F.lit("late").alias("status"), decode.decode_utf8_value().alias("raw"))
+            late = triaged.join(rows.where(F.col("event_time") < F.lit(before_horizon)).select("partition", "offset"), ["partition", "offset"], "left_semi")
+            late = late.select("topic", "partition", "offset", F.col("event_time").alias("timestamp"), F.lit("late").alias("status"), "raw")
             write_batch(late, self.path("late"), tag)
 
         latest = rows.agg(F.max("event_time").alias("m")).collect()[0]["m"]
@@ -164,7 +168,7 @@ class LivePipeline:
             horizon = max(horizon, before)
         write_batch(spark.createDataFrame([(seen, horizon)], "max_time timestamp, horizon timestamp"), self.path("progress"), tag)
         labelled.unpersist()
-        records.unpersist()
+        triaged.unpersist()
         if horizon is not None and (before is None or horizon > before):
             self.finalize(spark, before, horizon, batch_id)
 

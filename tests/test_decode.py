@@ -84,3 +84,13 @@ def test_unwrap_decodes_like_python(spark, odd):
     expected = Counter((ref.decode(v), norm(t)) for v, t in zip(records.value, records.timestamp))
     got = Counter((r.value, norm(r.timestamp)) for r in batch.unwrap_records(spark, odd).collect())
     assert got == expected
+
+
+def test_one_parse_triage_agrees(spark, odd):
+    from pyspark.sql import functions as F
+
+    from brandlens.operators.decode import triage_decoded
+
+    records = spark.read.parquet(f"{odd}/mention_records.parquet").where(F.col("topic") == "mentions")
+    one = rows_of_spark(triage_decoded(records).distinct(), ["partition", "offset", "status", "raw"])
+    assert one == rows_of_spark(batch.triage_mentions(spark, odd), ["partition", "offset", "status", "raw"])
