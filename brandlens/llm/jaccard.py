@@ -83,15 +83,24 @@ def _sketch(found: np.ndarray) -> tuple:
     return n, _signed(mix(found).sum(dtype=np.uint64)), _signed(mix(found ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)), found[:first]
 
 
+def _parity(found: np.ndarray, bits: int) -> np.ndarray:
+    """For each of ``bits`` classes of shingles, whether the set has an odd number of them.
+
+    Two sketches differ in at most as many places as their sets have shingles
+    of their own.
+    """
+    counts = np.bincount((mix(found) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts % 2).astype(np.uint8)).view(np.uint64)
+
+
 def _full(load: np.ndarray) -> Callable[[np.ndarray], tuple]:
     """Makes the row of a set that may have links: all shingles, rare ones first, with its group names and parity sketch."""
 
     def row(found: np.ndarray) -> tuple:
         rare_first = found[np.lexsort((found, load[found % np.uint64(LOAD_CELLS)]))]
         groups = [_signed(mix(found ^ np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64))).min()) if len(found) else 0 for seed in SEEDS]
-        bits = np.bincount((mix(found) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
-        parity = np.packbits(bits.astype(np.uint8)).view(np.int64)
-        return len(found), rare_first, *groups, *parity.tolist()
+        wide = 1 << int(max(64 * PARITY_WORDS, 2 * len(found)) - 1).bit_length()
+        return len(found), rare_first, *groups, *_parity(found, 64 * PARITY_WORDS).view(np.int64).tolist(), _parity(found, wide)
 
     return row
 
@@ -141,8 +150,26 @@ def _light_links(sets: DataFrame, most: int) -> DataFrame:
     return listed.join(owners, "subset").where("key != b").select(F.col("key").alias("a"), "b").distinct()
 
 
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` without those that can't link, by parity sketches as wide as their sets are large."""
+    left = sets.select(F.col("key").alias("a"), F.col("n").alias("na"), F.col("parity").alias("pa"))
+    right = sets.select(F.col("key").alias("b"), F.col("n").alias("nb"), F.col("parity").alias("pb"))
+
+    def folded(wide: str, other: str) -> str:
+        """A sketch twice as wide as the other, brought to its width."""
+        half = f"CAST(size({wide}) / 2 AS INT)"
+        return f"IF(size({wide}) > size({other}), zip_with(slice({wide}, 1, {half}), slice({wide}, {half} + 1, {half}), (x, y) -> x ^ y), {wide})"
+
+    differing = F.expr(f"aggregate(zip_with({folded('pa', 'pb')}, {folded('pb', 'pa')}, (x, y) -> bit_count(x ^ y)), 0, (sum, n) -> sum + n)")
+    na, nb = F.col("na"), F.col("nb")
+    # Sizes that can link are within a quarter of each other, so widths differ by one step at most.
+    sized = pairs.join(left, "a").join(right, "b").where((na * 100 >= nb * PERCENT) & (nb * 100 >= na * PERCENT))
+    return sized.where(differing <= na + nb - 2 * _needed(na, nb)).select("a", "b")
+
+
 def _checked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets link."""
+    pairs = _close(pairs, sets)
     left = sets.select(F.col("key").alias("a"), F.col("tokens").alias("ta"))
     right = sets.select(F.col("key").alias("b"), F.col("tokens").alias("tb"))
     shared = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("ta", "tb")))
@@ -224,7 +251,9 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     for cell in summary.collect():
         load[cell["cell"]] = cell["level"]
     longs = ", ".join(f"{c} long" for c in [*GROUPS, *PARITY])
-    sets = stored(_map(rows.join(likely.select("key").distinct(), "key", "left_semi"), f"n long, tokens array<long>, {longs}", _full(load)), "shingle-sets")
+    # These keys grow with the corpus, so the texts are dealt by key at every size.
+    chosen = rows.join(likely.select("key").distinct().hint("merge"), "key", "left_semi")
+    sets = stored(_map(chosen, f"n long, tokens array<long>, {longs}, parity array<long>", _full(load)), "shingle-sets")
 
     sizes = {r["n"]: r["count"] for r in sets.where(F.col("n") <= MOST_LIGHT).groupBy("n").count().collect()}
     light = light_boundary(sizes, shared.agg(F.avg("sets")).collect()[0][0] or 0.0)

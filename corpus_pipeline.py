@@ -26,7 +26,8 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents with nothing else go."""
-    return lines.without_repeats(docs, keep_emptied=False)
+    cut = lines.without_repeats(docs, keep_emptied=False)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
