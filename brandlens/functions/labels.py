@@ -28,7 +28,7 @@ def canonical_label(text: Column) -> Column:
 
     Accepted: the label word in any case, alone or followed by ' sentiment'.
     """
-    word = F.regexp_extract(F.lower(text), r"^(negative|neutral|positive)( sentiment)?$", 1)
+    word = F.regexp_extract(F.lower(text), r"^(negative|neutral|positive)( sentiment)?\z", 1)
     return F.when(word != "", word)
 
 

@@ -34,21 +34,13 @@ def is_empty_bytes(col: Column | str) -> Column:
 def is_json_text(text: Column) -> Column:
     """True when ``text`` is exactly one complete JSON text.
 
-    ``try_parse_json`` rejects malformed input but, like every streaming JSON
-    reader, stops after the first complete value.  Requiring the last
-    non-blank character to close the value that the first one opens rejects
-    trailing content such as ``{"a": 1} xyz``.
+    JSON readers stop after the first complete value.  As the only element of
+    an array and the only field of an object, a text with anything after that
+    value is no longer valid.
     """
-    trimmed = F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(last.rlike(r"^[0-9a-z]$"))
-    )
-    return F.coalesce(F.try_parse_json(text).isNotNull() & closes, F.lit(False))
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return as_element.isNotNull() & as_field.isNotNull()
 
 
 # JSON allows only these four characters as white space between tokens.
@@ -56,16 +48,15 @@ JSON_SPACE = " \t\n\r"
 
 
 def looks_like_object(text: Column) -> Column:
-    """True when ``text``, trimmed of JSON white space, opens with '{' and closes with '}'.
+    """True when ``text``, trimmed of JSON white space, opens with '{' and closes with '}' and holds nothing after that object.
 
-    Together with a successful ``from_json`` this identifies one JSON object:
-    the parser rejects malformed input, and the closing brace rules out
-    trailing content after the object (two objects written back to back are
-    the one case it lets through).  It costs a trim and two character tests
-    instead of a second full parse.
+    Together with a successful ``from_json`` this identifies one JSON object.
+    Only a text with another closing brace before the last can hold a second
+    value, so only those are parsed once more.
     """
     trimmed = F.trim(text, F.lit(JSON_SPACE))
-    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
+    single = (F.instr(trimmed, "}") == F.length(trimmed)) | is_json_text(text)
+    return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & single, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -2,147 +2,37 @@
 
 A document mentions a company when its lower-cased text contains the
 company's name key (trimmed, lower-cased name) with neither a letter nor a
-digit directly before or after.  Text and names are both cut into
-alternating runs of letters-or-digits and of other characters; an
-occurrence then is a run of the name's first word followed by the name's
-remaining runs, so matching is an array comparison at the positions where
-the first word occurs.
-
-The name keys become a map literal ``first word -> names`` (size-checked);
-beyond the size limit the names are processed in slices, one narrow pass
-over the documents per slice.  Documents are never shuffled.
+digit directly before or after.  Each name is joined with the documents that
+hold its anchor: its first word or, for a name without letters and digits, its
+first character.  Only these pairs are searched for the whole name, so neither
+the registry nor the documents have to fit on one machine.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandlens.functions.text import name_key
 
-# Maximal runs of letters-or-digits, and of other characters.
-RUN_PATTERN = r"(?U)[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
-_RUN_RE = re.compile(r"[^\W_]+|(?:[\W_])+", re.UNICODE)
-MAX_NAMES_PER_PASS = 20_000
-
-
-def _runs(text: str) -> list[str]:
-    return _RUN_RE.findall(text)
-
-
-def _is_word(run: str) -> bool:
-    return run[:1].isalnum()
-
-
-def _name_patterns(keys: list[str]) -> dict[str, list[tuple[str, list[str], str, str]]]:
-    """first word -> [(name_key, runs from the first word on, leading text, trailing text)]."""
-    out: dict[str, list[tuple[str, list[str], str, str]]] = defaultdict(list)
-    for key in keys:
-        runs = _runs(key)
-        words = [i for i, r in enumerate(runs) if _is_word(r)]
-        if not words:
-            continue  # a name without letters or digits has no word to anchor on
-        first, last = words[0], words[-1]
-        lead = "".join(runs[:first])
-        trail = "".join(runs[last + 1 :])
-        out[runs[first]].append((key, runs[first : last + 1], lead, trail))
-    return out
-
-
-def sql_string(text: str) -> str:
-    """A Spark SQL string literal for ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _lookup_sql(patterns: dict[str, list[tuple[str, list[str], str, str]]]) -> str:
-    """SQL map literal: first word -> array of (key, runs, lead, trail)."""
-    entries = []
-    for word, names in patterns.items():
-        structs = ", ".join(
-            f"named_struct('key', {sql_string(key)}, 'runs', array({', '.join(sql_string(r) for r in runs)}), "
-            f"'lead', {sql_string(lead)}, 'trail', {sql_string(trail)})"
-            for key, runs, lead, trail in names
-        )
-        entries.append(f"{sql_string(word)}, array({structs})")
-    return f"map({', '.join(entries)})"
-
-
-def _tag_pass(documents: DataFrame, text: str, patterns: dict) -> DataFrame:
-    """Occurrences of the given names in each document, as (doc_id, name_key, start, stop).
-
-    The lookup and the matching are one SQL expression built as text and
-    parsed once, so the plan holds a single map constant however many names
-    there are.  Positions are first filtered by a hash-set test on the
-    first words; only those are looked up and compared.
-    """
-    docs = documents.select("doc_id", F.regexp_extract_all(F.lower(F.col(text)), F.lit(RUN_PATTERN), 0).alias("_runs"))
-    anchors = ", ".join(sql_string(w) for w in patterns)
-    after = "coalesce(get(_runs, c.i + size(c.nm.runs)), '')"
-    before = "coalesce(get(_runs, c.i - 1), '')"
-    matches = f"""
-        slice(_runs, c.i + 1, size(c.nm.runs)) = c.nm.runs
-        AND (c.nm.lead = '' OR (endswith({before}, c.nm.lead)
-             AND (length({before}) > length(c.nm.lead) OR c.i - 1 = 0)))
-        AND (c.nm.trail = '' OR (startswith({after}, c.nm.trail)
-             AND (length({after}) > length(c.nm.trail) OR c.i + size(c.nm.runs) = size(_runs) - 1)))
-    """
-    found = f"""
-        filter(
-          flatten(transform(
-            filter(IF(size(_runs) > 0, sequence(0, size(_runs) - 1), array()), i -> get(_runs, i) IN ({anchors})),
-            i -> transform(try_element_at({_lookup_sql(patterns)}, get(_runs, i)), nm -> named_struct('i', i, 'nm', nm)))),
-          c -> {matches})
-    """
-    hits = docs.select("doc_id", F.explode(F.expr(found)).alias("m")).select(
-        "doc_id",
-        F.col("m.nm.key").alias("name_key"),
-        F.col("m.i").alias("start"),
-        (F.col("m.i") + F.size("m.nm.runs")).alias("stop"),
-    )
-    return hits
-
+WORD = r"[\p{L}\p{N}]+"
 
-def _count_non_overlapping(hits: DataFrame) -> DataFrame:
-    """Occurrences per (doc, name) counted left to right without overlaps."""
-    per = hits.groupBy("doc_id", "name_key").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("occ"))
-    init = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-1).alias("end"))
-    counted = F.aggregate(
-        "occ",
-        init,
-        lambda acc, o: F.when(
-            o.getField("start") >= acc.getField("end"),
-            F.struct((acc.getField("n") + 1).alias("n"), o.getField("stop").alias("end")),
-        ).otherwise(acc),
-    )
-    return per.select("doc_id", "name_key", counted.getField("n").alias("occurrences"))
 
+def _name_pattern(key: Column) -> Column:
+    """A regular expression for the name as it stands, not within a longer word."""
+    quoted = F.replace(key, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), quoted, F.lit(r"\E(?![\p{L}\p{N}])"))
 
-def tag_company_mentions(documents: DataFrame, customers: DataFrame, text: str = "text", max_names: int = MAX_NAMES_PER_PASS) -> DataFrame:
-    """Rows ``doc_id, name_key, occurrences`` for every registered name a document mentions.
 
-    The distinct name keys (bounded by the registry) are read to the driver
-    to build the lookup; documents stay where they are.
-    """
-    keys = [
-        r.k
-        for r in customers.where(F.col("name").isNotNull())
-        .select(name_key(F.col("name")).alias("k"))
-        .where(F.col("k") != "")
-        .distinct()
-        .orderBy("k")
-        .collect()
-    ]
-    passes = [keys[i : i + max_names] for i in range(0, len(keys), max_names)] or [[]]
-    hits = None
-    for part in passes:
-        patterns = _name_patterns(part)
-        if not patterns:
-            continue
-        one = _tag_pass(documents.where(F.col(text).isNotNull()), text, patterns)
-        hits = one if hits is None else hits.unionByName(one)
-    if hits is None:
-        return documents.sparkSession.createDataFrame([], "doc_id bigint, name_key string, occurrences bigint")
-    return _count_non_overlapping(hits)
+def tag_company_mentions(documents: DataFrame, customers: DataFrame, text: str = "text") -> DataFrame:
+    """Rows ``doc_id, name_key, occurrences`` for every registered name a document mentions."""
+    keys = customers.select(name_key(F.col("name")).alias("name_key")).where("name_key IS NOT NULL AND name_key != ''").distinct()
+    word = F.regexp_extract("name_key", WORD, 0)
+    names = keys.select("name_key", F.when(word != "", word).otherwise(F.substring("name_key", 1, 1)).alias("anchor"))
+    lowered = documents.where(F.col(text).isNotNull()).select("doc_id", F.lower(F.col(text)).alias("body"))
+    words = F.regexp_extract_all("body", F.lit(WORD), F.lit(0))
+    others = F.split(F.regexp_replace("body", WORD, ""), "")
+    anchors = lowered.select("doc_id", F.explode(F.array_union(words, others)).alias("anchor"))
+    pairs = anchors.join(names, "anchor").select("doc_id", "name_key").distinct()
+    counted = lowered.join(pairs, "doc_id").select("doc_id", "name_key", F.regexp_count("body", _name_pattern(F.col("name_key"))).alias("n"))
+    return counted.where("n > 0").groupBy("doc_id", "name_key").agg(F.sum("n").alias("occurrences"))

@@ -27,7 +27,7 @@ from brandlens.plans.common import (
 )
 from brandlens.session import run_dir
 from brandlens.sinks.registry import append_registry
-from brandlens.sinks.tables import read_batches, write_batch
+from brandlens.sinks.tables import read_batch, read_if_written, write_batch
 from brandlens.sinks.topics import publish
 from brandlens.sources.registry import read_customers
 from brandlens.sources.sheets import head_per_source as head_rows
@@ -63,8 +63,7 @@ def triage_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A status for every mention record; records other than ok go to the dead-letter table."""
     records = replay_topic(mention_records(spark, tables_dir), MENTION_TOPIC)
     path = output_path(spark, tables_dir, "dead_letters/mentions")
-    # Persisted so the dead-letter write and the caller share one computation.
-    triaged = decode.triage_mentions(records).persist()
+    triaged = decode.triage_mentions(records)
     write_batch(triaged.where(F.col("status") != "ok"), path, "triage")
     return triaged
 
@@ -261,7 +260,7 @@ def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "publish_alerts")
     alerts.withColumn("message", json_message("company")).write.parquet(f"{path}/alerts")
     written = spark.read.parquet(f"{path}/alerts")
-    publish(written, ALERT_TOPIC, f"{path}/topics", "alerts")
+    publish(written, ALERT_TOPIC, f"{path}/topics", "alerts", time="alert_time")
     return written
 
 
@@ -312,21 +311,23 @@ def unregistered_alert_companies(spark: SparkSession, tables_dir: str) -> DataFr
 def customer_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append accepted signups to the registry under new ids; rerunning the batch appends nothing twice.
 
-    The batch id is derived from the data set, so a rerun overwrites its own
-    partition of the appended rows and of the rejected rows.
+    The batch id is a digest of the signups.  Running the same posts again
+    replaces their own rows; other posts are appended after all earlier ones.
     """
     registry = _customers(spark, tables_dir)
     signups = read_table(spark, tables_dir, "signups")
-    batch = "signups"
+    content = signups.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*signups.columns).cast("decimal(20,0)")), F.lit(0))).collect()[0]
+    batch = f"signups-{content[0]}-{content[1]}"
     rejected = customers.validate_signups(signups).where(F.col("reject_reason").isNotNull())
     write_batch(rejected, output_path(spark, tables_dir, "dead_letters/signups"), batch)
-    appended = customers.register_customers(registry, signups).where(F.col("is_new"))
     target = output_path(spark, tables_dir, "registry_appends")
+    known = registry.select("id", "name", "mobile", "email")
+    before = read_if_written(spark, target)
+    if before is not None:
+        known = known.unionByName(before.where(F.col("batch_id") != batch).select(*known.columns))
+    appended = customers.register_customers(known, signups).where("is_new")
     append_registry(appended, target, batch)
-    new_rows = read_batches(spark, target, keep_batch=True).where(F.col("batch_id") == batch).drop("batch_id")
-    return registry.select("id", "name", "mobile", "email", F.lit(False).alias("is_new")).unionByName(
-        new_rows.select("id", "name", "mobile", "email", "is_new")
-    )
+    return known.withColumn("is_new", F.lit(False)).unionByName(read_batch(appended, target, batch))
 
 
 # --- spreadsheets ------------------------------------------------------------
@@ -353,7 +354,7 @@ def sheet_feed_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_batch(dead, output_path(spark, tables_dir, "dead_letters/sheets"), batch)
     target = output_path(spark, tables_dir, "sheet_feed")
     write_batch(messages, target, batch)
-    written = read_batches(spark, target, keep_batch=True).where(F.col("batch_id") == batch).drop("batch_id")
+    written = read_batch(messages, target, batch)
     publish(written, MENTION_TOPIC, output_path(spark, tables_dir, "topics"), batch)
     return written.select("sheet_id", "range_name", "row_no", "tweet", "company", "message")
 
@@ -419,7 +420,7 @@ def write_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = sentiment_labels(m, "tweet", lexicon(spark, tables_dir)).withColumn("event_date", utc_day(F.col("event_time")))
     target = output_path(spark, tables_dir, "sentiment_history")
     write_batch(labelled, target, "history", partition_by=("event_date",))
-    return read_batches(spark, target, keep_batch=True).where(F.col("batch_id") == "history").select(
+    return read_batch(labelled, target, "history").select(
         "event_date", "partition", "offset", "event_time", "company", "tweet", "sentiment"
     )
 
@@ -434,10 +435,9 @@ def history_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     range test carries a matching ``event_date`` test, so the scan reads only
     the partitions of the dates in range.
     """
-    write_sentiment_store(spark, tables_dir)
-    history = read_batches(spark, output_path(spark, tables_dir, "sentiment_history"), keep_batch=True).where(
-        F.col("batch_id") == "history"
-    )
+    history = read_if_written(spark, output_path(spark, tables_dir, "sentiment_history"))
+    if history is None:  # the first report of a data set labels its mentions once
+        history = write_sentiment_store(spark, tables_dir)
     return reports.hourly_report(reports.trailing_range(history, AS_OF, REPORT_MINUTES))
 
 
@@ -489,7 +489,7 @@ def alert_report_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     outbox = _delivery(spark, tables_dir, decode.parse_alert_records(records))
     target = output_path(spark, tables_dir, "outbox")
     write_batch(outbox, target, "outbox")
-    return read_batches(spark, target, keep_batch=True).where(F.col("batch_id") == "outbox").drop("batch_id")
+    return read_batch(outbox, target, "outbox")
 
 
 def latest_alert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ LOOKUP_NAME = "Nortessa"
 
 def dataset_id(tables_dir: str) -> str:
     """A stable short id for a data set folder; reruns on it reuse their batch ids."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def output_path(spark: SparkSession, tables_dir: str, what: str) -> str:

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from brandlens.plans.batch import _delivery
 from brandlens.plans.common import COOLDOWN, lexicon
 from brandlens.session import run_dir, use_utc
-from brandlens.sources.topics import MENTION_TOPIC, dump_stream_source, read_topic
+from brandlens.sources.topics import MENTION_TOPIC, RECORD_SCHEMA, dump_stream_source, read_topic
 from brandlens.streaming import pipelines
 
 
 def _records(spark: SparkSession, tables_dir: str, table: str, topic: str | None) -> DataFrame:
     use_utc(spark)
-    source, options = dump_stream_source(tables_dir, table)
+    source = dump_stream_source(tables_dir, table)
     if topic is None:
-        return spark.readStream.schema(spark.read.parquet(f"{source}{table}.parquet").schema).options(**options).parquet(source)
-    return read_topic(spark, topic, source, fmt="parquet", options=options)
+        return spark.readStream.schema(RECORD_SCHEMA).parquet(source)
+    return read_topic(spark, topic, source, fmt="parquet")
 
 
 def subscribe_mention_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 
@@ -19,8 +21,6 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: tuple[str
     instead of one small file per task; adaptive execution still splits a
     partition that is too large for one file.
     """
-    from pyspark.sql import functions as F
-
     out = df.withColumn(BATCH_COLUMN, F.lit(str(batch_id))).hint("rebalance", *partition_by)
     (
         out.write.format(fmt)
@@ -31,6 +31,24 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: tuple[str
     )
 
 
-def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", keep_batch: bool = False) -> DataFrame:
-    df = spark.read.format(fmt).load(path)
-    return df if keep_batch else df.drop(BATCH_COLUMN)
+def read_if_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None while nothing has been written there.
+
+    Any other error is raised: taking a storage fault for an empty table would
+    store or alert the same rows again.
+    """
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_batch(like: DataFrame, path: str, batch_id: str, fmt: str = "parquet") -> DataFrame:
+    """The rows that batch ``batch_id`` wrote to ``path``, with the columns of ``like``; none if it had none."""
+    spark = like.sparkSession
+    written = read_if_written(spark, path, fmt)
+    if written is None:
+        return spark.createDataFrame([], like.schema)
+    return written.where(F.col(BATCH_COLUMN).cast("string") == str(batch_id)).select(*like.columns)

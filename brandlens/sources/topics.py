@@ -96,8 +96,6 @@ def read_topic(
     return stream.where(F.col("topic") == topic)
 
 
-def dump_stream_source(tables_dir: str, table: str) -> tuple[str, dict[str, str]]:
-    """Folder and options to stream a table file of a data set folder."""
-    return tables_dir.rstrip("/") + "/", {"pathGlobFilter": f"{table}.parquet"}
-
-
+def dump_stream_source(tables_dir: str, table: str) -> str:
+    """Path pattern to stream a table of a data set folder, be it one file or a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"

@@ -18,6 +18,7 @@ an earlier attempt of that batch, so restarts neither lose nor repeat rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,11 @@ from brandlens.functions.timefmt import utc_day
 from brandlens.operators import cooldown as cooldown_ops
 from brandlens.operators import decode
 from brandlens.operators.sentiment import Lexicon, sentiment_labels
-from brandlens.sinks.tables import BATCH_COLUMN, write_batch
+from brandlens.sinks.tables import BATCH_COLUMN, read_batch, read_if_written, write_batch
 from brandlens.sinks.topics import publish
-from brandlens.sources.tables import spread
 from brandlens.sources.topics import ALERT_TOPIC
 
 DEFAULT_LATENESS = "4 days"  # three days of lateness plus a day of headroom
-FLUSH_BATCH = 2**62  # batch id of the final flush, after every stream batch
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
@@ -121,21 +120,16 @@ class LivePipeline:
     # -- one micro-batch -----------------------------------------------------
 
     def _read(self, spark: SparkSession, name: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path(name))
-        except Exception:
-            return None
+        return read_if_written(spark, self.path(name))
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         tag = str(batch_id)
-        # A micro-batch from few topic partitions is spread over the cores
-        # before decoding and scoring; the spread also clusters copies.
         # One JSON parse per record feeds both the quarantine and the store.
-        triaged = decode.triage_decoded(spread(records, ("partition", "offset"))).persist()
+        triaged = decode.triage_decoded(records).persist()
         quarantine = triaged.where(F.col("status") != "ok").select(
             "topic", "partition", "offset", F.col("event_time").alias("timestamp"), "status", "raw"
-        )
+        ).distinct()
         write_batch(quarantine, self.path("quarantine"), tag)
 
         decoded = triaged.where(F.col("status") == "ok").select("partition", "offset", "event_time", "tweet", "company").distinct()
@@ -200,8 +194,15 @@ class LivePipeline:
     def flush(self, spark: SparkSession) -> None:
         """Decide every stored mention still pending; call only when the input has ended."""
         progress = self._read(spark, "progress")
-        before = None if progress is None else progress.agg(F.max("horizon")).collect()[0][0]
-        self.finalize(spark, before, None, FLUSH_BATCH)
+        if progress is None:
+            return
+        last, seen = progress.agg(F.max(BATCH_COLUMN), F.max("max_time")).collect()[0]
+        if seen is None:
+            return
+        # The last batch is decided anew, now to the end, and its alerts and state replaced.
+        self.finalize(spark, self._horizon_before(spark, last), None, last)
+        ended = spark.createDataFrame([(seen, seen + dt.timedelta(microseconds=1))], "max_time timestamp, horizon timestamp")
+        write_batch(ended, self.path("progress"), str(last))
 
     def finalize(self, spark: SparkSession, lo, hi, batch_id: int) -> None:
         stored = self._read(spark, "store")
@@ -229,8 +230,8 @@ class LivePipeline:
         alerts = alerts.withColumn("message", json_message("company"))
         tag = str(batch_id)
         write_batch(alerts, self.path("alerts"), tag)
-        written = spark.read.parquet(self.path("alerts")).where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-        publish(written, ALERT_TOPIC, self.topic_target or self.path("topics"), tag, fmt=self.topic_format)
+        written = read_batch(alerts, self.path("alerts"), tag)
+        publish(written, ALERT_TOPIC, self.topic_target or self.path("topics"), tag, fmt=self.topic_format, time="alert_time")
         fresh = written.groupBy("company").agg(F.max("alert_time").alias("last_alert_time"), F.count(F.lit(1)).alias("alerts"))
         if previous is not None:
             merged = previous.unionByName(fresh).groupBy("company").agg(
@@ -243,7 +244,10 @@ class LivePipeline:
     # -- results ---------------------------------------------------------------
 
     def alerts(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("alerts")).drop(BATCH_COLUMN)
+        alerts = self._read(spark, "alerts")
+        if alerts is None:
+            return spark.createDataFrame([], "partition int, offset long, company string, alert_time timestamp, message binary")
+        return alerts.drop(BATCH_COLUMN)
 
     def labelled(self, spark: SparkSession) -> DataFrame:
         """Stored rows with ``alerted`` from the cooldown."""
@@ -253,8 +257,6 @@ class LivePipeline:
 
 
 def _delta(text: str):
-    import datetime as dt
-
     return dt.timedelta(microseconds=cooldown_ops.interval_micros(text))
 
 
@@ -279,14 +281,12 @@ class OutboxPipeline:
     def process(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
         tag = str(batch_id)
-        records = spread(records, ("partition", "offset"))
         write_batch(decode.alert_dead_letters(records), self.path("dead_letters"), tag)
         alerts = decode.parse_alert_records(records)
-        try:
-            done = spark.read.parquet(self.path("outbox")).where(F.col(BATCH_COLUMN) < batch_id).select("partition", "offset")
+        outbox = read_if_written(spark, self.path("outbox"))
+        if outbox is not None:
+            done = outbox.where(F.col(BATCH_COLUMN) < batch_id).select("partition", "offset")
             alerts = alerts.join(done, ["partition", "offset"], "left_anti")
-        except Exception:
-            pass
         write_batch(self.deliver(alerts), self.path("outbox"), tag)
 
     def outbox(self, spark: SparkSession) -> DataFrame:

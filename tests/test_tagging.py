@@ -26,12 +26,12 @@ def test_word_boundaries_and_counts(spark):
     assert got[(8, "o'brien & sons")] == 1 and got[(8, "back\\slash ltd")] == 1
 
 
-def test_name_slices_give_same_result(spark):
-    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
-    names = spark.createDataFrame(NAMES, "id long, name string")
-    whole = sorted(tuple(r) for r in tag_company_mentions(docs, names).collect())
-    sliced = sorted(tuple(r) for r in tag_company_mentions(docs, names, max_names=2).collect())
-    assert whole == sliced
+def test_names_without_letters_and_many_names(spark):
+    # Made up for the test: a name of punctuation only among 50,000 others.
+    docs = spark.createDataFrame([(1, "we like !!! and company 77"), (2, "a!!!b")], "doc_id long, text string")
+    names = spark.range(50_000).selectExpr("id", "concat('Company ', id) AS name").union(spark.createDataFrame([(-1, "!!!")], "id long, name string"))
+    got = {(r.doc_id, r.name_key): r.occurrences for r in tag_company_mentions(docs, names).collect()}
+    assert got == {(1, "!!!"): 1, (1, "company 77"): 1}
 
 
 def test_registered_job_on_real_documents(spark, small):
