@@ -41,7 +41,7 @@ def chunks(text: Column, chunk_lines: int = CHUNK_LINES) -> Column:
 
 def _countable(chunk: Column) -> Column:
     """Whether a chunk is a passage: several lines, or one long line."""
-    several = F.rtrim(chunk).contains("\n") & (_words(chunk) >= LEAST_WORDS)
+    several = chunk.contains("\n") & (_words(chunk) >= LEAST_WORDS)
     return several | (_words(chunk) >= LONG_LINE)
 
 
@@ -62,7 +62,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     body = F.col(text).cast("string")
     content = F.xxhash64(body)
     pieces = docs.select(F.col(key).alias("key"), content.alias("content"), F.posexplode(chunks(body)).alias("n", "chunk"))
-    pieces = pieces.where(_countable(F.col("chunk")))
+    # The last line of a text has no line break, wherever its copies stand.
+    pieces = pieces.withColumn("chunk", F.rtrim("chunk", F.lit("\n"))).where(_countable(F.col("chunk")))
     # The place of a chunk in the corpus as one number: document, then position.
     place = F.coalesce(number, F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("n")
     # Grouping by the chunks themselves compares their bytes.
