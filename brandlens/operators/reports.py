@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandlens.functions.labels import LABELS
-from brandlens.functions.timefmt import hour_start
+from brandlens.functions.text import decode_utf8
+from brandlens.functions.timefmt import hour_start, parse_stored_time
 from brandlens.operators.joins import range_join
+from brandlens.operators.store import scan_without_texts
 
 REPORT_MINUTES = 360
 SUBJECT_PREFIX = "Public pulse for your company "
@@ -27,6 +29,11 @@ def _as_ts(as_of: str | dt.datetime) -> Column:
     return F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else F.lit(as_of)
 
 
+def _bounds(as_of: str | dt.datetime, minutes: int) -> tuple[Column, Column]:
+    end = _as_ts(as_of)
+    return end - F.expr(f"INTERVAL {int(minutes)} MINUTES"), end
+
+
 def trailing_range(rows: DataFrame, as_of: str | dt.datetime, minutes: int = REPORT_MINUTES) -> DataFrame:
     """Stored rows with ``as_of - minutes <= event_time < as_of``.
 
@@ -34,8 +41,7 @@ def trailing_range(rows: DataFrame, as_of: str | dt.datetime, minutes: int = REP
     table partitioned by ``event_date`` the matching date test prunes
     partitions.
     """
-    end = _as_ts(as_of)
-    start = end - F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    start, end = _bounds(as_of, minutes)
     in_range = (F.col("event_time") >= start) & (F.col("event_time") < end)
     if "event_date" in rows.columns:
         # The same range on the partition column lets a dated table skip partitions.
@@ -43,6 +49,21 @@ def trailing_range(rows: DataFrame, as_of: str | dt.datetime, minutes: int = REP
     return rows.where(in_range)
 
 
+def stored_in_range(cells: DataFrame, as_of: str | dt.datetime, minutes: int = REPORT_MINUTES) -> DataFrame:
+    """The stored mentions of a trailing range, without their texts, straight from the store's cells.
+
+    A mention's time is one of its time texts or cell times, so only row keys
+    with such a value in the range can belong to it.  The others are dropped
+    by a semi-join before any mention is put together.
+    """
+    start, end = _bounds(as_of, minutes)
+    told = F.when(F.col("qualifier") == "time", parse_stored_time(decode_utf8("value"))).otherwise(F.col("cell_time"))
+    short = cells.where(F.col("qualifier").isin("company", "sentiment", "time"))
+    near = short.where((told >= start) & (told < end)).select(F.col("row_key").alias("near_key"))
+    kept = short.join(near, F.col("row_key").eqNullSafe(F.col("near_key")), "left_semi")
+    return trailing_range(scan_without_texts(kept), as_of, minutes)
+
+
 def _label_counts() -> list[Column]:
     return [F.count(F.when(F.col("sentiment") == label, F.lit(1))).alias(label) for label in LABELS]
 

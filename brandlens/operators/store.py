@@ -64,6 +64,15 @@ def scan_sentiment_store(cells: DataFrame) -> DataFrame:
     return rows_from_cells(newest_cells(cells))
 
 
+def scan_without_texts(cells: DataFrame) -> DataFrame:
+    """The stored mentions for reports, which need no texts: the scan skips all ``tweet`` cells.
+
+    Row keys of which only a tweet is stored have no time and no company, and
+    are left out.
+    """
+    return rows_from_cells(newest_cells(cells.where(F.col("qualifier").isin("company", "sentiment", "time")))).drop("tweet")
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The last row of each key by ``order`` (the newest version wins), with all columns.
 

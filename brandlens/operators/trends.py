@@ -68,36 +68,47 @@ def company_daily_polarity(scored: DataFrame) -> DataFrame:
     )
 
 
-def competitor_comparison(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each registered company's weekly net sentiment against its peers.
-
-    Peers are all other registered companies with mentions that week (no
-    competitor list exists in the registry).  ``net_share`` is (positives -
-    negatives) / mentions; ``peer_net_share`` is the same over the peers'
-    pooled mentions, computed from weekly totals by subtraction, so no pairs
-    of companies are ever formed.  ``rank`` orders the week's registered
-    companies by net share (1 is best).
+def competitor_comparison(rows: DataFrame, customers: DataFrame, competitors: DataFrame) -> DataFrame:
+    """Each customer's weekly net sentiment against that of the competitors it named.
+
+    ``competitors`` has a ``company`` and one ``competitor`` of it per row.
+    Names match whatever their case and outer spaces; repeated pairs count
+    once, and companies that name themselves or nobody have no competitor
+    there.  One row per customer and week with mentions: ``net_share`` is
+    (positives - negatives) / mentions, ``competitor_net_share`` the same over
+    the pooled mentions of its ``competitors`` mentioned that week (null
+    without any), ``gap`` the difference, and ``rank`` the customer's place
+    among them (1 is best; equal shares share a place).
     """
-    registered = customers.where(F.col("name").isNotNull()).select(F.col("name").alias("company")).distinct()
-    weekly = weekly_sentiment_trend(rows).join(registered, "company", "left_semi")
-    week_totals = weekly.groupBy("week_start").agg(
-        F.sum("positive").alias("_pos"), F.sum("negative").alias("_neg"), F.sum("total").alias("_all"), F.count(F.lit(1)).alias("_n")
+
+    def key(name: str) -> Column:
+        return F.lower(F.trim(F.col(name)))
+
+    weekly = weekly_sentiment_trend(rows.withColumn("company", key("company")))
+    weekly = weekly.select("company", "week_start", F.col("total").alias("mentions"), (F.col("positive") - F.col("negative")).alias("net"))
+    registered = customers.groupBy(key("name").alias("company")).agg(F.min("name").alias("name")).where("company != ''")
+    own = weekly.join(registered, "company")
+    pairs = competitors.select(key("company").alias("company"), key("competitor").alias("competitor"))
+    pairs = pairs.where("competitor != '' AND company != competitor").distinct()
+    others = weekly.select(F.col("company").alias("competitor"), "week_start", F.col("mentions").alias("their_mentions"), F.col("net").alias("their_net"))
+    met = own.join(pairs, "company").join(others, ["competitor", "week_start"])
+    better = F.col("their_net") * F.col("mentions") > F.col("net") * F.col("their_mentions")
+    against = met.groupBy("company", "week_start").agg(
+        F.count(F.lit(1)).alias("competitors"),
+        (F.sum("their_net") / F.sum("their_mentions")).alias("competitor_net_share"),
+        F.count_if(better).alias("better"),
     )
-    joined = weekly.join(week_totals, "week_start")
-    peer_total = F.col("_all") - F.col("total")
-    peer_net = (F.col("_pos") - F.col("positive")) - (F.col("_neg") - F.col("negative"))
-    net_share = (F.col("positive") - F.col("negative")) / F.col("total")
-    out = joined.select(
-        "company",
+    net_share = F.col("net") / F.col("mentions")
+    return own.join(against, ["company", "week_start"], "left").select(
+        F.col("name").alias("company"),
         "week_start",
-        F.col("total").alias("mentions"),
+        "mentions",
         net_share.alias("net_share"),
-        (F.col("_n") - 1).alias("peers"),
-        F.when(peer_total > 0, peer_net / peer_total).alias("peer_net_share"),
+        F.coalesce("competitors", F.lit(0)).cast("long").alias("competitors"),
+        "competitor_net_share",
+        (net_share - F.col("competitor_net_share")).alias("gap"),
+        (F.coalesce("better", F.lit(0)) + 1).cast("long").alias("rank"),
     )
-    out = out.withColumn("gap", F.col("net_share") - F.col("peer_net_share"))
-    rank_w = Window.partitionBy("week_start").orderBy(F.col("net_share").desc(), "company")
-    return out.withColumn("rank", F.rank().over(rank_w))
 
 
 def sentiment_momentum(rows: DataFrame, days: int = 7) -> DataFrame:

@@ -370,6 +370,11 @@ def _store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.scan_sentiment_store(_cells(spark, tables_dir))
 
 
+def _timed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored mentions for jobs that need companies, labels and times, but no texts."""
+    return store.scan_without_texts(_cells(spark, tables_dir))
+
+
 def scan_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_rows(spark, tables_dir)
 
@@ -399,12 +404,12 @@ def store_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = reports.trailing_range(_store_rows(spark, tables_dir), AS_OF, REPORT_MINUTES)
+    rows = reports.stored_in_range(_cells(spark, tables_dir), AS_OF, REPORT_MINUTES)
     return rows.select("row_key", "company", "sentiment", "event_time")
 
 
 def store_window_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = reports.trailing_range(_store_rows(spark, tables_dir), AS_OF, INSPECTION_MINUTES)
+    rows = reports.stored_in_range(_cells(spark, tables_dir), AS_OF, INSPECTION_MINUTES)
     return rows.select("row_key", "company", "sentiment", "event_time")
 
 
@@ -442,7 +447,7 @@ def history_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report_rows(spark: SparkSession, tables_dir: str, minutes: int = REPORT_MINUTES) -> DataFrame:
-    return reports.trailing_range(_store_rows(spark, tables_dir), AS_OF, minutes)
+    return reports.stored_in_range(_cells(spark, tables_dir), AS_OF, minutes)
 
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,11 +471,11 @@ def report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mentions_for_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.mentions_for_alerts(_alerts(spark, tables_dir), _store_rows(spark, tables_dir), REPORT_MINUTES)
+    return reports.mentions_for_alerts(_alerts(spark, tables_dir), _timed_rows(spark, tables_dir), REPORT_MINUTES)
 
 
 def _delivery(spark: SparkSession, tables_dir: str, alerts: DataFrame) -> DataFrame:
-    counted = reports.alert_reports(alerts, _store_rows(spark, tables_dir), REPORT_MINUTES)
+    counted = reports.alert_reports(alerts, _timed_rows(spark, tables_dir), REPORT_MINUTES)
     addressed = customers.attach_recipient(alerts, _customers(spark, tables_dir))
     return reports.with_subject(addressed).join(counted, ["partition", "offset"], "left").select(
         "partition", "offset", "company", "alert_time", "recipient", "subject", "report"
@@ -504,24 +509,25 @@ def latest_alert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.weekly_sentiment_trend(_store_rows(spark, tables_dir))
+    return trends.weekly_sentiment_trend(_timed_rows(spark, tables_dir))
 
 
 def monthly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.monthly_sentiment_trend(_store_rows(spark, tables_dir))
+    return trends.monthly_sentiment_trend(_timed_rows(spark, tables_dir))
 
 
 def sentiment_shift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.sentiment_shift_daily(_store_rows(spark, tables_dir))
+    return trends.sentiment_shift_daily(_timed_rows(spark, tables_dir))
 
 
 def sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day rolling net sentiment per company and active day."""
-    return trends.sentiment_momentum(_store_rows(spark, tables_dir), 7)
+    return trends.sentiment_momentum(_timed_rows(spark, tables_dir), 7)
 
 
 def competitor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.competitor_comparison(_store_rows(spark, tables_dir), _customers(spark, tables_dir))
+    competitors = read_table(spark, tables_dir, "competitors")
+    return trends.competitor_comparison(_timed_rows(spark, tables_dir), _customers(spark, tables_dir), competitors)
 
 
 def web_text_company_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:

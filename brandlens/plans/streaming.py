@@ -29,7 +29,7 @@ def subscribe_mention_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records of the mention topic, each once, as a checkpointed stream."""
     root = run_dir(spark, "subscribe_mention_topic")
     pipelines.subscribe(_records(spark, tables_dir, "mention_records", MENTION_TOPIC), f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    return pipelines.read_appended(spark, f"{root}/out")
 
 
 def label_mention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def label_mention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "label_mention_stream")
     records = _records(spark, tables_dir, "mention_records", MENTION_TOPIC)
     pipelines.label_stream(records, lexicon(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    return pipelines.read_appended(spark, f"{root}/out")
 
 
 def streaming_hourly_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
