@@ -1,7 +1,7 @@
 """Streaming pipelines over topic records.
 
-Stateless pipelines (subscription, labelling) append to a file sink whose
-commit log makes restarts exactly-once.  Hourly counts keep Spark's own
+Subscription and labelling append every record once: each micro-batch owns its
+rows and leaves out records that an earlier one wrote.  Hourly counts keep Spark's own
 windowed state, bounded by an event-time watermark.
 
 The live pipeline (store, quarantine, cooldown alerts) keeps its state in
@@ -19,6 +19,7 @@ an earlier attempt of that batch, so restarts neither lose nor repeat rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,28 +48,57 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> Strea
     return writer.start()
 
 
-def once_per_record(records: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Drop redelivered copies of a record, keeping state only within the watermark."""
-    return records.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["partition", "offset"])
+def stored_earlier(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Keys of the records in ``batch`` that an earlier batch already stored.
 
+    A redelivered record repeats its (topic partition, offset), so only rows
+    within the offset range that the batch covers of each topic partition can
+    match.  The ranges push into the Parquet scan and skip row groups by their
+    statistics, so the read follows the batch, not the history.
+    """
+    ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    in_ranges = F.lit(False)
+    for r in ranges:
+        in_ranges = in_ranges | ((F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi))
+    return stored.where((F.col(BATCH_COLUMN) < batch_id) & in_ranges).select("partition", "offset")
+
+
+def _append_once(records: DataFrame, out: str, checkpoint: str, available_now: bool, shape: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Append ``shape`` of every record to ``out``, each once and however late it comes."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(["partition", "offset"])
+        written = read_if_written(batch.sparkSession, out)
+        if written is not None:
+            fresh = fresh.join(stored_earlier(written, batch, batch_id), ["partition", "offset"], "left_anti")
+        write_batch(shape(fresh), out, str(batch_id))
+
+    return _start(records, checkpoint, available_now, foreach_batch=sink)
+
+
+def read_appended(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that ``subscribe`` or ``label_stream`` appended to ``out``."""
+    return spark.read.parquet(out).drop(BATCH_COLUMN)
 
-def subscribe(records: DataFrame, out: str, checkpoint: str, available_now: bool = True, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
+
+def subscribe(records: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Raw records of the subscribed topic, each once, appended to a file table."""
-    rows = once_per_record(records, lateness).select("key", "value", "partition", "offset", "timestamp")
-    return _start(rows, checkpoint, available_now, path=out)
+    return _append_once(records, out, checkpoint, available_now, lambda rows: rows.select("key", "value", "partition", "offset", "timestamp"))
 
 
-def label_stream(records: DataFrame, lexicon: Lexicon, out: str, checkpoint: str, available_now: bool = True, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    """Stateless labelling: unwrap, decode and label every record, appended once.
+def label_stream(records: DataFrame, lexicon: Lexicon, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Unwrap, decode and label every record, appended once.
 
     Records that are not valid mentions keep null fields; a null tweet gets
     a null label.
     """
-    decoded = decode.decode_mentions(once_per_record(records, lateness))
-    labelled = sentiment_labels(decoded, "tweet", lexicon)
-    labelled = labelled.withColumn("sentiment", F.when(F.col("tweet").isNotNull(), F.col("sentiment")))
-    rows = labelled.select("partition", "offset", "event_time", "tweet", "company", "sentiment")
-    return _start(rows, checkpoint, available_now, path=out)
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        found = sentiment_labels(decode.decode_mentions(rows), "tweet", lexicon)
+        found = found.withColumn("sentiment", F.when(F.col("tweet").isNotNull(), F.col("sentiment")))
+        return found.select("partition", "offset", "event_time", "tweet", "company", "sentiment")
+
+    return _append_once(records, out, checkpoint, available_now, labelled)
 
 
 def hourly_mention_counts(records: DataFrame, out: str, checkpoint: str, available_now: bool = True, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
@@ -100,6 +130,11 @@ class LivePipeline:
     Tables under ``root``: ``store`` (partitioned by event date), ``quarantine``,
     ``progress`` (horizon per batch), ``alerts``, ``state`` (last alert and
     alert count per company) and ``topics`` (published alert messages).
+
+    With ``prompt``, mentions are decided within the micro-batch that brings
+    them and not once their time range is final.  A late mention then alerts
+    only if its company had no newer alert yet, so alerts depend on the order
+    of arrival.
     """
 
     root: str
@@ -109,6 +144,7 @@ class LivePipeline:
     chunk_width: str | None = None
     topic_format: str = "parquet"
     topic_target: str | None = None
+    prompt: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -139,8 +175,18 @@ class LivePipeline:
         rows = labelled
         stored = self._read(spark, "store")
         if stored is not None:
-            rows = rows.join(self._stored_earlier(stored, labelled, batch_id), ["partition", "offset"], "left_anti")
+            # A redelivered record keeps its time, so the dates of the batch prune the store's partitions.
+            dates = [r.event_date for r in labelled.select("event_date").distinct().collect()]
+            earlier = stored_earlier(stored.where(F.col("event_date").isin(dates)), labelled, batch_id)
+            rows = rows.join(earlier, ["partition", "offset"], "left_anti")
         write_batch(rows, self.path("store"), tag, partition_by=("event_date",))
+        if self.prompt:
+            labelled.unpersist()
+            triaged.unpersist()
+            stored = self._read(spark, "store")
+            if stored is not None:
+                self.decide(stored.where(F.col(BATCH_COLUMN) == batch_id), batch_id)
+            return
         if before_horizon := self._horizon_before(spark, batch_id):
             # Mentions older than an already final range are stored but cannot
             # be placed in a decided alert chain; they are set aside as late.
@@ -166,25 +212,6 @@ class LivePipeline:
         if horizon is not None and (before is None or horizon > before):
             self.finalize(spark, before, horizon, batch_id)
 
-    @staticmethod
-    def _stored_earlier(stored: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Keys of this batch's records that an earlier batch already stored.
-
-        A redelivered record repeats its (topic partition, offset), so only
-        store rows of the batch's dates and, per topic partition, of the
-        offset range the batch covers can match.  Both tests push into the
-        Parquet scan: the dates prune partitions and the offset ranges skip
-        row groups by their statistics, so the read follows the batch size,
-        not the size of the history.
-        """
-        dates = [r.event_date for r in batch.select("event_date").distinct().collect()]
-        ranges = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        in_ranges = F.lit(False)
-        for r in ranges:
-            in_ranges = in_ranges | ((F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi))
-        earlier = stored.where(F.col("event_date").isin(dates) & (F.col(BATCH_COLUMN) < batch_id) & in_ranges)
-        return earlier.select("partition", "offset")
-
     def _horizon_before(self, spark: SparkSession, batch_id: int):
         progress = self._read(spark, "progress")
         if progress is None:
@@ -192,7 +219,7 @@ class LivePipeline:
         return progress.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max("horizon")).collect()[0][0]
 
     def flush(self, spark: SparkSession) -> None:
-        """Decide every stored mention still pending; call only when the input has ended."""
+        """Decide every stored mention still pending (none with ``prompt``); call only when the input has ended."""
         progress = self._read(spark, "progress")
         if progress is None:
             return
@@ -213,6 +240,11 @@ class LivePipeline:
             mentions = mentions.where((F.col("event_date") >= F.to_date(F.lit(lo))) & (F.col("event_time") >= F.lit(lo)))
         if hi is not None:
             mentions = mentions.where((F.col("event_date") <= F.to_date(F.lit(hi))) & (F.col("event_time") < F.lit(hi)))
+        self.decide(mentions, batch_id)
+
+    def decide(self, mentions: DataFrame, batch_id: int) -> None:
+        """Alert on ``mentions`` after each company's last alert, publish the alerts and keep the new state."""
+        spark = mentions.sparkSession
         mentions = mentions.select("partition", "offset", "company", "event_time").distinct()
         state = self._read(spark, "state")
         previous = None
@@ -222,6 +254,9 @@ class LivePipeline:
                 previous = state.where(F.col(BATCH_COLUMN) == last_batch).drop(BATCH_COLUMN)
         seeded = mentions
         if previous is not None:
+            if self.prompt:
+                last = previous.select("company", "last_alert_time")
+                mentions = mentions.join(last, "company", "left").where("last_alert_time IS NULL OR event_time >= last_alert_time").drop("last_alert_time")
             seeds = previous.select(
                 F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset"), "company", F.col("last_alert_time").alias("event_time")
             )

@@ -11,7 +11,8 @@ from brandlens.operators.decode import decode_mentions, parse_alert_records
 from brandlens.session import run_dir
 from brandlens.sinks.tables import read_if_written
 from brandlens.sources.topics import MENTION_TOPIC, RECORD_SCHEMA, dump_stream_source, read_topic
-from brandlens.streaming.pipelines import LivePipeline
+from brandlens.operators.sentiment import Lexicon
+from brandlens.streaming.pipelines import LivePipeline, label_stream, read_appended, subscribe
 
 START = dt.datetime(2026, 1, 5, 10)
 
@@ -37,6 +38,31 @@ def test_short_first_batch_then_flush_then_more(spark):
     assert {r.company for r in published} == {"Acme"}
 
 
+def test_prompt_alerts_come_with_their_batch(spark):
+    live = LivePipeline(run_dir(spark, "prompt-test"), prompt=True)
+    live.process(mentions(spark, [0, 5, 20]), 0)
+    assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2]
+    # Redelivered, late, within the cooldown, and after it.
+    live.process(mentions(spark, [20, 10, 25, 40], first=2), 1)
+    live.flush(spark)
+    assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2, 5]
+
+
+@pytest.mark.parametrize("labelled", [False, True])
+def test_late_records_and_copies_in_later_batches(spark, tmp_path, odd, labelled):
+    (tmp_path / "in").mkdir()
+    stream = read_topic(spark, MENTION_TOPIC, str(tmp_path / "in"), fmt="parquet")
+    lexicon = Lexicon.from_table(spark.read.parquet(f"{odd}/lexicon.parquet"))
+    late = -30 * 86400
+    for batch in (mentions(spark, [0, 1, 2]), mentions(spark, [2, late, late], first=2)):
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        places = str(tmp_path / "out"), str(tmp_path / "cp")
+        (label_stream(stream, lexicon, *places) if labelled else subscribe(stream, *places)).awaitTermination()
+    rows = read_appended(spark, str(tmp_path / "out")).collect()
+    assert sorted(r.offset for r in rows) == [0, 1, 2, 3, 4]
+    assert not labelled or {r.sentiment for r in rows} == {"positive"}
+
+
 def test_read_errors_are_not_empty_tables(spark, tmp_path):
     assert read_if_written(spark, str(tmp_path / "missing")) is None
     (tmp_path / "broken.parquet").write_text("not a table")  # deliberately corrupted

@@ -77,7 +77,7 @@ def test_subscription_restart_has_no_loss_or_repeat(spark, odd, feed):
     root = tempfile.mkdtemp(prefix="brandlens-sub-")
     pipelines.subscribe(_stream(spark, feed, [0, 1, 2], root.rsplit("/", 1)[-1]), f"{root}/out", f"{root}/ck").awaitTermination()
     pipelines.subscribe(_stream(spark, feed, [3, 4, 5], root.rsplit("/", 1)[-1]), f"{root}/out", f"{root}/ck").awaitTermination()
-    got = spark.read.parquet(f"{root}/out")
+    got = pipelines.read_appended(spark, f"{root}/out")
     assert got.count() == got.select("partition", "offset").distinct().count() == batch.replay_mention_topic(spark, odd).count()
     assert got.where(F.col("partition") == 1000).count() == 0
 
