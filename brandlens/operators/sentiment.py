@@ -227,6 +227,17 @@ def sentiment_labels(df: DataFrame, text: str, lexicon: Lexicon, out: str = "sen
     return scored.withColumn(out, dominant_label(F.col("neg"), F.col("neu"), F.col("pos"))).drop("neg", "neu", "pos", "compound")
 
 
+def relabelled(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Stored mentions with a text, labelled again: ``old_sentiment``, the new ``sentiment`` and whether it ``changed``.
+
+    A row whose old label was unreadable (null) counts as changed.
+    """
+    fresh = sentiment_labels(rows.where("tweet IS NOT NULL").withColumnRenamed("sentiment", "old_sentiment"), "tweet", lexicon, out="label")
+    # A one-row generator keeps later filters from copying the whole scorer into their condition.
+    fresh = fresh.select(*[c for c in fresh.columns if c != "label"], F.explode(F.array("label")).alias("sentiment"))
+    return fresh.withColumn("changed", ~F.col("old_sentiment").eqNullSafe(F.col("sentiment")))
+
+
 def term_frequency(texts: DataFrame, text: str, lexicon: Lexicon, terms: DataFrame) -> DataFrame:
     """How often each lexicon term occurs: ``term, kind, mentions, occurrences``.
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandlens.functions.labels import dominant_label as dominant_label_of
+from brandlens.functions.labels import LABELS, dominant_label as dominant_label_of
 from brandlens.functions.labels import sign_label as sign_label_of
 from brandlens.functions.messages import json_message
 from brandlens.functions.timefmt import utc_day
 from brandlens.operators import approx, cache, cooldown, customers, decode, feed, reports, store, trends
-from brandlens.operators.sentiment import polarity_labels, polarity_score as polarity_of, sentiment_labels, term_frequency
+from brandlens.operators.sentiment import polarity_labels, polarity_score as polarity_of, relabelled, sentiment_labels, term_frequency
 from brandlens.operators.sentiment import valence_scores as valence_of
 from brandlens.operators.tagging import tag_company_mentions
 from brandlens.plans.common import (
@@ -430,6 +430,20 @@ def write_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def relabel_sentiment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label all stored mentions again with the current lexicon and show which labels changed.
+
+    Every run writes a history table of its own, partitioned by event date;
+    the store itself stays as it is.
+    """
+    fresh = relabelled(_store_rows(spark, tables_dir), lexicon(spark, tables_dir))
+    fresh = fresh.withColumn("event_date", utc_day(F.col("event_time")))
+    path = run_dir(spark, "relabelled_history")
+    fresh.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    written = spark.read.schema(fresh.schema).parquet(path)
+    return written.select("row_key", "company", "event_time", "old_sentiment", "sentiment", "changed")
+
+
 # --- reports -----------------------------------------------------------------
 
 
@@ -474,8 +488,10 @@ def mentions_for_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.mentions_for_alerts(_alerts(spark, tables_dir), _timed_rows(spark, tables_dir), REPORT_MINUTES)
 
 
-def _delivery(spark: SparkSession, tables_dir: str, alerts: DataFrame) -> DataFrame:
-    counted = reports.alert_reports(alerts, _timed_rows(spark, tables_dir), REPORT_MINUTES)
+def _delivery(spark: SparkSession, tables_dir: str, alerts: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Addressed reports for ``alerts``, counted over ``rows`` or else over the stored mentions."""
+    rows = _timed_rows(spark, tables_dir) if rows is None else rows
+    counted = reports.alert_reports(alerts, rows, REPORT_MINUTES)
     addressed = customers.attach_recipient(alerts, _customers(spark, tables_dir))
     return reports.with_subject(addressed).join(counted, ["partition", "offset"], "left").select(
         "partition", "offset", "company", "alert_time", "recipient", "subject", "report"
@@ -530,6 +546,26 @@ def competitor_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.competitor_comparison(_timed_rows(spark, tables_dir), _customers(spark, tables_dir), competitors)
 
 
+def shift_driver_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten terms behind each weekly shift in a company's sentiment."""
+    return trends.shift_driver_terms(_store_rows(spark, tables_dir))
+
+
+def trend_report_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and monthly reports for every registered company, written to an outbox.
+
+    A rerun on the same tables replaces its reports and repeats none.
+    """
+    competitors = read_table(spark, tables_dir, "competitors")
+    found = trends.trend_reports(_timed_rows(spark, tables_dir), current_contacts(spark, tables_dir), competitors)
+    outbox = reports.with_subject(found).select(
+        "company", "period", "period_start", "recipient", "subject", *LABELS, "change", "competitors"
+    )
+    target = output_path(spark, tables_dir, "trend_outbox")
+    write_batch(outbox, target, "trends")
+    return read_batch(outbox, target, "trends")
+
+
 def web_text_company_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_company_mentions(read_table(spark, tables_dir, "documents"), _customers(spark, tables_dir))
 

@@ -8,12 +8,15 @@ session's working folder for its checkpoint and outputs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandlens.plans.batch import _delivery
-from brandlens.plans.common import COOLDOWN, lexicon
+from brandlens.plans.common import COOLDOWN, REPORT_MINUTES, lexicon
 from brandlens.session import run_dir, use_utc
-from brandlens.sources.topics import MENTION_TOPIC, RECORD_SCHEMA, dump_stream_source, read_topic
+from brandlens.sources.topics import ALERT_TOPIC, MENTION_TOPIC, RECORD_SCHEMA, dump_stream_source, read_topic
 from brandlens.streaming import pipelines
 
 
@@ -48,9 +51,9 @@ def streaming_hourly_mention_counts(spark: SparkSession, tables_dir: str) -> Dat
     return pipelines.read_latest_counts(spark, f"{root}/out")
 
 
-def _live(spark: SparkSession, tables_dir: str, job: str, labelled: bool) -> pipelines.LivePipeline:
+def _live(spark: SparkSession, tables_dir: str, job: str, labelled: bool, prompt: bool = False) -> pipelines.LivePipeline:
     root = run_dir(spark, job)
-    live = pipelines.LivePipeline(f"{root}/tables", lexicon(spark, tables_dir) if labelled else None, COOLDOWN)
+    live = pipelines.LivePipeline(f"{root}/tables", lexicon(spark, tables_dir) if labelled else None, COOLDOWN, prompt=prompt)
     records = _records(spark, tables_dir, "mention_records", MENTION_TOPIC)
     live.start(records, f"{root}/checkpoint").awaitTermination()
     live.flush(spark)
@@ -63,6 +66,30 @@ def streaming_throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame
     return live.alerts(spark).select("partition", "offset", "company", "alert_time")
 
 
+def prompt_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mention with the decision made on its arrival: alerts go out with their micro-batch."""
+    live = _live(spark, tables_dir, "prompt_alerts", labelled=False, prompt=True)
+    return live.labelled(spark).select("partition", "offset", "event_time", "company", "alerted")
+
+
+def report_from_store(spark: SparkSession, tables_dir: str, live: pipelines.LivePipeline, alerts: DataFrame) -> DataFrame:
+    """Addressed reports for ``alerts`` from the mentions that ``live`` stored, reading only the dates in range."""
+    first, last = alerts.agg(F.min("alert_time"), F.max("alert_time")).collect()[0]
+    stored = live.stored(spark).select("company", "sentiment", "event_time", "event_date")
+    if first is not None:
+        stored = stored.where(F.col("event_date").between((first - dt.timedelta(minutes=REPORT_MINUTES)).date(), last.date()))
+    return _delivery(spark, tables_dir, alerts, stored)
+
+
+def live_alert_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From mention to report: the live pipeline publishes alerts, and the notifier answers each from the live store."""
+    live = _live(spark, tables_dir, "live_alert_reports", labelled=True)
+    outbox = pipelines.OutboxPipeline(live.path("notifier"), lambda alerts: report_from_store(spark, tables_dir, live, alerts))
+    published = read_topic(spark, ALERT_TOPIC, live.path(f"topics/{ALERT_TOPIC}"), fmt="parquet")
+    outbox.start(published, live.path("notifier-checkpoint")).awaitTermination()
+    return outbox.outbox(spark).select("company", "alert_time", "recipient", "subject", "report")
+
+
 def live_mention_labelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live pipeline: label, store, quarantine and alert; every stored mention with its alert flag."""
     live = _live(spark, tables_dir, "live_mention_labelling", labelled=True)
@@ -83,6 +110,8 @@ __all__ = [
     "label_mention_stream",
     "streaming_hourly_mention_counts",
     "streaming_throttle_alerts",
+    "prompt_alerts",
+    "live_alert_reports",
     "live_mention_labelling",
     "streaming_report_outbox",
 ]

@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -132,9 +132,9 @@ class LivePipeline:
     alert count per company) and ``topics`` (published alert messages).
 
     With ``prompt``, mentions are decided within the micro-batch that brings
-    them and not once their time range is final.  A late mention then alerts
-    only if its company had no newer alert yet, so alerts depend on the order
-    of arrival.
+    them and not once their time range is final.  A mention, late or not, then
+    alerts unless its company has an alert less than the cooldown before or
+    after it, so alerts depend on the order of arrival.
     """
 
     root: str
@@ -253,10 +253,9 @@ class LivePipeline:
             if last_batch is not None:
                 previous = state.where(F.col(BATCH_COLUMN) == last_batch).drop(BATCH_COLUMN)
         seeded = mentions
-        if previous is not None:
-            if self.prompt:
-                last = previous.select("company", "last_alert_time")
-                mentions = mentions.join(last, "company", "left").where("last_alert_time IS NULL OR event_time >= last_alert_time").drop("last_alert_time")
+        if self.prompt:
+            seeded = self._clear_of_alerts(mentions, batch_id)
+        elif previous is not None:
             seeds = previous.select(
                 F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset"), "company", F.col("last_alert_time").alias("event_time")
             )
@@ -276,6 +275,26 @@ class LivePipeline:
             merged = fresh
         write_batch(merged, self.path("state"), tag)
 
+    def _clear_of_alerts(self, mentions: DataFrame, batch_id: int) -> DataFrame:
+        """The mentions at least the cooldown away from every alert that earlier batches raised.
+
+        Alerts are read for the time range of ``mentions`` only, and joined on
+        time buckets as wide as the cooldown.
+        """
+        alerts = self._read(mentions.sparkSession, "alerts")
+        first, last = mentions.agg(F.min("event_time"), F.max("event_time")).collect()[0]
+        if alerts is None or first is None:
+            return mentions
+        width = max(cooldown_ops.interval_micros(self.cooldown), 1)
+        near = alerts.where((F.col(BATCH_COLUMN) < batch_id) & F.col("alert_time").between(first - _delta(self.cooldown), last + _delta(self.cooldown)))
+
+        def bucket(time: str) -> Column:
+            return F.floor(F.unix_micros(F.col(time)) / width)
+
+        near = near.select(F.col("company").alias("_company"), "alert_time", F.explode(F.sequence(bucket("alert_time") - 1, bucket("alert_time") + 1)).alias("_bucket"))
+        close = F.abs(F.unix_micros("event_time") - F.unix_micros("alert_time")) < cooldown_ops.interval_micros(self.cooldown)
+        return mentions.join(near, (F.col("company") == F.col("_company")) & (bucket("event_time") == F.col("_bucket")) & close, "left_anti")
+
     # -- results ---------------------------------------------------------------
 
     def alerts(self, spark: SparkSession) -> DataFrame:
@@ -284,9 +303,13 @@ class LivePipeline:
             return spark.createDataFrame([], "partition int, offset long, company string, alert_time timestamp, message binary")
         return alerts.drop(BATCH_COLUMN)
 
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The stored mentions, partitioned by ``event_date``."""
+        return spark.read.parquet(self.path("store")).drop(BATCH_COLUMN)
+
     def labelled(self, spark: SparkSession) -> DataFrame:
         """Stored rows with ``alerted`` from the cooldown."""
-        store = spark.read.parquet(self.path("store")).drop(BATCH_COLUMN)
+        store = self.stored(spark)
         alerted = self.alerts(spark).select("partition", "offset", F.lit(True).alias("alerted"))
         return store.join(alerted, ["partition", "offset"], "left").withColumn("alerted", F.coalesce(F.col("alerted"), F.lit(False)))
 

@@ -42,10 +42,13 @@ def test_prompt_alerts_come_with_their_batch(spark):
     live = LivePipeline(run_dir(spark, "prompt-test"), prompt=True)
     live.process(mentions(spark, [0, 5, 20]), 0)
     assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2]
-    # Redelivered, late, within the cooldown, and after it.
+    # Redelivered, late but clear of all alerts, within the cooldown, and after it.
     live.process(mentions(spark, [20, 10, 25, 40], first=2), 1)
     live.flush(spark)
-    assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2, 5]
+    assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2, 3, 5]
+    # Late and less than the cooldown before an alert, then exactly the cooldown after one.
+    live.process(mentions(spark, [32, 49], first=6), 2)
+    assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2, 3, 5, 7]
 
 
 @pytest.mark.parametrize("labelled", [False, True])
