@@ -77,9 +77,13 @@ def _signed(x) -> int:
 
 
 def _sketch(found: np.ndarray) -> tuple:
-    """Size of a set, 128 bits that stand for it, and its first shingles."""
+    """Size of a set, 128 bits that stand for it, and its first shingles.
+
+    Light sets look for most of their shingles in others, so every set that can
+    link with one lists all of its own.
+    """
     n = len(found)
-    first = n if n <= MOST_LIGHT else n + PERCENT * -n // 100 + int(_margin(n)) + 1
+    first = n if n <= MOST_LIGHT * 100 // PERCENT else n + PERCENT * -n // 100 + int(_margin(n)) + 1
     return n, _signed(mix(found).sum(dtype=np.uint64)), _signed(mix(found ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)), found[:first]
 
 

@@ -42,6 +42,14 @@ def test_similar_texts_match_all_pairs(docs, none):
     assert jaccard.similar_texts(none).count() == 0
 
 
+def test_lone_pairs_link_at_every_size(spark):
+    # Numbers of shingles; a text has four more words.
+    sizes = [(20, 25), (23, 24), (24, 25), (24, 30), (25, 26), (30, 31), (31, 38)]
+    rows = [(2 * i + j, " ".join(f"p{i}w{k}" for k in range(n + 4))) for i, pair in enumerate(sizes) for j, n in enumerate(pair)]
+    got = {r.doc_id: r.component_id for r in jaccard.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i in range(2 * len(sizes))}
+
+
 def test_packing_keeps_every_token_once(docs, none):
     from tokenizers import Tokenizer
 
