@@ -1,82 +1,93 @@
 """Remove passages of several lines that a corpus holds more than once.
 
-Each text is cut between lines where a rolling hash over neighbouring lines
-says so.  The cuts depend on nothing further away, so a passage is cut alike
-wherever it stands.  The first copy of a repeated chunk stays.
+Every two neighbouring lines of a text are looked up in the whole corpus, and
+those found elsewhere are joined into passages.  So a passage is found from its
+first line to its last, whatever stands around it.  The first copy stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from brandlens.llm.common import stored, table
 
-CHUNK_LINES = 2  # mean number of lines between cuts
 LONG_LINE = 50  # words from which a line is a passage of its own
-LEAST_WORDS = 20  # shorter chunks are too common to be copies
-CUT = "\x01"
+LEAST_WORDS = 20  # shorter passages are too common to be copies
+LINE_START = r"(?<=\n)(?=[^\S\n]*\S)"
 
 
 def _words(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
-def chunks(text: Column, chunk_lines: int = CHUNK_LINES) -> Column:
-    """``text`` cut into chunks of whole lines; joined, they give the text again.
+def split_lines(text: Column) -> Column:
+    """The lines of ``text``, each with its line break and the blank lines after it; joined, they give the text again."""
+    return F.split(text, LINE_START)
 
-    A text that holds the control character U+0001 stays in one piece.
-    """
-    lines = F.split(text, "\n")
-    following = F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))
-
-    def ended(line: Column, after: Column) -> Column:
-        cut = (F.pmod(F.xxhash64(line, after), F.lit(chunk_lines)) == 0) | (_words(line) >= LONG_LINE) | (_words(after) >= LONG_LINE)
-        return F.when(after.isNull(), line).when(cut, F.concat(line, F.lit("\n" + CUT))).otherwise(F.concat(line, F.lit("\n")))
-
-    marked = F.array_join(F.zip_with(lines, following, ended), "")
-    return F.when(F.contains(text, F.lit(CUT)), F.array(text)).otherwise(F.split(marked, CUT))
 
+def _spans(texts: DataFrame) -> DataFrame:
+    """All pairs of neighbouring lines, and all long lines, of ``texts`` (``key``, ``content``, ``body``).
 
-def _countable(chunk: Column) -> Column:
-    """Whether a chunk is a passage: several lines, or one long line."""
-    several = chunk.contains("\n") & (_words(chunk) >= LEAST_WORDS)
-    return several | (_words(chunk) >= LONG_LINE)
+    Returns ``key``, ``content``, ``n`` (the first line), ``width`` (how many
+    lines), ``words``, ``words after`` (of the second line) and ``digest``.
+    """
+    # The last line of a text has no line break, wherever its copies stand.
+    lines = F.transform(split_lines(F.col("body")), lambda line: F.rtrim(line, F.lit(" \t\r\n")))
+    # Exploding an array of one keeps Spark from splitting the text again for each use.
+    split = texts.select("key", "content", F.explode(F.array(lines)).alias("lines"))
+    following = F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))
+    each = split.select("key", "content", F.posexplode(F.arrays_zip(F.col("lines").alias("line"), following.alias("after"))).alias("n", "both"))
+    each = each.select("key", "content", "n", F.col("both.line").alias("line"), F.col("both.after").alias("after"), _words(F.col("both.line")).alias("words"))
 
+    def span(width: int, words_after: Column, *content: Column) -> Column:
+        digest = F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(width), *content).alias("b"))
+        return F.struct(F.lit(width).alias("width"), words_after.alias("words after"), digest.alias("digest"))
 
-def _digest(chunk: Column) -> Column:
-    return F.struct(F.xxhash64(chunk).alias("a"), F.xxhash64(F.lit(1), chunk).alias("b"))
+    pair = F.when(F.col("after").isNotNull(), span(2, _words(F.col("after")), F.col("line"), F.col("after")))
+    long = F.when(F.col("words") >= LONG_LINE, span(1, F.lit(0), F.col("line")))
+    spans = each.select("key", "content", "n", "words", F.explode(F.array(pair, long)).alias("span")).where("span IS NOT NULL")
+    return spans.select("key", "content", "n", "words", "span.*")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep_emptied: bool = True) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``; all rows and columns stay.
 
-    A passage is a chunk of two or more lines and 20 or more words, or one
-    line of 50 or more words.  Its copy in the document with the smallest key
-    stays (for keys that aren't whole numbers: the smallest hash), and there
+    A passage is a run of two or more lines and 20 or more words, or one line
+    of 50 or more words; blank lines don't count.  Each two neighbouring lines
+    of a run stand elsewhere too.  Their copy in the document with the smallest
+    key stays (for keys that aren't whole numbers: the smallest hash), and there
     the first one.  A null text stays null, and an all-repeated one becomes
     empty, or its row goes without ``keep_emptied``.  Rows that agree in key and text are one document and stay alike.
     """
     number = F.col("key") if isinstance(docs.schema[key].dataType, IntegralType) else F.xxhash64("key")
     body = F.col(text).cast("string")
     content = F.xxhash64(body)
-    pieces = docs.select(F.col(key).alias("key"), content.alias("content"), F.posexplode(chunks(body)).alias("n", "chunk"))
-    # The last line of a text has no line break, wherever its copies stand.
-    pieces = pieces.withColumn("chunk", F.rtrim("chunk", F.lit("\n"))).where(_countable(F.col("chunk")))
-    # The place of a chunk in the corpus as one number: document, then position.
+    spans = _spans(docs.select(F.col(key).alias("key"), content.alias("content"), body.alias("body")))
+    # The place of a line in the corpus as one number: document, then position.
     place = F.coalesce(number, F.lit(-1)).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("n")
-    # Grouping by the chunks themselves compares their bytes.
-    repeated = pieces.groupBy("chunk").agg(F.count("*").alias("copies"), F.min(place).alias("kept")).where("copies > 1")
-    repeated = stored(repeated.select(_digest(F.col("chunk")).alias("digest"), "kept"), "repeated-chunks")
-    copies = pieces.select("key", "content", "n", place.alias("place"), _digest(F.col("chunk")).alias("digest"))
-    copies = copies.join(repeated, "digest").where("place != kept")
-    removed = copies.groupBy(F.col("key").alias("removed key"), F.col("content").alias("removed content")).agg(F.collect_set("n").alias("removed chunks"))
+    repeated = spans.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("kept")).where("copies > 1")
+    repeated = stored(repeated.select("digest", "kept"), "repeated-lines")
+    # A copy that overlaps the first one is part of it.
+    copies = spans.join(repeated, "digest").where(place - F.col("kept") >= F.col("width"))
+
+    # Copies that share a line are one passage.
+    copies = copies.select("key", "content", "n", (F.col("n") + F.col("width") - 1).alias("last"), "words", "words after")
+    before = Window.partitionBy("key", "content").orderBy("n", "last")
+    reached = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    copies = copies.withColumn("starts", F.coalesce(reached < F.col("n"), F.lit(True)).cast("int")).withColumn("new", F.coalesce(F.lag("n").over(before) < F.col("n"), F.lit(True)))
+    copies = copies.withColumn("passage", F.sum("starts").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    passages = copies.groupBy("key", "content", "passage").agg(
+        F.min("n").alias("first"), F.max("last").alias("last"), (F.sum(F.when(F.col("new"), F.col("words")).otherwise(0)) + F.max_by("words after", "last")).alias("words")
+    )
+    removed = passages.where(F.col("words") >= LEAST_WORDS).groupBy(F.col("key").alias("removed key"), F.col("content").alias("removed content"))
+    removed = removed.agg(F.flatten(F.collect_list(F.sequence("first", "last"))).alias("removed lines"))
     joined = docs.join(removed, docs[key].eqNullSafe(F.col("removed key")) & (content == F.col("removed content")), "left")
-    rest = F.array_join(F.filter(chunks(body), lambda chunk, n: ~F.array_contains("removed chunks", n)), "")
-    new_text = F.when(F.col("removed chunks").isNull(), docs[text]).otherwise(F.regexp_replace(rest, r"\n+\z", ""))
+    rest = F.array_join(F.filter(split_lines(body), lambda line, n: ~F.array_contains("removed lines", n)), "")
+    new_text = F.when(F.col("removed lines").isNull(), docs[text]).otherwise(F.regexp_replace(rest, r"\n+\z", ""))
     if not keep_emptied:
-        joined = joined.where(F.col("removed chunks").isNull() | (F.trim(F.replace(rest, F.lit("\n"), F.lit(""))) != ""))
+        joined = joined.where(F.col("removed lines").isNull() | (F.trim(F.replace(rest, F.lit("\n"), F.lit(""))) != ""))
     return joined.select(*[new_text.alias(c) if c == text else docs[c] for c in docs.columns])
 
 

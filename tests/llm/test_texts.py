@@ -117,6 +117,17 @@ def test_repeated_passages_stay_once(spark, none):
     assert lines.without_repeats(none).count() == 0
 
 
+def test_passages_of_several_lines_go_whatever_stands_around_them(spark):
+    def passage(i):
+        return "\n".join(" ".join(f"p{i}w{k}" for k in range(at, at + 11)) for at in range(0, 55, 11))
+
+    rows = [(2 * i + j, f"Before {i} {j}.\n{passage(i)}\n\nAfter {i} {j}.") for i in range(20) for j in range(2)]
+    rows += [(100, "one two\nthree"), (101, "one two\nthree\nfour"), (102, "\n".join(["la " * 9 + "la"] * 4))]
+    got = {r.doc_id: r.text for r in lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {i: f"Before {i // 2} 1.\nAfter {i // 2} 1." if i < 100 and i % 2 else t for i, t in rows}
+    assert got == want | {102: "\n".join(["la " * 9 + "la"] * 2)}
+
+
 def test_held_out_accuracy(spark, medium, docs, none):
     known = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
     found = languages.document_languages(spark, medium).where("held_out").join(known, "doc_id")
