@@ -16,6 +16,7 @@ from brandlens.llm.common import stored, table
 WINDOW = 8  # template words that must match in a row
 COVERAGE = 0.6  # share of a question's windows that a document must hold
 AGREEMENT = 0.95  # share of swapped words that must follow one renaming
+NEAR = 8  # words by which parts of one copy may be shifted against each other
 
 # Marks stand before a word and come from Unicode's private area.
 NAME_MARK, NUMBER_MARK, UNIT_MARK, AFTER_MARKS = "\uE000", "\uE001", "\uE002", "\uE003"
@@ -66,7 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Returns ``key``, ``item``, ``coverage`` (share of the question's windows
     found in the document) and ``agreement`` (share of its swapped words that
-    follow one renaming; 1 without any).  Questions of fewer than ``width``
+    follow one renaming; 1 without any), both of its best copy there.  Questions of fewer than ``width``
     words say too little and are not looked for.  Null texts hold nothing.
     Rows with the same key count as one document, null included; repeated
     questions count once for each id.  Other columns are ignored.
@@ -75,19 +76,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
     asked = stored(asked.select(F.col("id").alias("item"), F.col("at").alias("place"), "template", F.col("slots").alias("asked"), "windows").distinct(), "benchmark-windows")
     found = windows(docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")), width).drop("windows")
-    # One match for each window of a question is enough, however often a document repeats it.
-    hits = found.join(asked, "template").groupBy("id", "item", "place", "windows").agg(F.first("slots").alias("slots"), F.first("asked").alias("asked"))
+    # A document may hold a question several times, with other words each.  So matches are judged by where the
+    # question would start: at one word, and within a few words if some were put in or left out (in two
+    # overlapping grids).  All matches together find copies that are further apart.
+    start = (F.col("at") - F.col("place")).cast("long")
+    starts = [F.lit(0), start, F.floor(start / NEAR), F.floor((start + NEAR // 2) / NEAR)]
+    parts = F.array(*[F.struct(F.lit(kind).alias("kind"), value.cast("long").alias("start")) for kind, value in enumerate(starts)])
+    hits = found.join(asked, "template").select("id", "item", "place", "windows", "slots", "asked", F.explode(parts).alias("part"))
+    # One match for each window of a question is enough, however often a part repeats it.
+    hits = hits.groupBy("id", "item", "part", "place", "windows").agg(F.first("slots").alias("slots"), F.first("asked").alias("asked"))
     hits = stored(hits, "benchmark-hits")
-    covered = hits.groupBy("id", "item").agg((F.count("*") / F.max("windows")).alias("coverage")).where(F.col("coverage") >= coverage)
-    pairs = hits.where("size(asked) > 0").select("id", "item", F.inline(F.arrays_zip("asked", "slots"))).groupBy("id", "item", "asked", "slots").count()
+    covered = hits.groupBy("id", "item", "part").agg((F.count("*") / F.max("windows")).alias("coverage")).where(F.col("coverage") >= coverage)
+    pairs = hits.where("size(asked) > 0").select("id", "item", "part", F.inline(F.arrays_zip("asked", "slots"))).groupBy("id", "item", "part", "asked", "slots").count()
     # One renaming: each word of the question always turns into the same word, and no two into one.
-    forth = pairs.groupBy("id", "item", "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    back = pairs.groupBy("id", "item", "slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    agreed = forth.select("id", "item", "most", "all").unionByName(back.select("id", "item", "most", "all"))
-    agreed = agreed.groupBy("id", "item").agg((F.sum("most") / F.sum("all")).alias("agreement"))
-    same = [covered["id"].eqNullSafe(agreed["id"]), covered["item"].eqNullSafe(agreed["item"])]
+    forth = pairs.groupBy("id", "item", "part", "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    back = pairs.groupBy("id", "item", "part", "slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    agreed = forth.select("id", "item", "part", "most", "all").unionByName(back.select("id", "item", "part", "most", "all"))
+    agreed = agreed.groupBy("id", "item", "part").agg((F.sum("most") / F.sum("all")).alias("agreement"))
+    same = [covered["id"].eqNullSafe(agreed["id"]), covered["item"].eqNullSafe(agreed["item"]), covered["part"] == agreed["part"]]
     joined = covered.join(agreed, same, "left").select(covered["id"], covered["item"], "coverage", F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
-    return joined.where(F.col("agreement") >= agreement).select(F.col("id").alias(key), F.col("item").alias(item), "coverage", "agreement")
+    leaks = joined.where(F.col("agreement") >= agreement).groupBy("id", "item").agg(F.max(F.struct("coverage", "agreement")).alias("best"))
+    return leaks.select(F.col("id").alias(key), F.col("item").alias(item), "best.coverage", "best.agreement")
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

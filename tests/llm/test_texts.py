@@ -107,6 +107,13 @@ def test_changed_questions_are_found_if_names_correspond(spark, none):
     assert decontamination.find_leaks(none, asked).count() == 0
 
 
+def test_questions_are_found_after_a_variant_of_their_start(spark):
+    asked = spark.createDataFrame([(1, "So Mia has 2 apples and gives 1 to Ben, then Mia buys 4 kg more at the shop")], "item_id long, text string")
+    text = "So Tom has 7 apples and gives 9 to Eva, then Tom buys. So Mia has 2 apples and gives 1 to Ben, then Mia buys 4 kg more at the shop"
+    docs = spark.createDataFrame([(0, text)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.coverage, r.agreement) for r in decontamination.find_leaks(docs, asked).collect()] == [(0, 1, 1.0, 1.0)]
+
+
 def test_repeated_passages_stay_once(spark, none):
     long_line = " ".join(f"w{i}" for i in range(60))
     texts = ["Start one.\n" + long_line + "\nEnd one.", "Start two.\n" + long_line + "\nEnd two.", long_line, "short\nlines", "short\nlines", None, "a\x01b"]
