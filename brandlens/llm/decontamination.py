@@ -3,7 +3,7 @@
 Words that a question could have swapped are marked with their type.  In the
 template of a text only the marks remain of them, and windows of template words
 are joined by hash.  Where a document holds most of a question's template, the
-swapped words must correspond one to one; otherwise the two only look alike.
+swapped words must follow one renaming; otherwise the two only look alike.
 """
 
 from __future__ import annotations
@@ -40,23 +40,32 @@ def marked_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(marked), rf"[^\p{{L}}\p{{M}}\p{{N}}{MARKS}]+"), lambda w: w != "")
 
 
-def windows(texts: DataFrame, width: int) -> DataFrame:
+def windows(texts: DataFrame, width: int, numbered: bool = False) -> DataFrame:
     """Every run of ``width`` template words in ``texts`` (``id``, ``text``).
 
     Returns ``id``, ``at`` (its number), ``template`` (its hash), ``slots``
-    (the marked words in it, null if there are none) and ``windows`` (how many
+    (the marked words in it, null if there are none; if ``numbered``, each as
+    ``word`` with ``n``, its place in the text) and ``windows`` (how many
     the text has).
     """
     split = texts.select("id", F.explode(F.array(marked_words(F.col("text")))).alias("words"))
     count = F.size("words") - (width - 1)
     template = F.transform("words", lambda w: F.when(w >= NAME_MARK, F.when(w < AFTER_MARKS, F.substring(w, 1, 1)).otherwise(w)).otherwise(w))
     both = split.where(count > 0).select("id", "words", count.alias("windows"), F.exists("words", lambda w: (w >= NAME_MARK) & (w < AFTER_MARKS)).alias("has_slots"), F.explode(F.array(template)).alias("template"))
+
+    def slots(i: Column) -> Column:
+        words = F.slice("words", i, width)
+        if not numbered:
+            return F.filter(words, lambda w: (w >= NAME_MARK) & (w < AFTER_MARKS))
+        placed = F.transform(words, lambda w, j: F.struct(w.alias("word"), (i + j - 1).alias("n")))
+        return F.filter(placed, lambda x: (x["word"] >= NAME_MARK) & (x["word"] < AFTER_MARKS))
+
     each = F.transform(
         F.sequence(F.lit(1), F.col("windows")),
         lambda i: F.struct(
             (i - 1).alias("at"),
             F.xxhash64(F.slice("template", i, width)).alias("template"),
-            F.when(F.col("has_slots"), F.filter(F.slice("words", i, width), lambda w: (w >= NAME_MARK) & (w < AFTER_MARKS))).alias("slots"),
+            F.when(F.col("has_slots"), slots(i)).alias("slots"),
         ),
     )
     return both.select("id", "windows", F.inline(each))
@@ -72,7 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     Rows with the same key count as one document, null included; repeated
     questions count once for each id.  Other columns are ignored.
     """
-    asked = windows(benchmark.select(F.col(item).alias("id"), F.col(text).alias("text")).distinct(), width)
+    asked = windows(benchmark.select(F.col(item).alias("id"), F.col(text).alias("text")).distinct(), width, numbered=True)
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
     asked = stored(asked.select(F.col("id").alias("item"), F.col("at").alias("place"), "template", F.col("slots").alias("asked"), "windows").distinct(), "benchmark-windows")
     found = windows(docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")), width).drop("windows")
@@ -87,10 +96,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     hits = hits.groupBy("id", "item", "part", "place", "windows").agg(F.first("slots").alias("slots"), F.first("asked").alias("asked"))
     hits = stored(hits, "benchmark-hits")
     covered = hits.groupBy("id", "item", "part").agg((F.count("*") / F.max("windows")).alias("coverage")).where(F.col("coverage") >= coverage)
-    pairs = hits.where("size(asked) > 0").select("id", "item", "part", F.inline(F.arrays_zip("asked", "slots"))).groupBy("id", "item", "part", "asked", "slots").count()
-    # One renaming: each word of the question always turns into the same word, and no two into one.
+    pairs = hits.where("size(asked) > 0").select("id", "item", "part", F.inline(F.arrays_zip("asked", "slots"))).distinct()
+    # Each place in the question counts once, in however many windows it stands.
+    pairs = pairs.groupBy("id", "item", "part", F.col("asked.word").alias("asked"), "slots").count()
+    # One renaming: each word of the question always turns into the same word, and no two names into one.
+    # Two numbers or units can well become the same.
     forth = pairs.groupBy("id", "item", "part", "asked").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-    back = pairs.groupBy("id", "item", "part", "slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    back = pairs.where(F.col("asked").startswith(NAME_MARK)).groupBy("id", "item", "part", "slots").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
     agreed = forth.select("id", "item", "part", "most", "all").unionByName(back.select("id", "item", "part", "most", "all"))
     agreed = agreed.groupBy("id", "item", "part").agg((F.sum("most") / F.sum("all")).alias("agreement"))
     same = [covered["id"].eqNullSafe(agreed["id"]), covered["item"].eqNullSafe(agreed["item"]), covered["part"] == agreed["part"]]

@@ -114,6 +114,12 @@ def test_questions_are_found_after_a_variant_of_their_start(spark):
     assert [(r.doc_id, r.item_id, r.coverage, r.agreement) for r in decontamination.find_leaks(docs, asked).collect()] == [(0, 1, 1.0, 1.0)]
 
 
+def test_two_numbers_of_a_question_may_become_one(spark):
+    asked = spark.createDataFrame([(1, "So Mia has 2 apples and gives 1 to Ben, then Mia buys 4 kg more at the shop")], "item_id long, text string")
+    docs = spark.createDataFrame([(0, "So Tom has 7 apples and gives 7 to Eva, then Tom buys 7 kg more at the shop")], "doc_id long, text string")
+    assert [r.agreement for r in decontamination.find_leaks(docs, asked).collect()] == [1.0]
+
+
 def test_repeated_passages_stay_once(spark, none):
     long_line = " ".join(f"w{i}" for i in range(60))
     texts = ["Start one.\n" + long_line + "\nEnd one.", "Start two.\n" + long_line + "\nEnd two.", long_line, "short\nlines", "short\nlines", None, "a\x01b"]
