@@ -71,20 +71,40 @@ def windows(texts: DataFrame, width: int, numbered: bool = False) -> DataFrame:
     return both.select("id", "windows", F.inline(each))
 
 
+def short_leaks(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """Pairs of a document and a question of fewer than ``width`` words that it holds word for word (``id``, ``item``)."""
+    plain = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    asked = benchmark.select(F.col("id").alias("item"), plain.alias("words")).where(F.size("words").between(1, width - 1))
+    lengths = sorted(r[0] for r in asked.select(F.size("words")).distinct().collect())
+    asked = asked.select("item", F.xxhash64("words").alias("run")).distinct()
+    if not lengths:
+        return docs.select("id").join(asked.select("item")).limit(0)
+
+    def of(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("words") - (n - 1))
+        return F.when(F.size("words") >= n, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, n)))).otherwise(F.array().cast("array<bigint>"))
+
+    split = docs.select("id", F.explode(F.array(plain)).alias("words"))
+    runs = [of(n) for n in lengths]
+    return split.select("id", F.explode(F.array_distinct(F.concat(*runs))).alias("run")).join(asked, "run").select("id", "item").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", width: int = WINDOW, coverage: float = COVERAGE, agreement: float = AGREEMENT) -> DataFrame:
     """Pairs of a document and a benchmark question that it holds.
 
     Returns ``key``, ``item``, ``coverage`` (share of the question's windows
     found in the document) and ``agreement`` (share of its swapped words that
     follow one renaming; 1 without any), both of its best copy there.  Questions of fewer than ``width``
-    words say too little and are not looked for.  Null texts hold nothing.
+    words say too little to be known by their template and must stand there word for word.  Null texts hold nothing.
     Rows with the same key count as one document, null included; repeated
     questions count once for each id.  Other columns are ignored.
     """
-    asked = windows(benchmark.select(F.col(item).alias("id"), F.col(text).alias("text")).distinct(), width, numbered=True)
+    questions = benchmark.select(F.col(item).alias("id"), F.col(text).alias("text")).distinct()
+    texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    asked = windows(questions, width, numbered=True)
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
     asked = stored(asked.select(F.col("id").alias("item"), F.col("at").alias("place"), "template", F.col("slots").alias("asked"), "windows").distinct(), "benchmark-windows")
-    found = windows(docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")), width).drop("windows")
+    found = windows(texts, width).drop("windows")
     # A document may hold a question several times, with other words each.  So matches are judged by where the
     # question would start: at one word, and within a few words if some were put in or left out (in two
     # overlapping grids).  All matches together find copies that are further apart.
@@ -107,7 +127,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     agreed = agreed.groupBy("id", "item", "part").agg((F.sum("most") / F.sum("all")).alias("agreement"))
     same = [covered["id"].eqNullSafe(agreed["id"]), covered["item"].eqNullSafe(agreed["item"]), covered["part"] == agreed["part"]]
     joined = covered.join(agreed, same, "left").select(covered["id"], covered["item"], "coverage", F.coalesce("agreement", F.lit(1.0)).alias("agreement"))
-    leaks = joined.where(F.col("agreement") >= agreement).groupBy("id", "item").agg(F.max(F.struct("coverage", "agreement")).alias("best"))
+    short = short_leaks(texts, questions, width).select("id", "item", F.lit(1.0).alias("coverage"), F.lit(1.0).alias("agreement"))
+    leaks = joined.where(F.col("agreement") >= agreement).select("id", "item", "coverage", "agreement").unionByName(short)
+    leaks = leaks.groupBy("id", "item").agg(F.max(F.struct("coverage", "agreement")).alias("best"))
     return leaks.select(F.col("id").alias(key), F.col("item").alias(item), "best.coverage", "best.agreement")
 
 

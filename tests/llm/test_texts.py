@@ -120,6 +120,13 @@ def test_two_numbers_of_a_question_may_become_one(spark):
     assert [r.agreement for r in decontamination.find_leaks(docs, asked).collect()] == [1.0]
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    asked = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "How many legs has a spider?"), (3, "")], "item_id long, text string")
+    texts = ["Quiz: who wrote Hamlet? Shakespeare.", "Who wrote Emma? How many legs has a spider", "How many legs has a beetle?", "Who", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, asked).collect()) == [(0, 1), (1, 2)]
+
+
 def test_repeated_passages_stay_once(spark, none):
     long_line = " ".join(f"w{i}" for i in range(60))
     texts = ["Start one.\n" + long_line + "\nEnd one.", "Start two.\n" + long_line + "\nEnd two.", long_line, "short\nlines", "short\nlines", None, "a\x01b"]
