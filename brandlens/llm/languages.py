@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brandlens.llm.common import table
+from brandlens.llm.common import stored, table
 from brandlens.llm.ngrams import mark_ngrams, text_bytes
 
 LENGTHS = (1, 2, 3)
 FEATURES = 1 << 14
 LANDMARKS = 128
-SAMPLE = 3000  # labelled texts that the model is fitted on, about
+SAMPLE = 3000  # labelled texts that the model is fitted on, at most
 RIDGE = 1e-3
 UNKNOWN = "und"
 BATCH = 64
@@ -117,10 +117,20 @@ def sampled(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key), F.lit(max(1, rows.count()))) < size)
 
 
+def distinct_sample(rows: DataFrame, size: int) -> DataFrame:
+    """``size`` distinct ``rows`` at most, chosen by the hash of all their columns; all, if there are fewer."""
+    place = F.xxhash64(*rows.columns)
+    number = rows.agg(F.approx_count_distinct(place)).first()[0]
+    # The number is an estimate, so somewhat more rows are read than needed.
+    near = stored(rows.where(F.pmod(place, F.lit(max(1, number))) < size * 3 // 2).distinct(), "sampled-rows")
+    last = near.select(place.alias("place")).orderBy("place").limit(size).agg(F.max("place")).first()[0]
+    return near.where(place <= F.lit(last))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of those with a known one."""
     docs = table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    model = fit(sampled(docs.where(~held_out).where("lang IS NOT NULL"), SAMPLE))
+    model = fit(distinct_sample(docs.where(~held_out).where("lang IS NOT NULL").select("doc_id", "lang", "text"), SAMPLE))
     out = predict(docs, model)
     return out.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

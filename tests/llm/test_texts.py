@@ -148,6 +148,15 @@ def test_passages_of_several_lines_go_whatever_stands_around_them(spark):
     assert got == want | {102: "\n".join(["la " * 9 + "la"] * 2)}
 
 
+def test_samples_are_bounded_without_ids(spark, none):
+    rows = [(None, f"text {i}") for i in range(500)] + [(7, f"more {i}") for i in range(500)] + [(None, "copy")] * 500
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = languages.distinct_sample(table, 100).collect()
+    assert len(got) == len(set(got)) == 100 and 20 < sum(r.doc_id == 7 for r in got) < 80
+    assert languages.distinct_sample(table, 2000).count() == 1001
+    assert languages.distinct_sample(none, 100).count() == 0
+
+
 def test_held_out_accuracy(spark, medium, docs, none):
     known = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
     found = languages.document_languages(spark, medium).where("held_out").join(known, "doc_id")
