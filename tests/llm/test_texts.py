@@ -157,6 +157,13 @@ def test_samples_are_bounded_without_ids(spark, none):
     assert languages.distinct_sample(none, 100).count() == 0
 
 
+def test_passages_go_from_texts_with_control_characters(spark):
+    # A control character put in for the test.
+    passage = "\n".join(" ".join(f"c{n}w{k}" for k in range(12)) for n in range(4))
+    docs = spark.createDataFrame([(0, "First.\n" + passage), (1, "Sec\x01ond.\n" + passage + "\nEnd.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeats(docs).collect()} == {0: "First.\n" + passage, 1: "Sec\x01ond.\nEnd."}
+
+
 def test_held_out_accuracy(spark, medium, docs, none):
     known = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
     found = languages.document_languages(spark, medium).where("held_out").join(known, "doc_id")
