@@ -24,37 +24,52 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]
 
 
-def encode(values: np.ndarray) -> np.ndarray:
-    """The words (unsigned, 64 bits) that hold ``values`` (unsigned, up to 64 bits)."""
+def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The words (unsigned, 64 bits) that hold ``values`` (unsigned, up to 64 bits).
+
+    No word crosses from one ``block`` of values to the next.  Also returns the
+    number of the first word of each block.
+    """
     values = values.astype(np.uint64)
+    starts = np.arange(0, len(values), block or max(1, len(values)))
     bits = _bits(values)
     big = bits > 60
     if big.any():
+        extra = np.cumsum(big)
+        starts += extra[starts] - big[starts]
         values = np.repeat(values, 1 + big)
-        low = np.flatnonzero(big) + np.arange(big.sum())
+        low = np.flatnonzero(big) + np.arange(extra[-1])
         values[low + 1] >>= np.uint64(60)
         values[low] &= _PAYLOAD
         bits = _bits(values)
         bits[low] = 61
     n = len(values)
-    at = np.arange(n)
+    stops = np.append(starts[1:], n)[: len(starts)]
+    at = np.arange(n, dtype=np.int32)
+    room = np.repeat(stops, stops - starts).astype(np.int32) - at
     selectors = np.full(n, ESCAPE)
+    of_width = np.bincount(bits, minlength=62).cumsum()
     for selector in range(len(COUNTS) - 1, -1, -1):
-        # The next number that is too wide for this selector's fields.
-        too_wide = np.minimum.accumulate(np.where(bits > 60 // COUNTS[selector], at, n)[::-1])[::-1]
-        selectors[too_wide - at >= COUNTS[selector]] = selector
-    steps, firsts, i = _STEPS[selectors].tolist(), [], 0
-    while i < n:
-        firsts.append(i)
-        i += steps[i]
-    starts = np.array(firsts, np.int64)
-    selectors = selectors[starts]
+        count = COUNTS[selector]
+        if of_width[60 // count] >= count:
+            # The next number that is too wide for this selector's fields.
+            too_wide = np.minimum.accumulate(np.where(bits > 60 // count, at, np.int32(n))[::-1])[::-1]
+            selectors[(too_wide - at >= count) & (room >= count)] = selector
+    # Word by word, in all blocks at once.
+    steps, is_first = _STEPS[selectors], np.zeros(n, bool)
+    here, end = starts, stops
+    while len(here):
+        is_first[here] = True
+        here = here + steps[here]
+        here, end = here[here < end], end[here < end]
+    firsts = np.flatnonzero(is_first)
+    selectors = selectors[firsts]
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors):
         count, shifts = _FIELDS[selector]
         own = selectors == selector
-        words[own] |= np.bitwise_or.reduce(values[starts[own][:, None] + np.arange(count)] << shifts, axis=1)
-    return words
+        words[own] |= np.bitwise_or.reduce(values[firsts[own][:, None] + np.arange(count)] << shifts, axis=1)
+    return words, np.searchsorted(firsts, starts)
 
 
 def decode(words: np.ndarray) -> np.ndarray:

@@ -37,23 +37,61 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1  # follows every document
 FILE_IDS = 8 << 20  # ids from which a file is full; a document is never divided
 BLOCK_IDS = 8192
+IDS_AT_ONCE = 128 * BLOCK_IDS
 MAGIC = 0x3153444E454B4F54
 HEADER_WORDS = 8
+WORD_END = "</w>"  # how the vocabulary writes the end of a word
+WORDS_AT_ONCE = 1024
+# Punctuation after a word is a word of its own for the tokenizer.
+PART_PUNCTUATION = (r"(\pL)([.,;:!?%*#&)]+)(\s|$)", r"\1 \2\3")
 END_WORD = "\0" * 8
 
 
 class LowerCaseEncoder(WordEncoder):
-    """Encodes texts with a vocabulary that drops white space, so each word between white space stands for itself."""
+    """Encodes texts with a vocabulary that drops white space and marks the ends of words.
+
+    A word of letters stands for itself there, so each distinct one is encoded
+    once, many new ones at a time.
+    """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._encoding = self
+        entries = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(entries.values()) + 1, bool)
+        self._ends_word[[i for token, i in entries.items() if token.endswith(WORD_END)]] = True
         self._forget()
 
-    def encode_ordinary(self, word: str) -> list[int]:
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        first, lengths = len(self._starts), np.diff(ends, prepend=0)
+        self._starts.frombytes((len(self._ids) + ends - lengths).astype(np.int64).tobytes())
+        self._lengths.frombytes(lengths.astype(np.int64).tobytes())
+        self._ids.frombytes(ids.tobytes())
+        self._index.update(zip(words, range(first, first + len(words))))
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _codes(self, words: list[str]) -> np.ndarray:
+        index = self._index
+        new = [word for word in words if word not in index]
+        # The vocabulary ignores case; other letters than A-Z may combine with accents first.
+        spelled = {word: word.lower() if word.isascii() else word for word in new if word.isalpha()}
+        letters = [word for word in dict.fromkeys(spelled.values()) if word not in index]
+        for at in range(0, len(letters), WORDS_AT_ONCE):
+            part = letters[at : at + WORDS_AT_ONCE]
+            ids = self._ids_of(" ".join(part))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            # Should the tokenizer know a letter that Python doesn't, or the reverse, the words are encoded one by one.
+            if len(ends) == len(part):
+                self._remember(part, ids, ends)
+        index.update([(word, index[lower]) for word, lower in spelled.items() if lower in index])
+        for word in new:
+            if word not in index:
+                ids = self._ids_of(word)
+                self._remember([word], ids, np.array([len(ids)]))
+        return np.fromiter(map(index.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit numbers; null counts as empty."""
@@ -66,7 +104,7 @@ class LowerCaseEncoder(WordEncoder):
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         if len(self._index) > CACHED_WORDS:
             self._forget()
-        lists = pc.ascii_split_whitespace(texts)
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, *PART_PUNCTUATION))
         ends = lists.offsets.to_numpy().astype(np.int64)
         words = pc.dictionary_encode(lists.flatten())
         codes = self._codes(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
@@ -86,12 +124,16 @@ def _encoder(vocabulary: str) -> LowerCaseEncoder:
 def to_bytes(place: int, keys: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
     """One file without its last word; documents without a key come first."""
     known = np.array([k for k in keys if k is not None], np.int64).astype(np.uint64)
-    key_words = simple8b.encode(np.diff(known, prepend=np.uint64(0)))
-    length_words = simple8b.encode(np.array(lengths, np.uint64))
-    blocks = [simple8b.encode(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
-    starts = np.cumsum([0, *map(len, blocks)])[:-1]
-    header = [MAGIC, place, len(keys) - len(known), len(keys), len(ids), len(key_words), len(length_words), len(blocks)]
-    return np.concatenate([np.array(header, "<u8"), key_words, length_words, starts.astype("<u8"), *blocks]).astype("<u8").tobytes()
+    key_words, _ = simple8b.encode(np.diff(known, prepend=np.uint64(0)))
+    length_words, _ = simple8b.encode(np.array(lengths, np.uint64))
+    parts, starts, n_words = [], [], 0
+    for at in range(0, len(ids), IDS_AT_ONCE):
+        words, firsts = simple8b.encode(ids[at : at + IDS_AT_ONCE], BLOCK_IDS)
+        parts.append(words)
+        starts += (firsts + n_words).tolist()
+        n_words += len(words)
+    header = [MAGIC, place, len(keys) - len(known), len(keys), len(ids), len(key_words), len(length_words), len(starts)]
+    return np.concatenate([np.array(part, "<u8") for part in (header, key_words, length_words, starts, *parts)]).tobytes()
 
 
 class TokenFile:

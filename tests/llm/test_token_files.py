@@ -13,16 +13,19 @@ from brandlens.llm import simple8b, token_files
 TEXTS = ["The Cat's 42 mats", "", None, " \t\n ", "naïve café É́ 　x", "a<|endoftext|>b <|startoftext|>", "x\x0by\x0cz\x1c\x85w", "word " * 30_000, "y" * 20_000, "once", "once", "Ά ΣΑΣ ΟΔΟΣ", "e ́ áb"]
 
 
-@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=300))
+@given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=300), st.integers(1, 90))
 @settings(max_examples=200, deadline=None)
-def test_numbers_of_any_size_come_back(values):
-    words = simple8b.encode(np.array(values, np.uint64))
+def test_numbers_of_any_size_come_back(values, block):
+    words, firsts = simple8b.encode(np.array(values, np.uint64), block)
     assert simple8b.decode(words).tolist() == values
+    # Each block can be read alone.
+    parts = np.split(words, firsts[1:])
+    assert all(simple8b.decode(part).tolist() == values[i * block : (i + 1) * block] for i, part in enumerate(parts))
 
 
 def test_small_numbers_share_words():
-    assert len(simple8b.encode(np.ones(600, np.uint64))) == 10
-    assert len(simple8b.encode(np.full(40, 30_000, np.uint64))) == 10
+    assert len(simple8b.encode(np.ones(600, np.uint64))[0]) == 10
+    assert len(simple8b.encode(np.full(40, 30_000, np.uint64))[0]) == 10
 
 
 def test_a_file_gives_single_documents():
