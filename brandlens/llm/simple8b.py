@@ -47,14 +47,14 @@ def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np
     stops = np.append(starts[1:], n)[: len(starts)]
     at = np.arange(n, dtype=np.int32)
     room = np.repeat(stops, stops - starts).astype(np.int32) - at
-    selectors = np.full(n, ESCAPE)
+    selectors = np.full(n, ESCAPE, np.int8)
     of_width = np.bincount(bits, minlength=62).cumsum()
     for selector in range(len(COUNTS) - 1, -1, -1):
         count = COUNTS[selector]
         if of_width[60 // count] >= count:
             # The next number that is too wide for this selector's fields.
             too_wide = np.minimum.accumulate(np.where(bits > 60 // count, at, np.int32(n))[::-1])[::-1]
-            selectors[(too_wide - at >= count) & (room >= count)] = selector
+            np.putmask(selectors, np.minimum(too_wide - at, room) >= count, selector)
     # Word by word, in all blocks at once.
     steps, is_first = _STEPS[selectors], np.zeros(n, bool)
     here, end = starts, stops

@@ -30,7 +30,7 @@ from pyspark.sql.types import IntegralType
 
 from brandlens.llm import simple8b
 from brandlens.llm.common import table
-from brandlens.llm.tokens import CACHED_WORDS, SLICE_BYTES, WordEncoder
+from brandlens.llm.tokens import SLICE_BYTES, WordEncoder
 from brandlens.session import run_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -42,6 +42,7 @@ MAGIC = 0x3153444E454B4F54
 HEADER_WORDS = 8
 WORD_END = "</w>"  # how the vocabulary writes the end of a word
 WORDS_AT_ONCE = 1024
+CACHED_WORDS = 900_000
 # Punctuation after a word is a word of its own for the tokenizer.
 PART_PUNCTUATION = (r"(\pL)([.,;:!?%*#&)]+)(\s|$)", r"\1 \2\3")
 END_WORD = "\0" * 8
@@ -71,14 +72,12 @@ class LowerCaseEncoder(WordEncoder):
         self._index.update(zip(words, range(first, first + len(words))))
 
     def _ids_of(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _codes(self, words: list[str]) -> np.ndarray:
         index = self._index
         new = [word for word in words if word not in index]
-        # The vocabulary ignores case; other letters than A-Z may combine with accents first.
-        spelled = {word: word.lower() if word.isascii() else word for word in new if word.isalpha()}
-        letters = [word for word in dict.fromkeys(spelled.values()) if word not in index]
+        letters = [word for word in new if word.isalpha()]
         for at in range(0, len(letters), WORDS_AT_ONCE):
             part = letters[at : at + WORDS_AT_ONCE]
             ids = self._ids_of(" ".join(part))
@@ -86,7 +85,6 @@ class LowerCaseEncoder(WordEncoder):
             # Should the tokenizer know a letter that Python doesn't, or the reverse, the words are encoded one by one.
             if len(ends) == len(part):
                 self._remember(part, ids, ends)
-        index.update([(word, index[lower]) for word, lower in spelled.items() if lower in index])
         for word in new:
             if word not in index:
                 ids = self._ids_of(word)
@@ -108,10 +106,10 @@ class LowerCaseEncoder(WordEncoder):
         ends = lists.offsets.to_numpy().astype(np.int64)
         words = pc.dictionary_encode(lists.flatten())
         codes = self._codes(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
-        lengths = np.array(self._lengths, np.int64)[codes]
-        id_ends = np.cumsum(lengths)
-        at = np.repeat(np.array(self._starts, np.int64)[codes] - id_ends + lengths, lengths)
-        at += np.arange(len(at))
+        lengths = np.array(self._lengths, np.int32)[codes]
+        id_ends = np.cumsum(lengths, dtype=np.int32)
+        at = np.repeat(np.array(self._starts, np.int32)[codes] - id_ends + lengths, lengths)
+        at += np.arange(len(at), dtype=np.int32)
         ids = np.array(self._ids, np.uint32)[at]
         return np.split(ids, np.concatenate([[0], id_ends])[ends[1:-1] - ends[0]])
 
