@@ -9,12 +9,11 @@ function, and no lag/lead or session window expresses it.
 
 Splitting a hot company
 -----------------------
-One company may carry a large share of all rows, so the work is not grouped
-by company.  Each company's timeline is cut into chunks of ``chunk_width``.
-By default the width is chosen per company from its mention count and time
-span, for about ``rows_per_chunk`` mentions per chunk (between one second
-and one day), so a busy company is spread over many tasks and a quiet one
-costs one group.  The recurrence is solved in three passes:
+One company may carry a large share of all rows, and most of them may come in
+one burst, so the work is not grouped by company.  All mentions are sorted by
+company and time and cut after every ``rows_per_chunk`` of them; the part of a
+company in one such chunk is a group, so no group is larger.  The recurrence
+is solved in three passes:
 
 1. *Chunk summaries* (parallel over chunks).  Inside a chunk the alerts
    follow from a single input, the entry threshold ``E`` = last alert before
@@ -42,9 +41,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandlens.sinks.tables import materialised
+
 DEFAULT_COOLDOWN = "9 seconds"
 DEFAULT_ROWS_PER_CHUNK = 200_000
-MIN_CHUNK, MAX_CHUNK = "1 second", "1 day"
 
 _UNITS = {
     "microsecond": 1,
@@ -112,10 +112,10 @@ class _Frame:
         self.instant_of_row = np.cumsum(new_instant) - 1
         it = self.t[self.instant_rows]
         ig = self.group[self.instant_rows]
-        self.width = pdf["width"].to_numpy(dtype=np.int64)[self.group_first]
-        self.chunk_start = chunk[self.group_first] * self.width
+        self.chunk_start = self.t[self.group_first]
         # Keys that increase across groups and keep in-group time differences.
-        span = int(self.width.max()) + cooldown + 1
+        last = np.append(self.group_first[1:], n) - 1
+        span = int((self.t[last] - self.chunk_start).max()) + cooldown + 2
         rel = it - self.chunk_start[ig]
         self.key = ig * span + rel
         self.span = span
@@ -235,7 +235,7 @@ def _decisions(cooldown: int, alerts_only: bool):
             has_prev = ~np.isnan(prev)
             prev_i = np.where(has_prev, prev, 0).astype(np.int64)
             entry_rel = np.where(has_prev, prev_i + cooldown - fr.chunk_start, 0)
-            entry_rel = np.clip(entry_rel, 0, fr.width + cooldown)
+            entry_rel = np.clip(entry_rel, 0, fr.span - 1)
             ngroups = len(fr.group_first)
             starts = np.searchsorted(fr.key, np.arange(ngroups) * fr.span + entry_rel, side="left")
             starts = np.minimum(np.maximum(starts, fr.g_lo), fr.g_hi)
@@ -267,59 +267,31 @@ def _decisions(cooldown: int, alerts_only: bool):
     return run
 
 
-def _chunk_widths(prepared: DataFrame, rows_per_chunk: int, min_width: int, max_width: int) -> DataFrame:
-    """Chunk width per company: its time span spread over about ``rows_per_chunk`` mentions per chunk.
-
-    One aggregation per company with a map-side combine.  A busy company gets
-    narrow chunks (more tasks), a quiet one wide chunks (fewer groups).
-    """
-    stats = prepared.groupBy("company").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("t").alias("_lo"), F.max("t").alias("_hi")
-    )
-    spread = (F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_chunk) / F.col("_n")
-    width = F.greatest(F.lit(min_width), F.least(F.lit(max_width), spread.cast("long")))
-    return stats.select("company", width.cast("long").alias("width"))
-
-
-def estimate_chunk_widths(sample: DataFrame, fraction: float, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Per-company chunk widths from a ``fraction`` sample of the mentions.
+def chunked(mentions: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Each mention once, with the ``chunk`` of at most ``rows_per_chunk`` consecutive mentions it falls in.
 
-    Sample the raw records before decoding them, so estimating the widths
-    costs a small share of a full pass.  Companies missing from the sample
-    are small and take the widest chunk.
+    Mentions are consecutive by company and time; a later chunk has a larger
+    number.
     """
-    prepared = sample.select("company", F.unix_micros("event_time").alias("t"))
-    return _chunk_widths(prepared, max(1, int(rows_per_chunk * fraction)), interval_micros(MIN_CHUNK), interval_micros(MAX_CHUNK))
+    ordered = mentions.distinct().orderBy("company", "t", "partition", "offset")
+    number = F.monotonically_increasing_id()
+    in_partition = number.bitwiseAND(F.lit((1 << 33) - 1))
+    return materialised(ordered.withColumn("chunk", number - in_partition % F.lit(rows_per_chunk)), "cooldown-chunks")
 
 
-def _cooldown(
-    mentions: DataFrame,
-    cooldown: str | int,
-    chunk_width: str | int | None,
-    alerts_only: bool,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    widths: DataFrame | None = None,
-) -> DataFrame:
+def _cooldown(mentions: DataFrame, cooldown: str | int, chunk_width: str | int | None, alerts_only: bool, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     cd = interval_micros(cooldown)
     if cd <= 0:
         raise ValueError("cooldown must be positive")
     prepared = mentions.select("company", F.unix_micros("event_time").alias("t"), "partition", "offset")
-    if chunk_width is None and widths is not None:
-        prepared = prepared.join(widths, "company", "left").withColumn(
-            "width", F.coalesce(F.col("width"), F.lit(interval_micros(MAX_CHUNK)).cast("long"))
-        )
-    elif chunk_width is None:
-        widths = _chunk_widths(prepared, rows_per_chunk, interval_micros(MIN_CHUNK), interval_micros(MAX_CHUNK))
-        prepared = prepared.join(widths, "company")
+    if chunk_width is None:
+        grouped = chunked(prepared, rows_per_chunk).repartition("company", "chunk")
     else:
         width = interval_micros(chunk_width)
         if width <= 0:
             raise ValueError("chunk width must be positive")
-        prepared = prepared.withColumn("width", F.lit(width).cast("long"))
-    prepared = prepared.withColumn("chunk", F.floor(F.col("t") / F.col("width")).cast("long"))
-    # One shuffle groups each (company, chunk); copies of a record fall in the
-    # same partition, so removing them needs no shuffle of its own.
-    grouped = prepared.repartition("company", "chunk").distinct()
+        # Copies of a record fall in the same partition, so removing them needs no shuffle of its own.
+        grouped = prepared.withColumn("chunk", F.floor(F.col("t") / width).cast("long")).repartition("company", "chunk").distinct()
     summaries = grouped.sortWithinPartitions(*_MENTION_COLS).mapInPandas(_summaries(cd), _SUMMARY_SCHEMA)
     entries = (
         summaries.repartition("company")
@@ -335,17 +307,16 @@ def throttle_alerts(
     cooldown: str | int = DEFAULT_COOLDOWN,
     chunk_width: str | int | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    widths: DataFrame | None = None,
 ) -> DataFrame:
     """Alerts raised by the cooldown: ``partition, offset, company, alert_time``.
 
     ``mentions`` holds valid mentions with ``partition, offset, company,
-    event_time``; redelivered copies (identical rows) are allowed.  Chunk
-    widths are fixed by ``chunk_width``, taken from ``widths`` (see
-    ``estimate_chunk_widths``), or else counted from ``mentions``.  Of several mentions of a
-    company at one instant, at most the first by (partition, offset) alerts.
+    event_time``; redelivered copies (identical rows) are allowed.  With
+    ``chunk_width`` the timeline is cut into chunks of that width instead of
+    ``rows_per_chunk`` mentions each.  Of several mentions of a company at one
+    instant, at most the first by (partition, offset) alerts.
     """
-    decided = _cooldown(mentions, cooldown, chunk_width, True, rows_per_chunk, widths)
+    decided = _cooldown(mentions, cooldown, chunk_width, True, rows_per_chunk)
     return decided.select("partition", "offset", "company", F.timestamp_micros("t").alias("alert_time"))
 
 
@@ -354,7 +325,6 @@ def alert_decisions(
     cooldown: str | int = DEFAULT_COOLDOWN,
     chunk_width: str | int | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-    widths: DataFrame | None = None,
 ) -> DataFrame:
     """The cooldown decision for every mention.
 
@@ -362,7 +332,7 @@ def alert_decisions(
     own time when it did, else the time of the company's latest alert at or
     before it, whose cooldown suppressed it.
     """
-    decided = _cooldown(mentions, cooldown, chunk_width, False, rows_per_chunk, widths)
+    decided = _cooldown(mentions, cooldown, chunk_width, False, rows_per_chunk)
     return decided.select(
         "partition",
         "offset",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandlens.functions.text import name_key
+from brandlens.sinks.tables import materialised
 
 # Field limits of the registry, in characters.
 NAME_MAX, MOBILE_MAX, EMAIL_MAX = 100, 20, 100
@@ -47,9 +48,11 @@ def assign_ids(rows: DataFrame, first_id: int, order: list[str]) -> DataFrame:
     Rows are range-sorted across partitions; each partition's row count
     (one small row per partition) gives its starting offset, and rows are
     numbered inside their partition.  The offsets table is as small as the
-    number of partitions.
+    number of partitions.  The sorted rows are written first, so that both
+    uses of their partition ids see the same ones.
     """
     ordered = rows.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = materialised(ordered, "numbered-rows")
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
     offsets = counts.withColumn(
         "_start", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))

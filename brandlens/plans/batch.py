@@ -27,7 +27,7 @@ from brandlens.plans.common import (
 )
 from brandlens.session import run_dir
 from brandlens.sinks.registry import append_registry
-from brandlens.sinks.tables import read_batch, read_if_written, write_batch
+from brandlens.sinks.tables import read_batch, read_if_written, replace_batch
 from brandlens.sinks.topics import publish
 from brandlens.sources.registry import read_customers
 from brandlens.sources.sheets import head_per_source as head_rows
@@ -64,7 +64,7 @@ def triage_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = replay_topic(mention_records(spark, tables_dir), MENTION_TOPIC)
     path = output_path(spark, tables_dir, "dead_letters/mentions")
     triaged = decode.triage_mentions(records)
-    write_batch(triaged.where(F.col("status") != "ok"), path, "triage")
+    replace_batch(triaged.where(F.col("status") != "ok"), path, "triage")
     return triaged
 
 
@@ -81,7 +81,7 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_alert_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid alerts; records without a usable company go to the dead-letter table."""
     records = alert_records(spark, tables_dir)
-    write_batch(decode.alert_dead_letters(records), output_path(spark, tables_dir, "dead_letters/alerts"), "parse")
+    replace_batch(decode.alert_dead_letters(records), output_path(spark, tables_dir, "dead_letters/alerts"), "parse")
     return decode.parse_alert_records(records)
 
 
@@ -232,22 +232,12 @@ def _cooldown_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_mentions(records).where(decode.is_valid_mention()).select("partition", "offset", "company", "event_time")
 
 
-WIDTH_SAMPLE = 0.01  # share of raw records used to size cooldown chunks
-
-
-def _cooldown_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chunk widths per company from a fixed-seed sample of the raw records, decoded after sampling."""
-    records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC).sample(WIDTH_SAMPLE, seed=17)
-    sampled = decode.decode_mentions(records).where(decode.is_valid_mention())
-    return cooldown.estimate_chunk_widths(sampled, WIDTH_SAMPLE)
-
-
 def throttle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cooldown.throttle_alerts(_cooldown_input(spark, tables_dir), COOLDOWN, widths=_cooldown_widths(spark, tables_dir))
+    return cooldown.throttle_alerts(_cooldown_input(spark, tables_dir), COOLDOWN)
 
 
 def alert_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cooldown.alert_decisions(_cooldown_input(spark, tables_dir), COOLDOWN, widths=_cooldown_widths(spark, tables_dir))
+    return cooldown.alert_decisions(_cooldown_input(spark, tables_dir), COOLDOWN)
 
 
 def cooldown_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +276,7 @@ def customers_named(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every signup with its reject reason; rejected rows go to the dead-letter table."""
     checked = customers.validate_signups(read_table(spark, tables_dir, "signups"))
-    write_batch(checked.where(F.col("reject_reason").isNotNull()), output_path(spark, tables_dir, "dead_letters/signups"), "validate")
+    replace_batch(checked.where(F.col("reject_reason").isNotNull()), output_path(spark, tables_dir, "dead_letters/signups"), "validate")
     return checked
 
 
@@ -309,25 +299,28 @@ def unregistered_alert_companies(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def customer_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append accepted signups to the registry under new ids; rerunning the batch appends nothing twice.
+    """Append accepted signups to the registry under new ids; rerunning the batch changes nothing.
 
     The batch id is a digest of the signups.  Running the same posts again
-    replaces their own rows; other posts are appended after all earlier ones.
+    finds the ids they got before; other posts are appended after all earlier
+    ones.
     """
     registry = _customers(spark, tables_dir)
     signups = read_table(spark, tables_dir, "signups")
     content = signups.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64(*signups.columns).cast("decimal(20,0)")), F.lit(0))).collect()[0]
     batch = f"signups-{content[0]}-{content[1]}"
-    rejected = customers.validate_signups(signups).where(F.col("reject_reason").isNotNull())
-    write_batch(rejected, output_path(spark, tables_dir, "dead_letters/signups"), batch)
     target = output_path(spark, tables_dir, "registry_appends")
     known = registry.select("id", "name", "mobile", "email")
     before = read_if_written(spark, target)
-    if before is not None:
-        known = known.unionByName(before.where(F.col("batch_id") != batch).select(*known.columns))
-    appended = customers.register_customers(known, signups).where("is_new")
-    append_registry(appended, target, batch)
-    return known.withColumn("is_new", F.lit(False)).unionByName(read_batch(appended, target, batch))
+    is_own = F.col("batch_id") == batch
+    if before is None or before.where(is_own).isEmpty():
+        rejected = customers.validate_signups(signups).where(F.col("reject_reason").isNotNull())
+        replace_batch(rejected, output_path(spark, tables_dir, "dead_letters/signups"), batch)
+        registered = known if before is None else known.unionByName(before.select(*known.columns))
+        append_registry(customers.register_customers(registered, signups).where("is_new"), target, batch)
+        before = read_if_written(spark, target)
+    old = known.withColumn("is_new", F.lit(False))
+    return old if before is None else old.unionByName(before.select(*known.columns, is_own.alias("is_new")))
 
 
 # --- spreadsheets ------------------------------------------------------------
@@ -351,9 +344,9 @@ def sheet_feed_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten rows of each range's latest fetch, published once as mention messages."""
     messages, dead = feed.sheet_feed(read_table(spark, tables_dir, "sheet_rows"), 10)
     batch = "sheets"
-    write_batch(dead, output_path(spark, tables_dir, "dead_letters/sheets"), batch)
+    replace_batch(dead, output_path(spark, tables_dir, "dead_letters/sheets"), batch)
     target = output_path(spark, tables_dir, "sheet_feed")
-    write_batch(messages, target, batch)
+    replace_batch(messages, target, batch)
     written = read_batch(messages, target, batch)
     publish(written, MENTION_TOPIC, output_path(spark, tables_dir, "topics"), batch)
     return written.select("sheet_id", "range_name", "row_no", "tweet", "company", "message")
@@ -413,18 +406,27 @@ def store_window_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("row_key", "company", "sentiment", "event_time")
 
 
+def _history_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row that changes with the mention records, from their positions and times alone."""
+    place = F.xxhash64("topic", "partition", "offset", "timestamp").cast("decimal(20,0)")
+    return mention_records(spark, tables_dir).agg(F.count("*").alias("records"), F.coalesce(F.sum(place), F.lit(0)).cast("string").alias("places"))
+
+
 def write_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label valid mentions and write them to the history table, partitioned by event date.
 
     The batch owns its partitions, so writing it again replaces its own rows.
-    Records that are not valid mentions go to the dead-letter table.
+    Records that are not valid mentions go to the dead-letter table.  What the
+    history was made from is kept beside it.
     """
+    source = _history_source(spark, tables_dir)
     records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
-    write_batch(decode.mention_dead_letters(records), output_path(spark, tables_dir, "dead_letters/store"), "history")
+    replace_batch(decode.mention_dead_letters(records), output_path(spark, tables_dir, "dead_letters/store"), "history")
     m = valid_mentions(spark, tables_dir)
     labelled = sentiment_labels(m, "tweet", lexicon(spark, tables_dir)).withColumn("event_date", utc_day(F.col("event_time")))
     target = output_path(spark, tables_dir, "sentiment_history")
-    write_batch(labelled, target, "history", partition_by=("event_date",))
+    replace_batch(labelled, target, "history", partition_by=("event_date",))
+    replace_batch(source, output_path(spark, tables_dir, "sentiment_history_source"), "history")
     return read_batch(labelled, target, "history").select(
         "event_date", "partition", "offset", "event_time", "company", "tweet", "sentiment"
     )
@@ -450,12 +452,15 @@ def relabel_sentiment_history(spark: SparkSession, tables_dir: str) -> DataFrame
 def history_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly label counts per company over the six hours before ``AS_OF``, from the sentiment history.
 
-    The history is the date-partitioned table the live labelling writes; the
-    range test carries a matching ``event_date`` test, so the scan reads only
-    the partitions of the dates in range.
+    The history is the date-partitioned table that ``write_sentiment_store``
+    writes; it is written anew first if mention records came or went since.
+    The range test carries a matching ``event_date`` test, so the scan reads
+    only the partitions of the dates in range.
     """
+    source = _history_source(spark, tables_dir)
+    made_from = read_batch(source, output_path(spark, tables_dir, "sentiment_history_source"), "history")
     history = read_if_written(spark, output_path(spark, tables_dir, "sentiment_history"))
-    if history is None:  # the first report of a data set labels its mentions once
+    if history is None or made_from.collect() != source.collect():
         history = write_sentiment_store(spark, tables_dir)
     return reports.hourly_report(reports.trailing_range(history, AS_OF, REPORT_MINUTES))
 
@@ -506,10 +511,10 @@ def alert_report_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     sending twice.
     """
     records = alert_records(spark, tables_dir)
-    write_batch(decode.alert_dead_letters(records), output_path(spark, tables_dir, "dead_letters/alerts"), "outbox")
+    replace_batch(decode.alert_dead_letters(records), output_path(spark, tables_dir, "dead_letters/alerts"), "outbox")
     outbox = _delivery(spark, tables_dir, decode.parse_alert_records(records))
     target = output_path(spark, tables_dir, "outbox")
-    write_batch(outbox, target, "outbox")
+    replace_batch(outbox, target, "outbox")
     return read_batch(outbox, target, "outbox")
 
 
@@ -562,7 +567,7 @@ def trend_report_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
         "company", "period", "period_start", "recipient", "subject", *LABELS, "change", "competitors"
     )
     target = output_path(spark, tables_dir, "trend_outbox")
-    write_batch(outbox, target, "trends")
+    replace_batch(outbox, target, "trends")
     return read_batch(outbox, target, "trends")
 
 

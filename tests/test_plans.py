@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from brandlens.operators.cooldown import _chunk_widths, throttle_alerts
+from brandlens.operators.cooldown import chunked, throttle_alerts
 from brandlens.plans import batch
+from tests.reference import cooldown_alerts
 
 
 def _plan(df) -> str:
@@ -38,10 +39,16 @@ def test_cooldown_result_ignores_input_partitioning(spark, odd):
     assert a == b
 
 
-def test_busy_company_gets_narrower_chunks(spark):
+def test_no_chunk_exceeds_its_rows_even_in_a_burst(spark):
     t0 = dt.datetime(2026, 1, 5)
-    # Made-up feed: one company mentioned every second for a day, another once an hour.
-    rows = [("busy", t0 + dt.timedelta(seconds=i)) for i in range(86_400)] + [("quiet", t0 + dt.timedelta(hours=h)) for h in range(24)]
-    df = spark.createDataFrame(rows, "company string, event_time timestamp").select("company", F.unix_micros("event_time").alias("t"))
-    widths = {r.company: r.width for r in _chunk_widths(df, 1000, 1_000_000, 86_400_000_000).collect()}
-    assert widths["busy"] < 1_100_000_000 and widths["quiet"] == 86_400_000_000
+    # Made-up feed: one company is mentioned all day but mostly within one minute, another once an hour.
+    rows = [("busy", t0 + dt.timedelta(seconds=i * 60), 0) for i in range(1440)] + [("busy", t0 + dt.timedelta(milliseconds=i), 1) for i in range(20_000)]
+    rows += [("quiet", t0 + dt.timedelta(hours=h), 0) for h in range(24)]
+    df = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "company string, event_time timestamp, partition int, offset long")
+    prepared = df.select("company", F.unix_micros("event_time").alias("t"), "partition", "offset")
+    sizes = chunked(prepared.unionByName(prepared), 1000).groupBy("company", "chunk").agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).collect()
+    assert sum(r.n for r in sizes) == len(rows) and max(r.n for r in sizes) <= 1000
+    busy = sorted((r.chunk, r.lo, r.hi) for r in sizes if r.company == "busy")
+    assert len(busy) >= 21 and all(a[2] <= b[1] for a, b in zip(busy, busy[1:]))
+    expected = cooldown_alerts(df.toPandas(), 9_000_000)
+    assert {(r.partition, r.offset) for r in throttle_alerts(df, rows_per_chunk=1000).collect()} == expected
