@@ -47,23 +47,22 @@ def is_json_text(text: Column) -> Column:
 JSON_SPACE = " \t\n\r"
 
 
-def looks_like_object(text: Column) -> Column:
-    """True when ``text``, trimmed of JSON white space, opens with '{' and closes with '}' and holds nothing after that object.
+def trim_json(text: Column) -> Column:
+    """``text`` without JSON white space around it."""
+    return F.trim(text, F.lit(JSON_SPACE))
+
+
+def looks_like_object(trimmed: Column) -> Column:
+    """True when ``trimmed`` opens with '{' and closes with '}' and holds nothing after that object.
 
     Together with a successful ``from_json`` this identifies one JSON object.
     Only a text with another closing brace before the last can hold a second
     value, so only those are parsed once more.
     """
-    trimmed = F.trim(text, F.lit(JSON_SPACE))
-    single = (F.instr(trimmed, "}") == F.length(trimmed)) | is_json_text(text)
+    single = (F.instr(trimmed, "}") == F.length(trimmed)) | is_json_text(trimmed)
     return F.coalesce(trimmed.startswith("{") & trimmed.endswith("}") & single, F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object."""
-    return is_json_text(text) & looks_like_object(text)
-
-
 def tokens(text: Column, lower: bool = True) -> Column:
     """Array of tokens of ``text``.
 

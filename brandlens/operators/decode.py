@@ -8,10 +8,12 @@ columns it needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brandlens.functions.text import decode_utf8, is_empty_bytes, is_json_text, looks_like_object
+from brandlens.functions.text import decode_utf8, is_empty_bytes, is_json_text, looks_like_object, trim_json
 
 MENTION_SCHEMA = "tweet STRING, company STRING"
 ALERT_SCHEMA = "company STRING"
@@ -21,10 +23,27 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def _parse(text: Column, schema: str) -> Column:
-    """Parse ``text`` once into a struct; null unless it is one JSON object."""
+    """Parse ``text``, free of white space around it, into a struct; null unless it is one JSON object."""
     return F.when(looks_like_object(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
+def _has_fields(text: Column, schema: str, *fields: str) -> Column:
+    """Whether ``text`` is one JSON object with all ``fields``; within the lambda it is parsed once for all of them."""
+    parsed = _parse(trim_json(text), schema)
+    return F.exists(F.array(parsed), lambda m: reduce(Column.__and__, [m[f].isNotNull() for f in fields]))
+
+
+def _decode(records: DataFrame, schema: str, time: str, keep: tuple[str, ...]) -> DataFrame:
+    """``keep``, the record time as ``time`` and the fields of ``schema``.
+
+    Text and parsed object each come out of a one-row generator.  Spark would
+    otherwise decode the bytes for every test of the text, parse the text for
+    every field, and do both again for a filter on the fields.
+    """
+    texts = records.select(*keep, F.col("timestamp").alias(time), F.explode(F.array(trim_json(decode_utf8("value")))).alias("_text"))
+    return texts.select(*keep, time, F.explode(F.array(_parse(F.col("_text"), schema))).alias("_parsed")).select(*keep, time, "_parsed.*")
+
+
 def decode_mentions(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode every record into ``tweet`` and ``company``; no record is dropped.
 
@@ -32,17 +51,8 @@ def decode_mentions(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     number or boolean becomes its JSON text; a missing field or JSON null is
     null.  Null, empty and malformed values, bare scalars and arrays give
     null for both.  ``event_time`` is the record time.
-
-    The decoded fields come out of a one-row generator: a later filter on
-    them (valid mentions only) then runs on the generated columns instead of
-    being pushed below as a second copy of the JSON parse, so each value is
-    parsed once.
     """
-    parsed = _parse(decode_utf8("value"), MENTION_SCHEMA)
-    fields = F.struct(
-        F.col("timestamp").alias("event_time"), parsed.getField("tweet").alias("tweet"), parsed.getField("company").alias("company")
-    )
-    return records.select(*keep, F.inline(F.array(fields)))
+    return _decode(records, MENTION_SCHEMA, "event_time", keep)
 
 
 def is_valid_mention() -> Column:
@@ -57,13 +67,11 @@ def valid_mentions(decoded: DataFrame) -> DataFrame:
 def mention_status(value: str = "value") -> Column:
     """Triage status of a mention record: empty, malformed, incomplete or ok."""
     text = decode_utf8(value)
-    parsed = _parse(text, MENTION_SCHEMA)
-    complete = parsed.getField("tweet").isNotNull() & parsed.getField("company").isNotNull()
     # A complete mention is already one JSON object, so the full JSON-text
     # check (a second parse) only runs for the records that are not ok.
     return (
         F.when(is_empty_bytes(value), "empty")
-        .when(F.coalesce(complete, F.lit(False)), "ok")
+        .when(_has_fields(text, MENTION_SCHEMA, "tweet", "company"), "ok")
         .when(~is_json_text(text), "malformed")
         .otherwise("incomplete")
     )
@@ -95,18 +103,15 @@ def json_status(records: DataFrame) -> DataFrame:
 
 def decode_alerts(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode alert records into ``alert_time`` and ``company`` (null when unusable)."""
-    parsed = _parse(decode_utf8("value"), ALERT_SCHEMA)
-    fields = F.struct(F.col("timestamp").alias("alert_time"), parsed.getField("company").alias("company"))
-    return records.select(*keep, F.inline(F.array(fields)))
+    return _decode(records, ALERT_SCHEMA, "alert_time", keep)
 
 
 def alert_status(value: str = "value") -> Column:
     """Triage status of an alert record: empty, malformed, incomplete or ok."""
     text = decode_utf8(value)
-    company = _parse(text, ALERT_SCHEMA).getField("company")
     return (
         F.when(is_empty_bytes(value), "empty")
-        .when(F.coalesce(company.isNotNull(), F.lit(False)), "ok")
+        .when(_has_fields(text, ALERT_SCHEMA, "company"), "ok")
         .when(~is_json_text(text), "malformed")
         .otherwise("incomplete")
     )
@@ -164,14 +169,6 @@ def triage_decoded(records: DataFrame) -> DataFrame:
     )
 
 
-def mention_dead_letters(records: DataFrame) -> DataFrame:
-    """Mention records that are not valid mentions, with their triage status."""
-    return (
-        records.select("topic", "partition", "offset", "timestamp", mention_status().alias("status"), decode_utf8("value").alias("raw"))
-        .where(F.col("status") != "ok")
-    )
-
-
 def dead_letter_summary(mention_records: DataFrame, alert_records: DataFrame, mention_topic: str = "mentions", alert_topic: str = "notification") -> DataFrame:
     """Daily record counts per topic and status, to watch feed quality.
 

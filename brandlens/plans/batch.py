@@ -27,7 +27,7 @@ from brandlens.plans.common import (
 )
 from brandlens.session import run_dir
 from brandlens.sinks.registry import append_registry
-from brandlens.sinks.tables import read_batch, read_if_written, replace_batch
+from brandlens.sinks.tables import materialised, read_batch, read_if_written, replace_batch
 from brandlens.sinks.topics import publish
 from brandlens.sources.registry import read_customers
 from brandlens.sources.sheets import head_per_source as head_rows
@@ -63,7 +63,8 @@ def triage_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A status for every mention record; records other than ok go to the dead-letter table."""
     records = replay_topic(mention_records(spark, tables_dir), MENTION_TOPIC)
     path = output_path(spark, tables_dir, "dead_letters/mentions")
-    triaged = decode.triage_mentions(records)
+    # Written once, so that the topic isn't read and decoded again for the dead letters.
+    triaged = materialised(decode.triage_mentions(records), "triaged-mentions")
     replace_batch(triaged.where(F.col("status") != "ok"), path, "triage")
     return triaged
 
@@ -421,9 +422,13 @@ def write_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     source = _history_source(spark, tables_dir)
     records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
-    replace_batch(decode.mention_dead_letters(records), output_path(spark, tables_dir, "dead_letters/store"), "history")
-    m = valid_mentions(spark, tables_dir)
-    labelled = sentiment_labels(m, "tweet", lexicon(spark, tables_dir)).withColumn("event_date", utc_day(F.col("event_time")))
+    # Each record is decoded once for both tables; only bad ones keep their text.
+    triaged = decode.triage_decoded(records).withColumn("raw", F.when(F.col("status") != "ok", F.col("raw"))).distinct()
+    triaged = materialised(triaged, "decoded-mentions")
+    dead = triaged.where("status != 'ok'").select("topic", "partition", "offset", F.col("event_time").alias("timestamp"), "status", "raw")
+    replace_batch(dead, output_path(spark, tables_dir, "dead_letters/store"), "history")
+    valid = triaged.where("status = 'ok'").select("partition", "offset", "event_time", "tweet", "company")
+    labelled = sentiment_labels(valid, "tweet", lexicon(spark, tables_dir)).withColumn("event_date", utc_day(F.col("event_time")))
     target = output_path(spark, tables_dir, "sentiment_history")
     replace_batch(labelled, target, "history", partition_by=("event_date",))
     replace_batch(source, output_path(spark, tables_dir, "sentiment_history_source"), "history")
