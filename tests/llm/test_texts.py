@@ -148,6 +148,57 @@ def test_passages_of_several_lines_go_whatever_stands_around_them(spark):
     assert got == want | {102: "\n".join(["la " * 9 + "la"] * 2)}
 
 
+def _lines(name, n, words=12):
+    return [" ".join(f"{name}{i}w{k}" for k in range(words)) for i in range(n)]
+
+
+def _deduplicated(spark, texts):
+    rows = texts if isinstance(texts[0], tuple) else list(enumerate(texts))
+    return [r.text for r in lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id", "text").collect()]
+
+
+def test_passages_that_no_document_holds_whole_stay(spark):
+    p, q, r, x, y = _lines("a", 5)
+    texts = ["\n".join(t) for t in ([p, q, x], [y, q, r], [p, q, r])]
+    assert _deduplicated(spark, texts) == texts
+
+
+def test_a_whole_copy_of_each_removed_passage_stays(spark):
+    # The third text holds the first copy of "a b", of which others hold each line with another neighbour.
+    a, b, c, d, e, f, x, y = _lines("b", 8)
+    texts = ["\n".join(t) for t in ([c, a, x], [b, d, y], [c, a, b, d], [e, a, b, f])]
+    got = _deduplicated(spark, texts)
+    assert any(f"{a}\n{b}" in t for t in got) and got[3] == f"{e}\n{f}"
+
+
+def test_passages_of_all_lengths_go_whole(spark):
+    rows, want = [], []
+    for i, (n, words) in enumerate([(2, 26), (3, 17), (5, 11), (9, 6), (4, 25), (20, 5), (1, 60), (30, 3)]):
+        passage = "\n".join(_lines(f"q{i}x", n, words))
+        for j in range(3):
+            around = ["\n".join(_lines(f"r{i}y{j}z{k}", 3, 9)) for k in range(2)]
+            rows.append((10 * i + j, f"{around[0]}\n{passage}\n{around[1]}"))
+            want.append(rows[-1][1] if j == 0 else "\n".join(around))
+    got = _deduplicated(spark, rows)
+    kept = [len(g.split()) - len(w.split()) for g, w in zip(got, want)]
+    # At the ends of a passage of very short lines a few may stay.
+    assert got[:21] == want[:21] and max(kept) <= 12
+
+
+def test_copies_without_ids_and_clashing_columns(spark):
+    passage = "\n".join(_lines("n", 4))
+    rows = [(None, f"First.\n{passage}", 1), (None, f"Second.\n{passage}", 2), (None, f"Third.\n{passage}", 3), (None, None, 4), (5, passage, 5), (5, passage, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, passages int")
+    got = sorted((r.passages, r.text) for r in lines.without_repeats(docs).collect() if r.text is not None)
+    assert got == [(1, "First."), (2, "Second."), (3, "Third."), (5, passage), (5, passage)]
+
+
+def test_very_long_texts_of_repeated_lines(spark):
+    long = "\n".join(["over and over the same line of ten words again"] * 40_000)
+    got = _deduplicated(spark, [long, "Once.\n" + "\n".join(_lines("m", 3))])
+    assert got[0].count("\n") == 1 and got[1].startswith("Once.")
+
+
 def test_samples_are_bounded_without_ids(spark, none):
     rows = [(None, f"text {i}") for i in range(500)] + [(7, f"more {i}") for i in range(500)] + [(None, "copy")] * 500
     table = spark.createDataFrame(rows, "doc_id long, text string")
