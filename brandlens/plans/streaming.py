@@ -2,8 +2,9 @@
 
 Each job streams a dump table as a file source (a Kafka subscription in
 production), runs until the available records are processed, and returns
-the table the stream wrote.  Every run gets a fresh folder under the
-session's working folder for its checkpoint and outputs.
+the table the stream wrote.  Checkpoint and outputs lie in a folder under the
+session's working folder that belongs to the job and the tables, so the next
+run goes on where the last one ended and reads only new files.
 """
 
 from __future__ import annotations
@@ -14,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandlens.plans.batch import _delivery
-from brandlens.plans.common import COOLDOWN, REPORT_MINUTES, lexicon
-from brandlens.session import run_dir, use_utc
+from brandlens.operators.reports import stored_in_range
+from brandlens.plans.common import COOLDOWN, REPORT_MINUTES, lexicon, output_path
+from brandlens.session import use_utc
+from brandlens.sources.tables import read_table
 from brandlens.sources.topics import ALERT_TOPIC, MENTION_TOPIC, RECORD_SCHEMA, dump_stream_source, read_topic
 from brandlens.streaming import pipelines
 
 
+def _root(spark: SparkSession, tables_dir: str, job: str) -> str:
+    return output_path(spark, tables_dir, f"streams/{job}")
+
+
 def _records(spark: SparkSession, tables_dir: str, table: str, topic: str | None) -> DataFrame:
     use_utc(spark)
     source = dump_stream_source(tables_dir, table)
@@ -30,14 +37,14 @@ def _records(spark: SparkSession, tables_dir: str, table: str, topic: str | None
 
 def subscribe_mention_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records of the mention topic, each once, as a checkpointed stream."""
-    root = run_dir(spark, "subscribe_mention_topic")
+    root = _root(spark, tables_dir, "subscribe_mention_topic")
     pipelines.subscribe(_records(spark, tables_dir, "mention_records", MENTION_TOPIC), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return pipelines.read_appended(spark, f"{root}/out")
 
 
 def label_mention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every mention record decoded and labelled, appended once by a stateless stream."""
-    root = run_dir(spark, "label_mention_stream")
+    root = _root(spark, tables_dir, "label_mention_stream")
     records = _records(spark, tables_dir, "mention_records", MENTION_TOPIC)
     pipelines.label_stream(records, lexicon(spark, tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return pipelines.read_appended(spark, f"{root}/out")
@@ -45,14 +52,14 @@ def label_mention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_hourly_mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mention counts per company kept by a watermarked streaming aggregation."""
-    root = run_dir(spark, "streaming_hourly_mention_counts")
+    root = _root(spark, tables_dir, "streaming_hourly_mention_counts")
     records = _records(spark, tables_dir, "mention_records", MENTION_TOPIC)
     pipelines.hourly_mention_counts(records, f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return pipelines.read_latest_counts(spark, f"{root}/out")
 
 
 def _live(spark: SparkSession, tables_dir: str, job: str, labelled: bool, prompt: bool = False) -> pipelines.LivePipeline:
-    root = run_dir(spark, job)
+    root = _root(spark, tables_dir, job)
     live = pipelines.LivePipeline(f"{root}/tables", lexicon(spark, tables_dir) if labelled else None, COOLDOWN, prompt=prompt)
     records = _records(spark, tables_dir, "mention_records", MENTION_TOPIC)
     live.start(records, f"{root}/checkpoint").awaitTermination()
@@ -98,8 +105,18 @@ def live_mention_labelling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert arriving on the alert topic turned into one addressed report message."""
-    root = run_dir(spark, "streaming_report_outbox")
-    outbox = pipelines.OutboxPipeline(f"{root}/tables", lambda alerts: _delivery(spark, tables_dir, alerts))
+    root = _root(spark, tables_dir, "streaming_report_outbox")
+
+    def deliver(alerts: DataFrame) -> DataFrame:
+        """Reports counted over the time range of these alerts, not over the whole store."""
+        first, last = alerts.agg(F.min("alert_time"), F.max("alert_time")).collect()[0]
+        if first is None:
+            return _delivery(spark, tables_dir, alerts)
+        minutes = REPORT_MINUTES + (last - first) // dt.timedelta(minutes=1) + 1
+        cells = read_table(spark, tables_dir, "store_cells")
+        return _delivery(spark, tables_dir, alerts, stored_in_range(cells, last + dt.timedelta(microseconds=1), minutes))
+
+    outbox = pipelines.OutboxPipeline(f"{root}/tables", deliver)
     records = _records(spark, tables_dir, "alert_records", None)
     outbox.start(records, f"{root}/checkpoint").awaitTermination()
     return outbox.outbox(spark).select("partition", "offset", "company", "alert_time", "recipient", "subject", "report")

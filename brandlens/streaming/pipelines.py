@@ -36,6 +36,7 @@ from brandlens.sinks.topics import publish
 from brandlens.sources.topics import ALERT_TOPIC
 
 DEFAULT_LATENESS = "4 days"  # three days of lateness plus a day of headroom
+COMPACT_EVERY = 100  # batches after which the changed states are joined into one whole state
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
@@ -129,7 +130,8 @@ class LivePipeline:
 
     Tables under ``root``: ``store`` (partitioned by event date), ``quarantine``,
     ``progress`` (horizon per batch), ``alerts``, ``state`` (last alert and
-    alert count per company) and ``topics`` (published alert messages).
+    alert count of the companies that alerted in a batch, and now and then of
+    all) and ``topics`` (published alert messages).
 
     With ``prompt``, mentions are decided within the micro-batch that brings
     them and not once their time range is final.  A mention, late or not, then
@@ -223,8 +225,8 @@ class LivePipeline:
         progress = self._read(spark, "progress")
         if progress is None:
             return
-        last, seen = progress.agg(F.max(BATCH_COLUMN), F.max("max_time")).collect()[0]
-        if seen is None:
+        last, seen, horizon = progress.agg(F.max(BATCH_COLUMN), F.max("max_time"), F.max("horizon")).collect()[0]
+        if seen is None or horizon > seen:
             return
         # The last batch is decided anew, now to the end, and its alerts and state replaced.
         self.finalize(spark, self._horizon_before(spark, last), None, last)
@@ -246,17 +248,12 @@ class LivePipeline:
         """Alert on ``mentions`` after each company's last alert, publish the alerts and keep the new state."""
         spark = mentions.sparkSession
         mentions = mentions.select("partition", "offset", "company", "event_time").distinct()
-        state = self._read(spark, "state")
-        previous = None
-        if state is not None:
-            last_batch = state.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).collect()[0][0]
-            if last_batch is not None:
-                previous = state.where(F.col(BATCH_COLUMN) == last_batch).drop(BATCH_COLUMN)
+        previous = self._state_before(spark, batch_id)
         seeded = mentions
         if self.prompt:
             seeded = self._clear_of_alerts(mentions, batch_id)
         elif previous is not None:
-            seeds = previous.select(
+            seeds = previous.join(mentions.select("company").distinct(), "company", "left_semi").select(
                 F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset"), "company", F.col("last_alert_time").alias("event_time")
             )
             seeded = mentions.unionByName(seeds)
@@ -267,13 +264,19 @@ class LivePipeline:
         written = read_batch(alerts, self.path("alerts"), tag)
         publish(written, ALERT_TOPIC, self.topic_target or self.path("topics"), tag, fmt=self.topic_format, time="alert_time")
         fresh = written.groupBy("company").agg(F.max("alert_time").alias("last_alert_time"), F.count(F.lit(1)).alias("alerts"))
-        if previous is not None:
-            merged = previous.unionByName(fresh).groupBy("company").agg(
-                F.max("last_alert_time").alias("last_alert_time"), F.sum("alerts").cast("long").alias("alerts")
-            )
-        else:
-            merged = fresh
-        write_batch(merged, self.path("state"), tag)
+        is_whole = batch_id % COMPACT_EVERY == 0
+        if is_whole and previous is not None:
+            fresh = _total(previous.unionByName(fresh))
+        write_batch(fresh.withColumn("is_whole", F.lit(is_whole)), self.path("state"), tag)
+
+    def _state_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """Last alert and alert count of every company before this batch: the latest whole state and all changes since."""
+        state = self._read(spark, "state")
+        if state is None:
+            return None
+        earlier = state.where(F.col(BATCH_COLUMN) < batch_id)
+        whole = earlier.where("is_whole").agg(F.max(BATCH_COLUMN)).collect()[0][0]
+        return _total(earlier if whole is None else earlier.where(F.col(BATCH_COLUMN) >= whole))
 
     def _clear_of_alerts(self, mentions: DataFrame, batch_id: int) -> DataFrame:
         """The mentions at least the cooldown away from every alert that earlier batches raised.
@@ -314,6 +317,10 @@ class LivePipeline:
         return store.join(alerted, ["partition", "offset"], "left").withColumn("alerted", F.coalesce(F.col("alerted"), F.lit(False)))
 
 
+def _total(states: DataFrame) -> DataFrame:
+    return states.groupBy("company").agg(F.max("last_alert_time").alias("last_alert_time"), F.sum("alerts").cast("long").alias("alerts"))
+
+
 def _delta(text: str):
     return dt.timedelta(microseconds=cooldown_ops.interval_micros(text))
 

@@ -2,23 +2,27 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from brandlens.functions.labels import canonical_label
 from brandlens.functions.text import is_json_text
 from brandlens.operators.decode import decode_mentions, parse_alert_records
+from brandlens.plans import streaming
+from brandlens.plans.common import output_path
 from brandlens.session import run_dir
 from brandlens.sinks.tables import read_if_written
 from brandlens.sources.topics import MENTION_TOPIC, RECORD_SCHEMA, dump_stream_source, read_topic
 from brandlens.operators.sentiment import Lexicon
+from brandlens.streaming import pipelines
 from brandlens.streaming.pipelines import LivePipeline, label_stream, read_appended, subscribe
 
 START = dt.datetime(2026, 1, 5, 10)
 
 
-def mentions(spark, seconds, first=0):
-    value = bytearray(json.dumps({"tweet": "good", "company": "Acme"}).encode())
+def mentions(spark, seconds, first=0, company="Acme"):
+    value = bytearray(json.dumps({"tweet": "good", "company": company}).encode())
     rows = [(None, value, MENTION_TOPIC, 0, first + i, START + dt.timedelta(seconds=s), 0) for i, s in enumerate(seconds)]
     return spark.createDataFrame(rows, RECORD_SCHEMA)
 
@@ -51,6 +55,32 @@ def test_prompt_alerts_come_with_their_batch(spark):
     assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2, 3, 5, 7]
 
 
+def test_batches_write_only_changed_states(spark, monkeypatch):
+    monkeypatch.setattr(pipelines, "COMPACT_EVERY", 3)
+    live = LivePipeline(run_dir(spark, "state-test"), prompt=True)
+    for batch, company in enumerate(["Acme", "Beta", "Acme", "Beta", "Acme"]):
+        live.process(mentions(spark, [100 * batch, 100 * batch + 1], first=10 * batch, company=company), batch)
+    states = {}
+    for r in spark.read.parquet(live.path("state")).collect():
+        states.setdefault(r.batch_id, {})[r.company] = r.alerts
+    assert states == {0: {"Acme": 1}, 1: {"Beta": 1}, 2: {"Acme": 1}, 3: {"Acme": 2, "Beta": 2}, 4: {"Acme": 1}}
+    assert {r.company: r.alerts for r in live._state_before(spark, 5).collect()} == {"Acme": 3, "Beta": 2}
+    assert live.alerts(spark).count() == 5
+
+
+def test_the_next_run_reads_only_new_records(spark, tmp_path, odd):
+    for name in ("lexicon", "subscribers", "store_cells"):
+        os.symlink(f"{odd}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for n, seconds in enumerate(([0, 1, 20], [40, 41])):
+        for table in ("mention_records", "alert_records"):
+            mentions(spark, seconds, first=10 * n).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+        assert streaming.label_mention_stream(spark, str(tmp_path)).count() == 3 + 2 * n
+        assert streaming.live_mention_labelling(spark, str(tmp_path)).where("alerted").count() == 2 + n
+        assert streaming.streaming_report_outbox(spark, str(tmp_path)).count() == 3 + 2 * n
+    written = spark.read.parquet(output_path(spark, str(tmp_path), "streams/label_mention_stream") + "/out")
+    assert sorted((r.batch_id, r.offset) for r in written.collect()) == [(0, 0), (0, 1), (0, 2), (1, 10), (1, 11)]
+
+
 @pytest.mark.parametrize("labelled", [False, True])
 def test_late_records_and_copies_in_later_batches(spark, tmp_path, odd, labelled):
     (tmp_path / "in").mkdir()
