@@ -10,19 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from brandlens.llm.common import stored, table
 
 WINDOW = 8  # template words that must match in a row
 COVERAGE = 0.6  # share of a question's windows that a document must hold
 AGREEMENT = 0.95  # share of swapped words that must follow one renaming
+LEAST_FIXED = 3  # words besides numbers that a question shorter than a window must have
 NEAR = 8  # words by which parts of one copy may be shifted against each other
 
 # Marks stand before a word and come from Unicode's private area.
 NAME_MARK, NUMBER_MARK, UNIT_MARK, AFTER_MARKS = "\uE000", "\uE001", "\uE002", "\uE003"
 MARKS = NAME_MARK + NUMBER_MARK + UNIT_MARK
-# A capitalised word within a sentence.
-NAME = r"(?<=[\p{L}\p{N},;)] )(?=\p{Lu}\p{Ll})"
+# A capitalised word, unless it is one that often starts a sentence.
+STARTERS = (
+    "A|After|All|An|And|Are|As|At|Before|But|By|Can|Did|Do|Does|Each|Every|Find|For|From|Given|He|Her|His|How|I|If|In|Is|It|Its|Let|My|No|Not|Now|Of|On|Or|Our"
+    "|She|So|Some|That|The|Their|Then|There|These|They|This|Those|To|Was|We|Were|What|When|Where|Which|While|Who|Whose|Why|Will|With|You|Your"
+)
+NAME = rf"(?<![\p{{L}}\p{{N}}'’])(?=\p{{Lu}}\p{{Ll}})(?!(?:{STARTERS})\b)"
 NUMBER = r"(?<![\p{N}])(?=\p{N})"
 UNIT = (
     r"(?<=\p{N} ?)(?=(?:mm|cm|m|km|inch|inches|foot|feet|yards?|miles?|mg|g|kg|ounces?|pounds?|ml|l|lit(?:re|er)s?|gallons?|seconds?|minutes?|hours?"
@@ -53,18 +59,19 @@ def windows(texts: DataFrame, width: int, numbered: bool = False) -> DataFrame:
     template = F.transform("words", lambda w: F.when(w >= NAME_MARK, F.when(w < AFTER_MARKS, F.substring(w, 1, 1)).otherwise(w)).otherwise(w))
     both = split.where(count > 0).select("id", "words", count.alias("windows"), F.exists("words", lambda w: (w >= NAME_MARK) & (w < AFTER_MARKS)).alias("has_slots"), F.explode(F.array(template)).alias("template"))
 
+    # Words are fetched one by one: slicing would copy the whole text for every window.
     def slots(i: Column) -> Column:
-        words = F.slice("words", i, width)
-        if not numbered:
-            return F.filter(words, lambda w: (w >= NAME_MARK) & (w < AFTER_MARKS))
-        placed = F.transform(words, lambda w, j: F.struct(w.alias("word"), (i + j - 1).alias("n")))
-        return F.filter(placed, lambda x: (x["word"] >= NAME_MARK) & (x["word"] < AFTER_MARKS))
+        def is_marked(n: Column) -> Column:
+            return (F.get("words", n) >= NAME_MARK) & (F.get("words", n) < AFTER_MARKS)
+
+        marked = F.filter(F.sequence(i - 1, i + width - 2), is_marked)
+        return F.transform(marked, lambda n: F.struct(F.get("words", n).alias("word"), n.alias("n")) if numbered else F.get("words", n))
 
     each = F.transform(
         F.sequence(F.lit(1), F.col("windows")),
         lambda i: F.struct(
             (i - 1).alias("at"),
-            F.xxhash64(F.slice("template", i, width)).alias("template"),
+            F.xxhash64(*[F.get("template", i + k) for k in range(-1, width - 1)]).alias("template"),
             F.when(F.col("has_slots"), slots(i)).alias("slots"),
         ),
     )
@@ -72,21 +79,27 @@ def windows(texts: DataFrame, width: int, numbered: bool = False) -> DataFrame:
 
 
 def short_leaks(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """Pairs of a document and a question of fewer than ``width`` words that it holds word for word (``id``, ``item``)."""
-    plain = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    asked = benchmark.select(F.col("id").alias("item"), plain.alias("words")).where(F.size("words").between(1, width - 1))
+    """Pairs of a document and a question of fewer than ``width`` words that it holds, perhaps with other numbers (``id``, ``item``)."""
+    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    plain = F.transform(words, lambda w: F.when(w.rlike(r"^\p{N}"), NUMBER_MARK).otherwise(w))
+    asked = benchmark.select(F.col("id").alias("item"), plain.alias("words")).where(F.size("words") < width)
+    asked = asked.where(F.size(F.filter("words", lambda w: w != NUMBER_MARK)) >= LEAST_FIXED)
     lengths = sorted(r[0] for r in asked.select(F.size("words")).distinct().collect())
-    asked = asked.select("item", F.xxhash64("words").alias("run")).distinct()
     if not lengths:
-        return docs.select("id").join(asked.select("item")).limit(0)
+        nothing = StructType([StructField("id", docs.schema["id"].dataType), StructField("item", benchmark.schema["id"].dataType)])
+        return docs.sparkSession.createDataFrame([], nothing)
+
+    def run(words: str, start: Column, n: int) -> Column:
+        return F.xxhash64(F.lit(n), *[F.get(words, start + k) for k in range(n)])
 
     def of(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size("words") - (n - 1))
-        return F.when(F.size("words") >= n, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, n)))).otherwise(F.array().cast("array<bigint>"))
+        starts = F.sequence(F.lit(0), F.size("words") - n)
+        return F.when(F.size("words") >= n, F.transform(starts, lambda i: run("words", i, n))).otherwise(F.array().cast("array<bigint>"))
 
+    by_length = [F.when(F.size("words") == n, run("words", F.lit(0), n)) for n in lengths]
+    asked = asked.select("item", F.coalesce(*by_length).alias("run")).distinct()
     split = docs.select("id", F.explode(F.array(plain)).alias("words"))
-    runs = [of(n) for n in lengths]
-    return split.select("id", F.explode(F.array_distinct(F.concat(*runs))).alias("run")).join(asked, "run").select("id", "item").distinct()
+    return split.select("id", F.explode(F.array_distinct(F.concat(*map(of, lengths)))).alias("run")).join(asked, "run").select("id", "item").distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", width: int = WINDOW, coverage: float = COVERAGE, agreement: float = AGREEMENT) -> DataFrame:
@@ -94,8 +107,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Returns ``key``, ``item``, ``coverage`` (share of the question's windows
     found in the document) and ``agreement`` (share of its swapped words that
-    follow one renaming; 1 without any), both of its best copy there.  Questions of fewer than ``width``
-    words say too little to be known by their template and must stand there word for word.  Null texts hold nothing.
+    follow one renaming; 1 without any), both of its best copy there.
+    Of questions with fewer than ``width`` words only the numbers may differ,
+    and those of fewer than three other words say too little to be looked for.
+    Null texts hold nothing.
     Rows with the same key count as one document, null included; repeated
     questions count once for each id.  Other columns are ignored.
     """

@@ -127,6 +127,23 @@ def test_short_questions_are_found_word_for_word(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, asked).collect()) == [(0, 1), (1, 2)]
 
 
+def test_short_questions_with_other_numbers_but_not_single_words(spark):
+    asked = spark.createDataFrame([(1, "What is 7 times 8?"), (2, "Why?"), (3, "How old?")], "item_id long, text string")
+    texts = ["What is 6 times 9?", "The committee did not say why it had changed its plan.", "She asked how old it was."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, asked).collect()] == [(0, 1)]
+
+
+def test_names_at_the_start_of_a_sentence_may_change(spark):
+    asked = spark.createDataFrame([(1, "Mia has 12 apples in her basket. Ben gives her 4 more of them. Mia then eats 3 apples. How many are left?")], "item_id long, text string")
+    texts = [
+        "Ana has 20 apples in her basket. Tom gives her 5 more of them. Ana then eats 8 apples. How many are left?",
+        "Ana has 20 apples in her basket. Tom gives her 5 more of them. Tom then eats 8 apples. How many are left?",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0]), (2, "word " * 60_000 + texts[0])], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, asked).collect()) == [(0, 1), (2, 1)]
+
+
 def test_repeated_passages_stay_once(spark, none):
     long_line = " ".join(f"w{i}" for i in range(60))
     texts = ["Start one.\n" + long_line + "\nEnd one.", "Start two.\n" + long_line + "\nEnd two.", long_line, "short\nlines", "short\nlines", None, "a\x01b"]
