@@ -35,14 +35,14 @@ from brandlens.session import run_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1  # follows every document
-FILE_IDS = 8 << 20  # ids from which a file is full; a document is never divided
+FILE_IDS = 4 << 20  # ids from which a file is full; a document is never divided
 BLOCK_IDS = 8192
 IDS_AT_ONCE = 128 * BLOCK_IDS
 MAGIC = 0x3153444E454B4F54
 HEADER_WORDS = 8
 WORD_END = "</w>"  # how the vocabulary writes the end of a word
 WORDS_AT_ONCE = 1024
-CACHED_WORDS = 900_000
+CACHED_WORDS = 400_000
 # Punctuation after a word is a word of its own for the tokenizer.
 PART_PUNCTUATION = (r"(\pL)([.,;:!?%*#&)]+)(\s|$)", r"\1 \2\3")
 END_WORD = "\0" * 8
