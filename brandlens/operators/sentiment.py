@@ -238,6 +238,18 @@ def relabelled(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return fresh.withColumn("changed", ~F.col("old_sentiment").eqNullSafe(F.col("sentiment")))
 
 
+def scorer_agreement(mentions: DataFrame, text: str, lexicon: Lexicon) -> DataFrame:
+    """How many mentions get each pair of labels from the two scorers.
+
+    ``mentions`` may hold copies of a record (same ``partition`` and
+    ``offset``); they count once.  They are removed after scoring, so the
+    shuffle moves labels, not texts.
+    """
+    labelled = polarity_labels(sentiment_labels(mentions, text, lexicon, out="valence_sentiment"), text, lexicon)
+    pairs = labelled.select("partition", "offset", "valence_sentiment", F.col("sentiment").alias("polarity_sentiment")).distinct()
+    return pairs.groupBy("valence_sentiment", "polarity_sentiment").agg(F.count("*").alias("mentions"))
+
+
 def term_frequency(texts: DataFrame, text: str, lexicon: Lexicon, terms: DataFrame) -> DataFrame:
     """How often each lexicon term occurs: ``term, kind, mentions, occurrences``.
 

@@ -164,6 +164,16 @@ def rows_to_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def missing_mentions(mentions: DataFrame, rows: DataFrame) -> DataFrame:
+    """The mentions that no stored row holds with the same time, company and text.
+
+    A null in a stored row stands for the text 'None' too, as the store
+    writes one for the other.
+    """
+    stored = rows.select("event_time", *[F.coalesce(c, F.lit(NULL_TEXT)).alias(c) for c in ("company", "tweet")])
+    return mentions.join(stored, ["event_time", "company", "tweet"], "left_anti")
+
+
 def with_row_key(mentions: DataFrame, time_col: str = "event_time") -> DataFrame:
     """Add the store row key made from the record time."""
     return mentions.withColumn("row_key", row_key(F.col(time_col)))

@@ -9,10 +9,11 @@ from brandlens.functions.labels import LABELS, dominant_label as dominant_label_
 from brandlens.functions.labels import sign_label as sign_label_of
 from brandlens.functions.messages import json_message
 from brandlens.functions.timefmt import utc_day
-from brandlens.operators import approx, cache, cooldown, customers, decode, feed, reports, store, trends
+from brandlens.operators import approx, cache, cooldown, customers, decode, feed, pulse, reports, store, trends
 from brandlens.operators.sentiment import polarity_labels, polarity_score as polarity_of, relabelled, sentiment_labels, term_frequency
+from brandlens.operators.sentiment import scorer_agreement as agreement_of
 from brandlens.operators.sentiment import valence_scores as valence_of
-from brandlens.operators.tagging import tag_company_mentions
+from brandlens.operators.tagging import lines_naming_companies, tag_company_mentions
 from brandlens.plans.common import (
     AS_OF,
     COOLDOWN,
@@ -156,6 +157,13 @@ def valence_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).distinct()
 
 
+def _decoded_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid mentions with the copies of redelivered records."""
+    records = mention_records(spark, tables_dir).where(F.col("topic") == MENTION_TOPIC)
+    decoded = decode.decode_mentions(records).where(decode.is_valid_mention())
+    return decoded.select("partition", "offset", "event_time", "tweet", "company")
+
+
 def _stand_in_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mention_records(spark, tables_dir).select("partition", "offset").distinct()
 
@@ -202,6 +210,11 @@ def batch_polarity_labelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polarity_labels(docs, "text", lexicon(spark, tables_dir)).select("doc_id", "polarity", "sentiment")
 
 
+def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of valid mentions per pair of labels from the valence and the polarity scorer."""
+    return agreement_of(_decoded_mentions(spark, tables_dir), "tweet", lexicon(spark, tables_dir))
+
+
 def lexicon_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = valid_mentions(spark, tables_dir, ("partition", "offset", "tweet"))
     return term_frequency(m, "tweet", lexicon(spark, tables_dir), read_table(spark, tables_dir, "lexicon"))
@@ -431,12 +444,30 @@ def write_sentiment_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = sentiment_labels(valid, "tweet", lexicon(spark, tables_dir)).withColumn("event_date", utc_day(F.col("event_time")))
     target = output_path(spark, tables_dir, "sentiment_history")
     replace_batch(labelled, target, "history", partition_by=("event_date",))
+    # The history now holds every valid mention, those added one by one included.
+    replace_batch(labelled.where("false"), target, "backfill", partition_by=("event_date",))
     replace_batch(source, output_path(spark, tables_dir, "sentiment_history_source"), "history")
     return read_batch(labelled, target, "history").select(
         "event_date", "partition", "offset", "event_time", "company", "tweet", "sentiment"
     )
 
 
+def missing_mention_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label the valid mentions that the store lacks and add them to the sentiment history.
+
+    A restart can skip mentions, and mentions of one millisecond overwrite one
+    another in the store.  Those that the history has already aren't added
+    again, and a rerun replaces what it added before.
+    """
+    missing = store.missing_mentions(_decoded_mentions(spark, tables_dir), _store_rows(spark, tables_dir)).distinct()
+    labelled = sentiment_labels(missing, "tweet", lexicon(spark, tables_dir)).withColumn("event_date", utc_day(F.col("event_time")))
+    labelled = materialised(labelled, "missing-mentions")
+    target = output_path(spark, tables_dir, "sentiment_history")
+    known = read_batch(labelled, target, "history").select("partition", "offset")
+    replace_batch(labelled.join(known, ["partition", "offset"], "left_anti"), target, "backfill", partition_by=("event_date",))
+    return labelled.select("partition", "offset", "event_time", "company", "tweet", "sentiment")
+
+
 def relabel_sentiment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label all stored mentions again with the current lexicon and show which labels changed.
 
@@ -580,3 +611,23 @@ def web_text_company_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_company_mentions(read_table(spark, tables_dir, "documents"), _customers(spark, tables_dir))
 
 
+def subject_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment counts for every subject that a company's stored mentions name."""
+    return pulse.subject_reactions(_store_rows(spark, tables_dir), lexicon(spark, tables_dir))
+
+
+def web_and_social_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report per mentioned customer with sentiment counts for the topic, spreadsheets and web text.
+
+    The reports go to an outbox; a rerun on the same tables replaces them and
+    repeats none.
+    """
+    words = lexicon(spark, tables_dir)
+    said = feed.union_mention_sources(_decoded_mentions(spark, tables_dir), read_table(spark, tables_dir, "sheet_rows"))
+    # Copies of a record go after scoring, so the shuffle moves labels, not texts.
+    said = sentiment_labels(said.where("tweet IS NOT NULL"), "tweet", words).select("source", "source_ref", "company", "sentiment").distinct()
+    lines = lines_naming_companies(read_table(spark, tables_dir, "documents"), _customers(spark, tables_dir))
+    outbox = pulse.source_reports(said, sentiment_labels(lines, "line", words), current_contacts(spark, tables_dir))
+    target = output_path(spark, tables_dir, "pulse_outbox")
+    replace_batch(outbox, target, "pulse")
+    return read_batch(outbox, target, "pulse")
