@@ -150,6 +150,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
 
     held = held.select(F.inline(F.transform("stretches", copy))).distinct()
     removed = pointed.join(held, ["source", "width"]).groupBy("key", "content").agg(F.collect_list(F.struct("first", "width", "copy")).alias("passages"))
+    # Written here, so that the texts sent for the first copies are off the disks before all texts are sent once more.
+    removed = stored(removed, "removed-passages")
 
     own = docs[text].cast("string")
     joined = docs.join(removed, docs[key].eqNullSafe(removed["key"]) & (F.xxhash64(own) == removed["content"]), "left")
