@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -99,6 +100,35 @@ def test_licences_in_any_layout(spark, none):
     assert licences.find_licences(none, licences.known_notices(spark)).count() == 0
 
 
+def test_licence_files_and_headers(spark):
+    mit, apache = licences.NOTICES["MIT"][-1], licences.NOTICES["Apache-2.0"][-1]
+    bsd = licences.NOTICES["BSD-3-Clause"][0]
+
+    def wrapped(text, width, mark="", gap=()):
+        # Laid out as files do, with blank lines before the given sentences.
+        for start in gap:
+            text = text.replace(start, "\0" + start)
+        return f"\n{mark}\n".join("\n".join(mark + line for line in textwrap.wrap(part, width)) for part in text.split("\0"))
+
+    mit_file = "The MIT License (MIT)\n\nCopyright (c) 2021 Some One\n\n" + wrapped(mit, 72, gap=("The above copyright", "THE SOFTWARE IS"))
+    listed = bsd.replace("Redistributions of", "\n\n1. Redistributions of").replace("Redistributions in", "\n\n2. Redistributions in").replace("Neither the name of the copyright holder", "\n\n3. Neither the name of Made Up, Inc.").replace("THIS SOFTWARE", "\n\nTHIS SOFTWARE")
+    header = "#!/bin/sh\n# Copyright 2020 Some One\n#\n" + wrapped(apache, 70, "# ", gap=("You may", "Unless", "See the")) + "\n\necho hello\n"
+    cases = [
+        (mit_file, "MIT", ["MIT"]),
+        (listed, "BSD-3-Clause", ["BSD-3-Clause"]),
+        (header, None, ["Apache-2.0"]),
+        (mit_file + "\n\n" + header, None, ["Apache-2.0", "MIT"]),
+        (mit_file.replace("free of charge", "for a fee"), None, []),
+        (mit_file[:-30], None, []),
+        ("word " * 300_000 + "\n" + mit_file + "\nline" * 50_000, None, ["MIT"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(cases)] * 2, "doc_id long, text string")
+    found = licences.find_licences(docs, licences.known_notices(spark)).collect()
+    assert len(found) == 2 * len(cases)
+    assert all((r.whole_text_licence, r.licences) == cases[r.doc_id][1:] for r in found)
+    assert licences.find_licences(docs, licences.known_notices(spark).where("false")).where("size(licences) > 0").count() == 0
+
+
 def test_changed_questions_are_found_if_names_correspond(spark, none):
     asked = spark.createDataFrame([(1, "So Mia has 2 apples and gives 1 to Ben, then Mia buys 4 kg more at the shop")], "item_id long, text string")
     texts = ["He said Tom has 7 apples and gives 9 to Eva, then Tom buys 8 pounds more at the shop", "He said Tom has 7 apples and gives 9 to Eva, then Max buys 7 pounds more at the shop", "Tom has apples", None]
