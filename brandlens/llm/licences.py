@@ -154,6 +154,7 @@ HOLDER_NAME = r"neitherthenameof.{1,100}?northenamesof(its|the|any)?contributors
 ANY_HOLDER = "neitherthenameofthecopyrightholdernorthenamesofitscontributors"
 
 START = 40  # letters by which a text may be one of the known ones
+LONG_TEXT = 100  # letters from which a known text is looked for over several lines; shorter ones stand on one
 MOST_STARTS = 10_000  # different starts of known texts
 
 
@@ -203,7 +204,7 @@ def known_notices(spark: SparkSession) -> DataFrame:
 
 def _longer_texts(lines: DataFrame, known: DataFrame) -> DataFrame:
     """Known texts that begin with a line of a document, wherever they end: ``t1``, ``t2``, ``whole`` and ``licence``."""
-    known = known.where(F.col("size") >= START)
+    known = known.where(F.col("size") >= LONG_TEXT)
     bounds = known.groupBy("start").agg(F.max("size").alias("size")).limit(MOST_STARTS + 1).collect()
     if len(bounds) > MOST_STARTS:
         raise ValueError(f"the known texts start in more than {MOST_STARTS} ways")
@@ -230,7 +231,7 @@ def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     Returns one row per row of ``docs``: ``key``; ``whole_text_licence``, the
     licence that the document consists of, with or without its title, or null;
     ``licences``, the sorted names of all licences that the document, a
-    paragraph or a line of it states.  A known text of 40 or more letters is
+    paragraph or a line of it states.  A known text of 100 or more letters is
     also found where it starts with a line and goes on over several lines or
     paragraphs.  Where known texts have one canonical form, all their names
     are given, and the first as ``whole_text_licence``.  Null and empty texts
