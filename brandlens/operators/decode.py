@@ -130,13 +130,8 @@ def parse_alert_records(records: DataFrame) -> DataFrame:
 
 def alert_dead_letters(records: DataFrame) -> DataFrame:
     """Alert records that carry no usable company, with their status and text."""
-    return (
-        records.select(
-            "topic", "partition", "offset", "timestamp", alert_status().alias("status"), decode_utf8("value").alias("raw")
-        )
-        .where(F.col("status") != "ok")
-        .distinct()
-    )
+    unusable = _decode(records, ALERT_SCHEMA, "timestamp", ("topic", "partition", "offset", "value")).where(F.col("company").isNull())
+    return unusable.select("topic", "partition", "offset", "timestamp", alert_status().alias("status"), decode_utf8("value").alias("raw")).distinct()
 
 
 def parse_mentions(records: DataFrame, topic: str | None = "mentions") -> DataFrame:

@@ -148,8 +148,18 @@ def mentions_for_alerts(alerts: DataFrame, rows: DataFrame, minutes: int = REPOR
     return joined.select("partition", "offset", "row_key", "company", "alert_time", "event_time", "sentiment")
 
 
-def _one_hot() -> list[Column]:
-    return [F.when(F.col("sentiment") == label, F.lit(1)).otherwise(F.lit(0)).alias(label) for label in LABELS]
+# What happens to an alert's range at one instant: a mention enters it, or leaves it again from the
+# earliest hour that it touches or from the hour after that one, or an alert is raised.
+ENTERED, LEFT_FIRST, LEFT_SECOND, ALERTED = range(4)
+
+
+def _merged_cells(cells: Column) -> Column:
+    """``cells`` with one element per hour of day."""
+    def summed(hour: Column) -> Column:
+        same = F.filter(cells, lambda c: c["hour"] == hour)
+        return F.struct(hour.alias("hour"), *[F.aggregate(same[label], F.lit(0).cast("long"), lambda total, n: total + n).alias(label) for label in LABELS])
+
+    return F.transform(F.array_distinct(F.transform(cells, lambda c: c["hour"])), summed)
 
 
 def alert_reports(
@@ -157,109 +167,79 @@ def alert_reports(
 ) -> DataFrame:
     """For every alert, the hour-of-day label counts of its company over ``(alert_time - minutes, alert_time]``.
 
-    Returns ``partition, offset, report`` where ``report`` is
+    Returns ``alerts`` with a column ``report``,
     ``array<struct<hour, negative, neutral, positive>>`` ascending by hour,
     with only hours that have rows, and empty when none qualify.
 
     Overlapping ranges would repeat a busy company's rows in thousands of
-    reports if joined row by row.  Instead the stored rows are counted once
-    per (company, calendar hour, label); each alert takes the hours wholly
-    inside its range from those counts, and the two partial hours at its
-    edges from counts of rows at or before a probe time within the hour (an
-    as-of lookup).  That count is the sum of whole blocks of
-    ``block_minutes`` before the probe's block plus a running count inside
-    its block, so no window spans more than one block of one company.  Work
-    grows with rows plus alerts, not with their product.
+    reports if joined row by row.  Instead every mention enters the range at
+    its own time and leaves it ``minutes`` later, and an alert reads how many
+    have done so within its calendar hour.  That is a running count inside
+    its block of ``block_minutes`` plus the sum of the hour's blocks before.
+    The hours between come from hourly totals, looked up once per block.  So
+    no window spans more than one block of one company or its block totals,
+    and each alert is one row throughout.  Work grows with rows plus alerts,
+    not with their product.
 
     ``scope="all"`` counts the rows of every company in each report, as the
     original notifier does.
     """
-    alerts, rows = _scoped(alerts, scope), _scoped(rows.where(F.col("company").isNotNull()) if scope == "all" else rows, scope)
     minutes = int(minutes)
-    block_micros = int(block_minutes) * 60_000_000
-    stored = rows.where(F.col("company").isNotNull() & F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()).select(
-        "company", hour_start(F.col("event_time")).alias("h"), F.col("event_time").alias("x"), *_one_hot()
-    )
+    hours_back = max(-(-minutes // 60), 1)  # from an alert's hour to the earliest one that its range touches
 
-    def block_of(x: Column) -> Column:
-        return F.floor((F.unix_micros(x) - F.unix_micros(hour_start(x))) / F.lit(block_micros)).cast("int")
+    def hour_of(micros: Column) -> Column:
+        return ((micros - F.pmod(micros, F.lit(HOUR_MICROS))) / HOUR_MICROS).cast("long")
 
-    stored = stored.withColumn("b", block_of(F.col("x")))
-    blocks = stored.groupBy("company", "h", "b").agg(*[F.sum(label).alias(label) for label in LABELS])
-    hourly = blocks.groupBy("company", "h").agg(*[F.sum(label).alias(label) for label in LABELS])
-    windows = alerts.select(
-        "partition",
-        "offset",
-        "company",
-        F.col("alert_time").alias("end"),
-        (F.col("alert_time") - F.expr(f"INTERVAL {minutes} MINUTES")).alias("start"),
-    )
-    windows = windows.withColumn("h_first", hour_start(F.col("start"))).withColumn("h_last", hour_start(F.col("end")))
-
-    # Probes: the range start in its hour (rows at or before it are outside)
-    # and the range end in its hour (rows at or before it are inside).
-    probes = windows.select(
-        "partition", "offset", "company", F.explode(F.array(
-            F.struct(F.lit(-1).alias("sign"), F.col("h_first").alias("h"), F.col("start").alias("x")),
-            F.struct(F.lit(1).alias("sign"), F.col("h_last").alias("h"), F.col("end").alias("x")),
-        )).alias("p")
-    ).select("partition", "offset", "company", "p.sign", "p.h", "p.x")
-    probes = probes.withColumn("b", block_of(F.col("x")))
-
-    def as_of(data: DataFrame, points: DataFrame, keys: list[str], order: str) -> DataFrame:
-        """Running label sums over ``data`` rows read at ``points`` rows.
-
-        Both sides carry ``keys`` and the sort column ``order``; at equal
-        ``order`` data rows come first, so a point sees the rows at its own
-        position.
-        """
-        point_rows = points.select(
-            "partition", "offset", "sign", *keys, order, *[F.lit(0).cast("long").alias(l) for l in LABELS], F.lit(1).alias("_kind")
-        )
-        data_rows = data.select(
-            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("sign"),
-            *keys, order, *[F.col(l).cast("long").alias(l) for l in LABELS], F.lit(0).alias("_kind"),
-        )
-        w = Window.partitionBy(*keys).orderBy(order, "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        summed = data_rows.unionByName(point_rows).select(
-            "partition", "offset", "sign", *keys, "_kind", *[F.sum(l).over(w).alias(l) for l in LABELS]
-        )
-        return summed.where(F.col("_kind") == 1).drop("_kind")
-
-    # Whole blocks before the probe's block: a probe in block b sorts at 2b,
-    # the totals of block b at 2b + 1.  The window holds at most
-    # 60 / block_minutes block rows per company-hour.
-    before = as_of(
-        blocks.withColumn("_o", F.col("b") * 2 + 1), probes.withColumn("_o", F.col("b") * 2), ["company", "h"], "_o"
+    def block_of(micros: Column) -> Column:
+        """Calendar hour and block within it as one number."""
+        return hour_of(micros) * 60 + F.floor(F.pmod(micros, F.lit(HOUR_MICROS)) / F.lit(int(block_minutes) * 60_000_000))
+
+    stored = _scoped(rows.where(F.col("company").isNotNull() & F.col("sentiment").isNotNull() & F.col("event_time").isNotNull()), scope)
+    came = F.unix_micros("event_time")
+    left = came + minutes * 60_000_000
+    steps = F.array(
+        F.struct(came.alias("at"), F.lit(ENTERED).alias("step")),
+        F.struct(left.alias("at"), F.when(hour_of(left) - hour_of(came) == hours_back, LEFT_FIRST).otherwise(LEFT_SECOND).alias("step")),
     )
-    # Rows of the probe's own block up to and including the probe time.
-    inside = as_of(stored, probes, ["company", "h", "b"], "x")
-
-    def signed(df: DataFrame) -> DataFrame:
-        return df.select("partition", "offset", "h", *[(F.col("sign") * F.col(l)).alias(l) for l in LABELS])
-
-    # Signed contributions per hour: + full hours from h_first up to h_last,
-    # - rows at or before the range start in h_first, + rows at or before the
-    # range end in h_last.  Summed per hour they give exactly the rows inside.
-    full = F.when(
-        F.col("h_last") > F.col("h_first"),
-        F.expr("sequence(h_first, h_last - INTERVAL 1 HOUR, INTERVAL 1 HOUR)"),
-    ).otherwise(F.array().cast("array<timestamp>"))
-    full_hours = windows.select("partition", "offset", "company", F.explode(full).alias("h"))
-    whole = full_hours.join(hourly, ["company", "h"], "inner").select("partition", "offset", "h", *LABELS)
-
-    cells = (
-        signed(before).unionByName(signed(inside)).unionByName(whole)
-        .groupBy("partition", "offset", F.hour("h").alias("hour"))
-        .agg(*[F.sum(l).cast("long").alias(l) for l in LABELS])
+    asked = alerts.select(F.struct(*alerts.columns).alias("alert"), "company", F.unix_micros("alert_time").alias("at"), F.lit(ALERTED).alias("step"))
+    events = stored.select("company", "sentiment", F.inline(steps)).unionByName(_scoped(asked, scope), allowMissingColumns=True)
+    events = events.withColumn("block", block_of(F.col("at")))
+
+    tallies = {f"{label} {step}": F.count(F.when((F.col("step") == step) & (F.col("sentiment") == label), 1)) for step in (ENTERED, LEFT_FIRST, LEFT_SECOND) for label in LABELS}
+
+    # An alert comes after the steps of its own instant: a mention at its time is inside, one at the range's start outside.
+    so_far = Window.partitionBy("company", "block").orderBy("at", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = events.select("company", "block", "step", "alert", *[tally.over(so_far).alias(name) for name, tally in tallies.items()]).where(F.col("step") == ALERTED)
+
+    blocks = events.groupBy("company", "block").agg(*[tally.alias(name) for name, tally in tallies.items()], F.max(F.col("step") == ALERTED).alias("asked"))
+    blocks = blocks.withColumn("h", F.floor(F.col("block") / 60)).repartition("company")
+    of_hour = Window.partitionBy("company", "h").orderBy("block")
+    whole_hour = of_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocks.select(
+        "company", "block", "h", "asked",
+        *[(F.sum(name).over(of_hour) - F.col(name)).alias(f"{name} before") for name in tallies],
+        *[F.sum(f"{label} {step}").over(whole_hour).alias(f"{label} {step} in all") for step in (ENTERED, LEFT_FIRST) for label in LABELS],
+        F.lead("block").over(of_hour).isNull().alias("last"),
     )
-    cells = cells.where(sum((F.col(l) for l in LABELS), F.lit(0)) > 0)
-    element = F.struct("hour", *LABELS)
-    per_alert = cells.groupBy("partition", "offset").agg(F.array_sort(F.collect_list(element)).alias("report"))
+
+    def cell(hour: Column, counts: list[Column]) -> Column:
+        return F.struct(F.pmod(hour, F.lit(24)).cast("int").alias("hour"), *[n.alias(label) for n, label in zip(counts, LABELS)])
+
+    between = Window.partitionBy("company").orderBy("h").rangeBetween(1 - hours_back, -1)
+    total = cell(F.col("h"), [F.col(f"{label} {ENTERED} in all") for label in LABELS])
+    hours = F.collect_list(F.when(F.col("last"), total)).over(between) if hours_back > 1 else F.filter(F.array(total), lambda _: F.lit(False))
+    blocks = blocks.withColumn("hours", hours).where("asked").drop("asked", "last")
+
+    def until_alert(step: int) -> list[Column]:
+        return [F.col(f"{label} {step}") + F.col(f"{label} {step} before") for label in LABELS]
+
+    still_in = [F.col(f"{label} {LEFT_FIRST} in all") - gone for label, gone in zip(LABELS, until_alert(LEFT_FIRST))]
+    cells = F.concat("hours", F.array(cell(F.col("h") - hours_back, still_in), cell(F.col("h"), until_alert(ENTERED))))
+    if minutes < 60 * hours_back or hours_back > 23:
+        cells = _merged_cells(F.concat(cells, F.array(cell(F.col("h") - hours_back + 1, [-gone for gone in until_alert(LEFT_SECOND)]))))
+    report = F.array_sort(F.filter(cells, lambda c: sum((c[label] for label in LABELS), F.lit(0)) > 0))
     empty = F.array().cast("array<struct<hour:int,negative:bigint,neutral:bigint,positive:bigint>>")
-    return alerts.select("partition", "offset").join(per_alert, ["partition", "offset"], "left").select(
-        "partition", "offset", F.coalesce(F.col("report"), empty).alias("report")
-    )
+    return inside.join(blocks, ["company", "block"], "left").select("alert.*", F.coalesce(report, empty).alias("report"))
 
 
 def with_subject(alerts: DataFrame, prefix: str = SUBJECT_PREFIX) -> DataFrame:

@@ -532,11 +532,8 @@ def mentions_for_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _delivery(spark: SparkSession, tables_dir: str, alerts: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Addressed reports for ``alerts``, counted over ``rows`` or else over the stored mentions."""
     rows = _timed_rows(spark, tables_dir) if rows is None else rows
-    counted = reports.alert_reports(alerts, rows, REPORT_MINUTES)
-    addressed = customers.attach_recipient(alerts, _customers(spark, tables_dir))
-    return reports.with_subject(addressed).join(counted, ["partition", "offset"], "left").select(
-        "partition", "offset", "company", "alert_time", "recipient", "subject", "report"
-    )
+    addressed = customers.attach_recipient(reports.alert_reports(alerts, rows, REPORT_MINUTES), _customers(spark, tables_dir))
+    return reports.with_subject(addressed).select("partition", "offset", "company", "alert_time", "recipient", "subject", "report")
 
 
 def alert_report_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -228,12 +228,14 @@ class LivePipeline:
         last, seen, horizon = progress.agg(F.max(BATCH_COLUMN), F.max("max_time"), F.max("horizon")).collect()[0]
         if seen is None or horizon > seen:
             return
-        # The last batch is decided anew, now to the end, and its alerts and state replaced.
-        self.finalize(spark, self._horizon_before(spark, last), None, last)
+        # The last batch keeps the alerts that are final and gets those of the pending mentions too.
+        alerts = self._read(spark, "alerts")
+        final = None if alerts is None else alerts.where((F.col(BATCH_COLUMN) == last) & (F.col("alert_time") < F.lit(horizon))).drop(BATCH_COLUMN)
+        self.finalize(spark, horizon, None, last, final)
         ended = spark.createDataFrame([(seen, seen + dt.timedelta(microseconds=1))], "max_time timestamp, horizon timestamp")
         write_batch(ended, self.path("progress"), str(last))
 
-    def finalize(self, spark: SparkSession, lo, hi, batch_id: int) -> None:
+    def finalize(self, spark: SparkSession, lo, hi, batch_id: int, final: DataFrame | None = None) -> None:
         stored = self._read(spark, "store")
         if stored is None:
             return
@@ -242,28 +244,35 @@ class LivePipeline:
             mentions = mentions.where((F.col("event_date") >= F.to_date(F.lit(lo))) & (F.col("event_time") >= F.lit(lo)))
         if hi is not None:
             mentions = mentions.where((F.col("event_date") <= F.to_date(F.lit(hi))) & (F.col("event_time") < F.lit(hi)))
-        self.decide(mentions, batch_id)
+        self.decide(mentions, batch_id, final)
+
+    def decide(self, mentions: DataFrame, batch_id: int, final: DataFrame | None = None) -> None:
+        """Alert on ``mentions`` after each company's last alert, publish the alerts and keep the new state.
 
-    def decide(self, mentions: DataFrame, batch_id: int) -> None:
-        """Alert on ``mentions`` after each company's last alert, publish the alerts and keep the new state."""
-        spark = mentions.sparkSession
+        ``final`` holds alerts that the batch has raised already; they stay its own.
+        """
         mentions = mentions.select("partition", "offset", "company", "event_time").distinct()
-        previous = self._state_before(spark, batch_id)
+        previous = self._state_before(mentions.sparkSession, batch_id)
+        last_alerts = previous
+        if final is not None:
+            last_alerts = _state_of(final) if previous is None else _total(previous.unionByName(_state_of(final)))
         seeded = mentions
         if self.prompt:
             seeded = self._clear_of_alerts(mentions, batch_id)
-        elif previous is not None:
-            seeds = previous.join(mentions.select("company").distinct(), "company", "left_semi").select(
+        elif last_alerts is not None:
+            seeds = last_alerts.join(mentions.select("company").distinct(), "company", "left_semi").select(
                 F.lit(-1).cast("int").alias("partition"), F.lit(-1).cast("long").alias("offset"), "company", F.col("last_alert_time").alias("event_time")
             )
             seeded = mentions.unionByName(seeds)
         alerts = cooldown_ops.throttle_alerts(seeded, self.cooldown, self.chunk_width).where(F.col("partition") >= 0)
         alerts = alerts.withColumn("message", json_message("company"))
+        if final is not None:
+            alerts = alerts.unionByName(final)
         tag = str(batch_id)
         write_batch(alerts, self.path("alerts"), tag)
         written = read_batch(alerts, self.path("alerts"), tag)
         publish(written, ALERT_TOPIC, self.topic_target or self.path("topics"), tag, fmt=self.topic_format, time="alert_time")
-        fresh = written.groupBy("company").agg(F.max("alert_time").alias("last_alert_time"), F.count(F.lit(1)).alias("alerts"))
+        fresh = _state_of(written)
         is_whole = batch_id % COMPACT_EVERY == 0
         if is_whole and previous is not None:
             fresh = _total(previous.unionByName(fresh))
@@ -317,6 +326,10 @@ class LivePipeline:
         return store.join(alerted, ["partition", "offset"], "left").withColumn("alerted", F.coalesce(F.col("alerted"), F.lit(False)))
 
 
+def _state_of(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("company").agg(F.max("alert_time").alias("last_alert_time"), F.count(F.lit(1)).alias("alerts"))
+
+
 def _total(states: DataFrame) -> DataFrame:
     return states.groupBy("company").agg(F.max("last_alert_time").alias("last_alert_time"), F.sum("alerts").cast("long").alias("alerts"))
 
@@ -352,7 +365,10 @@ class OutboxPipeline:
         if outbox is not None:
             done = outbox.where(F.col(BATCH_COLUMN) < batch_id).select("partition", "offset")
             alerts = alerts.join(done, ["partition", "offset"], "left_anti")
+        # Kept, since a report reads its alerts more than once.
+        alerts = alerts.persist()
         write_batch(self.deliver(alerts), self.path("outbox"), tag)
+        alerts.unpersist()
 
     def outbox(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path("outbox")).drop(BATCH_COLUMN)

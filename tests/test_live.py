@@ -42,6 +42,22 @@ def test_short_first_batch_then_flush_then_more(spark):
     assert {r.company for r in published} == {"Acme"}
 
 
+def test_the_end_of_the_input_decides_only_pending_mentions(spark, monkeypatch):
+    live = LivePipeline(run_dir(spark, "pending-test"))
+    live.process(mentions(spark, [0, 5, 20, 10 * 86400, 10 * 86400 + 5]), 0)
+    decided, throttle = [], pipelines.cooldown_ops.throttle_alerts
+
+    def counted(found, *args):
+        decided.append(found.where("partition >= 0").count())
+        return throttle(found, *args)
+
+    monkeypatch.setattr(pipelines.cooldown_ops, "throttle_alerts", counted)
+    live.flush(spark)
+    assert decided == [2]
+    assert sorted(r.offset for r in live.alerts(spark).collect()) == [0, 2, 3]
+    assert [(r.company, r.alerts) for r in live._state_before(spark, 1).collect()] == [("Acme", 3)]
+
+
 def test_prompt_alerts_come_with_their_batch(spark):
     live = LivePipeline(run_dir(spark, "prompt-test"), prompt=True)
     live.process(mentions(spark, [0, 5, 20]), 0)

@@ -75,6 +75,17 @@ def test_alert_reports_edges_and_short_ranges(spark):
             assert got == _brute_reports(alerts.collect(), rows.collect(), minutes), (minutes, block)
 
 
+def test_alert_reports_over_long_and_uneven_ranges(spark):
+    first = dt.datetime(2024, 1, 1)
+    times = [first + dt.timedelta(minutes=37 * i % 4000) for i in range(150)]
+    rows = _rows(spark, [(str(i), "xy"[i % 3 == 0], ("negative", "neutral", "positive")[i % 3 - i % 2], t) for i, t in enumerate(times)])
+    alerts = [(0, i, "xyz"[i % 3], t) for i, t in enumerate(times[::6])]
+    alerts = spark.createDataFrame(alerts, "partition int, offset long, company string, alert_time timestamp")
+    for minutes in (0, 60, 90, 1440, 1530):
+        got = {(r.partition, r.offset): [tuple(e) for e in r.report] for r in reports.alert_reports(alerts, rows, minutes).collect()}
+        assert got == _brute_reports(alerts.collect(), rows.collect(), minutes), minutes
+
+
 def test_delivery_has_one_row_per_alert(spark, small):
     out = batch.alert_report_delivery(spark, small)
     assert out.count() == batch.parse_alert_records(spark, small).count()
