@@ -20,6 +20,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +86,11 @@ class LowerCaseEncoder(WordEncoder):
             # Should the tokenizer know a letter that Python doesn't, or the reverse, the words are encoded one by one.
             if len(ends) == len(part):
                 self._remember(part, ids, ends)
-        for word in new:
-            if word not in index:
-                ids = self._ids_of(word)
-                self._remember([word], ids, np.array([len(ids)]))
+        rest = [word for word in new if word not in index]
+        for at in range(0, len(rest), WORDS_AT_ONCE):
+            part = rest[at : at + WORDS_AT_ONCE]
+            found = [x.ids for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._remember(part, np.array(list(chain.from_iterable(found)), np.uint32), np.cumsum([len(ids) for ids in found]))
         return np.fromiter(map(index.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:

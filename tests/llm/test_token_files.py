@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,22 @@ def test_tables_come_back_in_order_of_their_keys(spark, tmp_path):
             start += len(ids)
 
 
+def test_new_words_with_digits_are_encoded_together():
+    encoder = token_files.LowerCaseEncoder(token_files.read_vocabulary())
+    tokenizer, calls = encoder._tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counting()
+    text = " ".join(f"x{i}y-{i}" for i in range(500)) + " plain words"
+    ids = list(encoder.encode(pa.array([text])))
+    assert [x.tolist() for x in ids] == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert len(calls) == 2
+
+
 def test_an_empty_table_and_text_keys(spark, tmp_path):
     path = str(tmp_path / "none")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, token_files.read_vocabulary())
