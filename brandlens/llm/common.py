@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandlens.session import run_dir
 from brandlens.sources.tables import table_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MARKS = 1 << 27  # bits, so 16 MB at most
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -30,3 +32,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def marks(values: DataFrame, value: Column) -> DataFrame:
+    """One bit for each ``value`` (a hash), in a table that is small enough for every task however many there are."""
+    bit = F.pmod(value, F.lit(MARKS))
+    set_bits = values.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
+    return stored(set_bits.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")), "marks")
+
+
+def split_by_marks(rows: DataFrame, value: Column, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``value`` has its bit set in ``marked``, and all others.
+
+    All rows with a marked value are among the first, and few without one, so
+    only these need to be sent to a join.
+    """
+    bit = F.pmod(value, F.lit(MARKS))
+    position = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring(marked["bits"], F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    looked_up = rows.join(F.broadcast(marked), F.bitmap_bucket_number(bit) == marked["bucket"], "left")
+    first, others = (looked_up.where(x).select(*[rows[c] for c in rows.columns]) for x in (is_set, ~is_set))
+    return first, others

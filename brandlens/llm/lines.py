@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from brandlens.llm.common import stored, table
+from brandlens.llm.common import marks, split_by_marks, stored, table
 
 LONG_LINE = 50  # words from which a line is a passage of its own
 LEAST_WORDS = 20  # shorter passages are too common to be copies
@@ -142,7 +142,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     document = F.floor(F.col("source") / F.lit(LINES)).cast("decimal(20,0)")
     wanted = pointed.select(document.alias("wanted"), "source", "width").distinct()
     wanted = wanted.groupBy("wanted").agg(F.collect_list(F.struct("source", "width")).alias("stretches"))
-    held = texts.join(wanted, texts["number"] == wanted["wanted"]).select("number", "stretches", F.explode(F.array(_trimmed_lines(F.col("body")))).alias("lines"))
+    sources, _ = split_by_marks(texts, F.xxhash64("number"), marks(wanted, F.xxhash64("wanted")))
+    held = sources.join(wanted, sources["number"] == wanted["wanted"]).select("number", "stretches", F.explode(F.array(_trimmed_lines(F.col("body")))).alias("lines"))
 
     def copy(stretch: Column) -> Column:
         line = (stretch["source"] - _place(F.col("number"), F.lit(0))).cast("int")
@@ -150,11 +151,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
 
     held = held.select(F.inline(F.transform("stretches", copy))).distinct()
     removed = pointed.join(held, ["source", "width"]).groupBy("key", "content").agg(F.collect_list(F.struct("first", "width", "copy")).alias("passages"))
-    # Written here, so that the texts sent for the first copies are off the disks before all texts are sent once more.
+    # Written here, so that the texts sent for the first copies are off the disks before those to cut are sent.
     removed = stored(removed, "removed-passages")
 
     own = docs[text].cast("string")
-    joined = docs.join(removed, docs[key].eqNullSafe(removed["key"]) & (F.xxhash64(own) == removed["content"]), "left")
+    to_cut, whole = split_by_marks(docs, F.xxhash64(docs[key], F.xxhash64(own)), marks(removed, F.xxhash64("key", "content")))
+    joined = to_cut.join(removed, docs[key].eqNullSafe(removed["key"]) & (F.xxhash64(own) == removed["content"]), "left")
     equal = _let(_trimmed_lines(own), lambda lines: F.filter(removed["passages"], lambda p: _part(lines, p["first"], p["first"] + p["width"] - 1) == p["copy"]))
 
     def without(parts: Column, passages: Column) -> Column:
@@ -166,7 +168,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     new_text = F.when(removed["passages"].isNull(), docs[text]).otherwise(F.regexp_replace(rest, r"\n+\z", ""))
     if not keep_emptied:
         joined = joined.where(removed["passages"].isNull() | (F.trim(F.replace(rest, F.lit("\n"), F.lit(""))) != ""))
-    return joined.select(*[new_text.alias(c) if c == text else docs[c] for c in docs.columns])
+    return joined.select(*[new_text.alias(c) if c == text else docs[c] for c in docs.columns]).unionAll(whole)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

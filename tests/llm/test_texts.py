@@ -246,6 +246,21 @@ def test_very_long_texts_of_repeated_lines(spark):
     assert got[0].count("\n") == 1 and got[1].startswith("Once.")
 
 
+def test_texts_that_lose_nothing_are_not_sent_to_a_join(spark):
+    passage = "\n".join(_lines("s", 4))
+    rows = [(i, f"Only {i}.\n" + "\n".join(_lines(f"t{i}x", 3))) for i in reversed(range(200))] + [(200 + i, f"Copy {i}.\n{passage}") for i in range(2)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        got = [(r.doc_id, r.text) for r in lines.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    finally:
+        spark.conf.set(threshold, before)
+    # A join would have changed their order.
+    assert [r for r in got if r[0] < 200] == rows[:200]
+    assert sorted(got)[200:] == [rows[200], (201, "Copy 1.")]
+
+
 def test_samples_are_bounded_without_ids(spark, none):
     rows = [(None, f"text {i}") for i in range(500)] + [(7, f"more {i}") for i in range(500)] + [(None, "copy")] * 500
     table = spark.createDataFrame(rows, "doc_id long, text string")
