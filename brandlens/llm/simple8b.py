@@ -21,7 +21,7 @@ _FIELDS = {selector: (count, np.arange(count, dtype=np.uint64) * np.uint64(60 //
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
-    return np.frexp(values.astype(np.float64))[1]
+    return np.frexp(values.astype(np.float64))[1].astype(np.int8)
 
 
 def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -48,13 +48,19 @@ def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np
     at = np.arange(n, dtype=np.int32)
     room = np.repeat(stops, stops - starts).astype(np.int32) - at
     selectors = np.full(n, ESCAPE, np.int8)
-    of_width = np.bincount(bits, minlength=62).cumsum()
     for selector in range(len(COUNTS) - 1, -1, -1):
         count = COUNTS[selector]
-        if of_width[60 // count] >= count:
-            # The next number that is too wide for this selector's fields.
-            too_wide = np.minimum.accumulate(np.where(bits > 60 // count, at, np.int32(n))[::-1])[::-1]
-            np.putmask(selectors, np.minimum(too_wide - at, room) >= count, selector)
+        # Whether the next numbers, as many as the selector takes, fit into its fields.
+        fits, known = bits <= 60 // count, 1
+        while known < count:
+            step = min(known, count - known)
+            fits[:-step] &= fits[step:]
+            fits[-step:] = False
+            known += step
+        fits &= room >= count
+        if count > 1 and not fits.any():
+            break  # more numbers in narrower fields fit nowhere either
+        np.putmask(selectors, fits, selector)
     # Word by word, in all blocks at once.
     steps, is_first = _STEPS[selectors], np.zeros(n, bool)
     here, end = starts, stops
@@ -67,8 +73,11 @@ def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np
     words = selectors.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(selectors):
         count, shifts = _FIELDS[selector]
-        own = selectors == selector
-        words[own] |= np.bitwise_or.reduce(values[firsts[own][:, None] + np.arange(count)] << shifts, axis=1)
+        own = np.flatnonzero(selectors == selector)
+        at, packed = firsts[own], words[own]
+        for i in range(count):
+            packed |= values[at + i] << shifts[i]
+        words[own] = packed
     return words, np.searchsorted(firsts, starts)
 
 

@@ -107,10 +107,10 @@ class LowerCaseEncoder(WordEncoder):
         lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, *PART_PUNCTUATION))
         ends = lists.offsets.to_numpy().astype(np.int64)
         words = pc.dictionary_encode(lists.flatten())
-        codes = self._codes(words.dictionary.to_pylist())[words.indices.to_numpy(zero_copy_only=False)]
-        lengths = np.array(self._lengths, np.int32)[codes]
+        codes, each = self._codes(words.dictionary.to_pylist()), words.indices.to_numpy(zero_copy_only=False)
+        starts, lengths = np.array(self._starts, np.int32)[codes], np.array(self._lengths, np.int32)[codes][each]
         id_ends = np.cumsum(lengths, dtype=np.int32)
-        at = np.repeat(np.array(self._starts, np.int32)[codes] - id_ends + lengths, lengths)
+        at = np.repeat(starts[each] - id_ends + lengths, lengths)
         at += np.arange(len(at), dtype=np.int32)
         ids = np.array(self._ids, np.uint32)[at]
         return np.split(ids, np.concatenate([[0], id_ends])[ends[1:-1] - ends[0]])

@@ -1,6 +1,7 @@
 """Token files: exact round trips of the coding, of files and of whole tables."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -29,6 +30,18 @@ def test_small_numbers_share_words():
     assert len(simple8b.encode(np.full(40, 30_000, np.uint64))[0]) == 10
 
 
+def test_packing_takes_a_few_times_as_long_as_reading():
+    def seconds(call, value):
+        began = time.thread_time()
+        call(value)
+        return time.thread_time() - began
+
+    values = np.random.default_rng(2).integers(0, 49_408, 1 << 20).astype(np.uint64)
+    words, _ = simple8b.encode(values)
+    packing, reading = (min(seconds(call, value) for _ in range(7)) for call, value in ((lambda v: simple8b.encode(v, 8192), values), (simple8b.decode, words)))
+    assert packing < 5 * reading
+
+
 def test_a_file_gives_single_documents():
     rng = np.random.default_rng(1)
     docs = [rng.integers(0, 49_408, n).astype(np.uint32) for n in (1, 20_000, 5, 8192, 1)]
