@@ -14,6 +14,7 @@ import numpy as np
 # How many numbers a word holds, by selector; each gets 60 // count bits.
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 ESCAPE = 15
+BITS_AT_ONCE = 1 << 16
 _STEPS = np.ones(16, np.int64)
 _STEPS[: len(COUNTS)] = COUNTS
 _PAYLOAD = np.uint64((1 << 60) - 1)
@@ -21,7 +22,10 @@ _FIELDS = {selector: (count, np.arange(count, dtype=np.uint64) * np.uint64(60 //
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
-    return np.frexp(values.astype(np.float64))[1].astype(np.int8)
+    bits = np.empty(len(values), np.int8)
+    for at in range(0, len(values), BITS_AT_ONCE):
+        bits[at : at + BITS_AT_ONCE] = np.frexp(values[at : at + BITS_AT_ONCE].astype(np.float64))[1]
+    return bits
 
 
 def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +50,7 @@ def encode(values: np.ndarray, block: int | None = None) -> tuple[np.ndarray, np
     n = len(values)
     stops = np.append(starts[1:], n)[: len(starts)]
     at = np.arange(n, dtype=np.int32)
-    room = np.repeat(stops, stops - starts).astype(np.int32) - at
+    room = np.repeat(stops.astype(np.int32), stops - starts) - at
     selectors = np.full(n, ESCAPE, np.int8)
     for selector in range(len(COUNTS) - 1, -1, -1):
         count = COUNTS[selector]

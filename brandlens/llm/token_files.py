@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,7 +32,6 @@ from pyspark.sql.types import IntegralType
 
 from brandlens.llm import simple8b
 from brandlens.llm.common import table
-from brandlens.llm.tokens import SLICE_BYTES, WordEncoder
 from brandlens.session import run_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -39,21 +39,25 @@ END_ID = 1  # follows every document
 FILE_IDS = 4 << 20  # ids from which a file is full; a document is never divided
 BLOCK_IDS = 8192
 IDS_AT_ONCE = 128 * BLOCK_IDS
+READ_IDS = 32 * BLOCK_IDS
+READ_DOCS = 4096
 MAGIC = 0x3153444E454B4F54
 HEADER_WORDS = 8
 WORD_END = "</w>"  # how the vocabulary writes the end of a word
 WORDS_AT_ONCE = 1024
+SLICE_BYTES = 2 << 20
 CACHED_WORDS = 400_000
 # Punctuation after a word is a word of its own for the tokenizer.
 PART_PUNCTUATION = (r"(\pL)([.,;:!?%*#&)]+)(\s|$)", r"\1 \2\3")
 END_WORD = "\0" * 8
 
 
-class LowerCaseEncoder(WordEncoder):
+class LowerCaseEncoder:
     """Encodes texts with a vocabulary that drops white space and marks the ends of words.
 
     A word of letters stands for itself there, so each distinct one is encoded
-    once, many new ones at a time.
+    once, many new ones at a time.  Known words are kept in an Arrow array,
+    which takes a fraction of the memory of Python strings in a dictionary.
     """
 
     def __init__(self, vocabulary: str):
@@ -65,33 +69,46 @@ class LowerCaseEncoder(WordEncoder):
         self._ends_word[[i for token, i in entries.items() if token.endswith(WORD_END)]] = True
         self._forget()
 
-    def _remember(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        first, lengths = len(self._starts), np.diff(ends, prepend=0)
-        self._starts.frombytes((len(self._ids) + ends - lengths).astype(np.int64).tobytes())
-        self._lengths.frombytes(lengths.astype(np.int64).tobytes())
-        self._ids.frombytes(ids.tobytes())
-        self._index.update(zip(words, range(first, first + len(words))))
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int32)
 
     def _ids_of(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _codes(self, words: list[str]) -> np.ndarray:
-        index = self._index
-        new = [word for word in words if word not in index]
+    def _learn(self, new: list[str]) -> None:
+        words, rest, ids, lengths = [], [word for word in new if not word.isalpha()], [self._ids], []
         letters = [word for word in new if word.isalpha()]
         for at in range(0, len(letters), WORDS_AT_ONCE):
             part = letters[at : at + WORDS_AT_ONCE]
-            ids = self._ids_of(" ".join(part))
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            found = self._ids_of(" ".join(part))
+            ends = np.flatnonzero(self._ends_word[found]) + 1
             # Should the tokenizer know a letter that Python doesn't, or the reverse, the words are encoded one by one.
             if len(ends) == len(part):
-                self._remember(part, ids, ends)
-        rest = [word for word in new if word not in index]
+                words += part
+                ids.append(found)
+                lengths.append(np.diff(ends, prepend=0))
+            else:
+                rest += part
         for at in range(0, len(rest), WORDS_AT_ONCE):
             part = rest[at : at + WORDS_AT_ONCE]
             found = [x.ids for x in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            self._remember(part, np.array(list(chain.from_iterable(found)), np.uint32), np.cumsum([len(ids) for ids in found]))
-        return np.fromiter(map(index.__getitem__, words), np.int64, len(words))
+            words += part
+            ids.append(np.array(list(chain.from_iterable(found)), np.uint32))
+            lengths.append([len(x) for x in found])
+        self._words = pa.concat_arrays([self._words, pa.array(words, pa.large_string())])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(lengths), dtype=np.int32)])
+        self._ids = np.concatenate(ids)
+
+    def _codes(self, words: pa.Array) -> np.ndarray:
+        """The place of each of these distinct words among the known ones."""
+        codes = pc.index_in(words, value_set=self._words)
+        if codes.null_count:
+            first, is_new = len(self._words), codes.is_null()
+            new = words.filter(is_new)
+            self._learn(new.to_pylist())
+            codes = pc.replace_with_mask(codes, is_new, pc.add(pc.index_in(new, value_set=self._words.slice(first)), pa.scalar(first, pa.int32())))
+        return codes.to_numpy()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit numbers; null counts as empty."""
@@ -102,17 +119,17 @@ class LowerCaseEncoder(WordEncoder):
             yield from self._encode_slice(texts.slice(lo, hi - lo))
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
-        if len(self._index) > CACHED_WORDS:
+        if len(self._words) > CACHED_WORDS:
             self._forget()
         lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, *PART_PUNCTUATION))
         ends = lists.offsets.to_numpy().astype(np.int64)
         words = pc.dictionary_encode(lists.flatten())
-        codes, each = self._codes(words.dictionary.to_pylist()), words.indices.to_numpy(zero_copy_only=False)
-        starts, lengths = np.array(self._starts, np.int32)[codes], np.array(self._lengths, np.int32)[codes][each]
+        codes, each = self._codes(words.dictionary), words.indices.to_numpy(zero_copy_only=False)
+        starts, lengths = self._ends[codes], np.diff(self._ends)[codes][each]
         id_ends = np.cumsum(lengths, dtype=np.int32)
         at = np.repeat(starts[each] - id_ends + lengths, lengths)
         at += np.arange(len(at), dtype=np.int32)
-        ids = np.array(self._ids, np.uint32)[at]
+        ids = self._ids[at]
         return np.split(ids, np.concatenate([[0], id_ends])[ends[1:-1] - ends[0]])
 
 
@@ -121,19 +138,51 @@ def _encoder(vocabulary: str) -> LowerCaseEncoder:
     return LowerCaseEncoder(vocabulary)
 
 
+class FileBuilder:
+    """Collects the documents of one file; their ids are packed as they come, so few wait in memory unpacked."""
+
+    def __init__(self):
+        self.n_ids = 0
+        self._keys, self._lengths = [], array("Q")
+        self._waiting, self._n_waiting = [], 0
+        self._parts, self._starts, self._n_words = [], [], 0
+
+    def add(self, key: int | None, *ids: np.ndarray) -> None:
+        """One more document; those without a key come first."""
+        n = sum(map(len, ids))
+        self._keys.append(key)
+        self._lengths.append(n)
+        self._waiting += ids
+        self._n_waiting += n
+        self.n_ids += n
+        if self._n_waiting >= IDS_AT_ONCE:
+            self._pack(self._n_waiting - self._n_waiting % IDS_AT_ONCE)
+
+    def _pack(self, n: int) -> None:
+        ids = np.concatenate(self._waiting or [np.empty(0, np.uint32)])
+        for at in range(0, n, IDS_AT_ONCE):
+            words, firsts = simple8b.encode(ids[at : min(at + IDS_AT_ONCE, n)], BLOCK_IDS)
+            self._parts.append(words)
+            self._starts += (firsts + self._n_words).tolist()
+            self._n_words += len(words)
+        self._waiting, self._n_waiting = [ids[n:].copy()], len(ids) - n
+
+    def to_bytes(self, place: int) -> bytes:
+        """The file without its last word."""
+        self._pack(self._n_waiting)
+        known = np.array([k for k in self._keys if k is not None], np.int64).astype(np.uint64)
+        key_words, _ = simple8b.encode(np.diff(known, prepend=np.uint64(0)))
+        length_words, _ = simple8b.encode(np.array(self._lengths, np.uint64))
+        header = [MAGIC, place, len(self._keys) - len(known), len(self._keys), self.n_ids, len(key_words), len(length_words), len(self._starts)]
+        return b"".join(np.asarray(part, "<u8").data for part in (header, key_words, length_words, self._starts, *self._parts))
+
+
 def to_bytes(place: int, keys: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
     """One file without its last word; documents without a key come first."""
-    known = np.array([k for k in keys if k is not None], np.int64).astype(np.uint64)
-    key_words, _ = simple8b.encode(np.diff(known, prepend=np.uint64(0)))
-    length_words, _ = simple8b.encode(np.array(lengths, np.uint64))
-    parts, starts, n_words = [], [], 0
-    for at in range(0, len(ids), IDS_AT_ONCE):
-        words, firsts = simple8b.encode(ids[at : at + IDS_AT_ONCE], BLOCK_IDS)
-        parts.append(words)
-        starts += (firsts + n_words).tolist()
-        n_words += len(words)
-    header = [MAGIC, place, len(keys) - len(known), len(keys), len(ids), len(key_words), len(length_words), len(starts)]
-    return np.concatenate([np.array(part, "<u8") for part in (header, key_words, length_words, starts, *parts)]).tobytes()
+    file = FileBuilder()
+    for key, own in zip(keys, np.split(ids, np.cumsum(lengths)[:-1])):
+        file.add(key, own)
+    return file.to_bytes(place)
 
 
 class TokenFile:
@@ -162,6 +211,20 @@ class TokenFile:
         """The ids of the file's document number ``i``."""
         return self.ids(int(self.starts[i]), int(self.starts[i] + self.lengths[i]))
 
+    def runs(self) -> Iterator[tuple[slice, list[np.ndarray]]]:
+        """All documents in turn, a run of them at a time: their numbers and the ids of each.
+
+        A run ends with the document that fills it, so few ids are in memory at once.
+        """
+        at = 0
+        while at < self.n_docs:
+            first = int(self.starts[at])
+            stop = min(int(np.searchsorted(self.starts, first + READ_IDS)), at + READ_DOCS, self.n_docs)
+            ends = (self.starts[at:stop] + self.lengths[at:stop] - first).tolist()
+            ids = self.ids(first, first + ends[-1])
+            yield slice(at, stop), [ids[a:b] for a, b in zip([0, *ends], ends)]
+            at = stop
+
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID, file_ids: int = FILE_IDS) -> None:
     """Encode every whole text, followed by ``end_id``, and write the ids to new files in the folder ``path``.
@@ -178,17 +241,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, key: str = "d
         from pyspark import TaskContext
 
         encoder, place = _encoder(vocabulary), TaskContext.get().partitionId() << 32
-        keys, found, total = [], [], 0
+        end, file = np.array([end_id], np.uint32), FileBuilder()
         for batch in batches:
             for name, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
-                keys.append(name)
-                found.append(np.append(ids, np.uint32(end_id)))
-                total += len(ids) + 1
-                if total >= file_ids:
-                    yield pa.record_batch({"file": [to_bytes(place, keys, [len(x) for x in found], np.concatenate(found))]})
-                    keys, found, total, place = [], [], 0, place + 1
-        if keys:
-            yield pa.record_batch({"file": [to_bytes(place, keys, [len(x) for x in found], np.concatenate(found))]})
+                file.add(name, ids, end)
+                if file.n_ids >= file_ids:
+                    yield pa.record_batch({"file": [file.to_bytes(place)]})
+                    file, place = FileBuilder(), place + 1
+        if file.n_ids:
+            yield pa.record_batch({"file": [file.to_bytes(place)]})
 
     chosen = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"), F.monotonically_increasing_id().alias("row"))
     # The row number lets Spark divide even documents that share one key.
@@ -215,17 +276,15 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", keep_i
         for batch in batches:
             for content in batch.column(0):
                 file = TokenFile(content.as_buffer())
-                ids = file.ids(0, file.n_ids).astype("<u4")
-                own = [ids[a : a + n] for a, n in zip(file.starts.tolist(), file.lengths.tolist())]
-                for at in range(0, file.n_docs, 4096):
-                    part = slice(at, at + 4096)
+                for part, found in file.runs():
+                    own = [ids.astype("<u4", copy=False) for ids in found]
                     columns = {
                         "key": pa.array(file.keys[part], pa.int64()),
-                        "place": pa.array([file.place] * len(own[part]), pa.int64()),
+                        "place": pa.array([file.place] * len(own), pa.int64()),
                         "start": pa.array(file.starts[part], pa.int64()),
                         "n_tokens": pa.array(file.lengths[part], pa.int64()),
-                        "ids_crc32": pa.array([zlib.crc32(x) for x in own[part]], pa.int64()),
-                        "ids": pa.array([x.tobytes() if keep_ids else None for x in own[part]], pa.binary()),
+                        "ids_crc32": pa.array([zlib.crc32(x) for x in own], pa.int64()),
+                        "ids": pa.array([x.tobytes() if keep_ids else None for x in own], pa.binary()),
                     }
                     yield pa.record_batch(columns)
 

@@ -2,6 +2,7 @@
 
 import os
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -54,6 +55,41 @@ def test_a_file_gives_single_documents():
         token_files.TokenFile(bytes(80))
 
 
+def test_a_long_file_is_written_and_read_in_little_memory():
+    ids, n = np.arange(1 << 14, dtype=np.uint32), 512
+    tracemalloc.start()
+    try:
+        file = token_files.FileBuilder()
+        for key in range(n):
+            file.add(key, ids.copy())
+        data = file.to_bytes(0) + bytes(8)
+        packing = tracemalloc.get_traced_memory()[1]
+        del file
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        for _, docs in token_files.TokenFile(data).runs():
+            assert all(np.array_equal(doc, ids) for doc in docs)
+        reading = tracemalloc.get_traced_memory()[1] - before
+    finally:
+        tracemalloc.stop()
+    # Unpacked, the ids alone take 32 MB, and unpacking them all at once several times that.
+    assert packing < 2 * len(data) + (40 << 20)
+    assert reading < 20 << 20
+
+
+def test_known_words_take_little_memory():
+    encoder = token_files.LowerCaseEncoder(token_files.read_vocabulary())
+    text = pa.array([" ".join(f"w{i:x}" for i in range(100_000))])
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        list(encoder.encode(text))
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert kept < 60 * 100_000
+
+
 def test_tables_come_back_in_order_of_their_keys(spark, tmp_path):
     from tokenizers import Tokenizer
 
